@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import reports
+from shoplens.plans import audits, integrity, reports
 from shoplens.sources.tables import load_shop
 
 
@@ -58,3 +58,88 @@ def critical_stock(spark: SparkSession, folder: str) -> DataFrame:
 def payment_approval(spark: SparkSession, folder: str) -> DataFrame:
     """Approval share, mean amount and installments per payment method."""
     return reports.payment_approval(load_shop(spark, folder))
+
+
+def price_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, lines sold at a price other than the current list price."""
+    return audits.price_drift(load_shop(spark, folder))
+
+
+def multi_coupon_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders carrying more than one distinct coupon."""
+    return audits.multi_coupon(load_shop(spark, folder))
+
+
+def duplicate_review_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer and product pairs reviewed more than once."""
+    return audits.duplicate_reviews(load_shop(spark, folder))
+
+
+def customer_status_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per status code, flagging unknown codes."""
+    return audits.customer_status_codes(load_shop(spark, folder))
+
+
+def undated_payment_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Undated payments by approval state."""
+    return audits.undated_payments(load_shop(spark, folder))
+
+
+def over_reserved_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock rows reserving more than is available."""
+    return audits.over_reserved(load_shop(spark, folder))
+
+
+def order_before_signup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders placed before the customer signed up."""
+    return audits.order_before_signup(load_shop(spark, folder))
+
+
+def delivery_address_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose delivery address is missing, unknown or another customer's."""
+    return audits.delivery_address_mismatch(load_shop(spark, folder))
+
+
+def negative_payment_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments with a negative amount."""
+    return audits.negative_payments(load_shop(spark, folder))
+
+
+def unverified_review_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of products the customer never ordered."""
+    return audits.unverified_reviews(load_shop(spark, folder))
+
+
+def coupon_validity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Coupon uses after expiry or while the coupon is inactive."""
+    return audits.coupon_validity(load_shop(spark, folder))
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows leaving a required legacy column empty."""
+    return integrity.not_null_violations(load_shop(spark, folder))
+
+
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values held by more than one row."""
+    return integrity.primary_key_violations(load_shop(spark, folder))
+
+
+def unique_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of unique columns held by more than one row."""
+    return integrity.unique_violations(load_shop(spark, folder))
+
+
+def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Reference values without a parent row."""
+    return integrity.foreign_key_orphans(load_shop(spark, folder))
+
+
+def check_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows failing a value check of the legacy or clean layout."""
+    return integrity.check_rule_violations(load_shop(spark, folder))
+
+
+def type_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Values exceeding their declared length or numeric range."""
+    return integrity.type_bound_violations(load_shop(spark, folder))
