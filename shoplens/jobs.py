@@ -4,10 +4,15 @@ extracts (``<folder>/<table>.parquet``) and returns the result DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import audits, integrity, reports
-from shoplens.sources.tables import load_shop
+from shoplens.model import LEGACY_SCHEMAS
+from shoplens.plans import audits, discovery, enrich, integrity, migration, reports
+from shoplens.session import new_run_dir
+from shoplens.sources.tables import load_shop, table_path, typed_scan
+from shoplens.sources.writers import write_table
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,3 +148,109 @@ def check_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 def type_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Values exceeding their declared length or numeric range."""
     return integrity.type_bound_violations(load_shop(spark, folder))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each of the twelve tables."""
+    return discovery.table_row_counts(load_shop(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, NULLs, distinct values, range and longest text per column."""
+    return discovery.column_profile(load_shop(spark, folder))
+
+
+def candidate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimal one- and two-column keys measured from the rows."""
+    return discovery.candidate_keys(load_shop(spark, folder))
+
+
+def foreign_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Containment of integer columns in candidate parent keys."""
+    return discovery.foreign_key_discovery(load_shop(spark, folder))
+
+
+def relationship_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Fan-out, childless parents and orphans of each known foreign key."""
+    return discovery.relationship_cardinality(load_shop(spark, folder))
+
+
+def functional_dependency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Left values mapping to several right values in the clean layout's dependencies."""
+    return discovery.functional_dependency_check(load_shop(spark, folder))
+
+
+def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimates of distinct values per column."""
+    return discovery.approx_column_cardinality(load_shop(spark, folder))
+
+
+def weighted_label_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible weighted status per order."""
+    return enrich.weighted_status(load_shop(spark, folder))
+
+
+def hash_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock rows kept with probability 0.7 from their key."""
+    return enrich.stock_sample(load_shop(spark, folder))
+
+
+def per_group_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Two hashed picks of orders per customer."""
+    return enrich.orders_per_customer_sample(load_shop(spark, folder))
+
+
+def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense customer ids in sign-up order."""
+    return enrich.customer_surrogate_ids(load_shop(spark, folder))
+
+
+def price_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with the current list price a new line would receive."""
+    return enrich.price_snapshot(load_shop(spark, folder))
+
+
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount due per order not awaiting payment."""
+    return enrich.order_totals(load_shop(spark, folder))
+
+
+def code_formatting(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer codes and display names."""
+    return enrich.customer_codes(load_shop(spark, folder))
+
+
+def running_revenue_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Running revenue total over products by revenue, ties sharing a value."""
+    return enrich.running_revenue_total(load_shop(spark, folder))
+
+
+def typed_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders read with their declared schema after a footer check."""
+    return typed_scan(spark, table_path(folder, "pedido"), LEGACY_SCHEMAS["pedido"], "pedido")
+
+
+def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean-layout orders; refused rows are written with their reasons to a run folder."""
+    kept, quarantined = migration.conform_orders(load_shop(spark, folder))
+    write_table(quarantined, os.path.join(new_run_dir(spark, "conform_orders"), "quarantine"),
+                description="Orders refused by the clean layout, with reasons")
+    return kept
+
+
+def customer_status_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with a status lookup id; the lookup table is written to a run folder."""
+    customers, lookup = migration.customer_status_lookup(load_shop(spark, folder))
+    write_table(lookup, os.path.join(new_run_dir(spark, "customer_status_lookup"), "status_cliente"),
+                description="Customer status lookup")
+    return customers
+
+
+def review_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One review per customer and product."""
+    return migration.deduplicate_reviews(load_shop(spark, folder))
+
+
+def category_root_climb(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ancestor, depth and cycle flag of every category."""
+    return migration.category_roots(load_shop(spark, folder))
