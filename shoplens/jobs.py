@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import LEGACY_SCHEMAS
-from shoplens.plans import audits, discovery, enrich, integrity, migration, reports
+from shoplens.plans import analytics, audits, discovery, enrich, integrity, migration, reports
 from shoplens.session import new_run_dir
 from shoplens.sources.tables import load_shop, table_path, typed_scan
 from shoplens.sources.writers import write_table
@@ -254,3 +254,83 @@ def review_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def category_root_climb(spark: SparkSession, folder: str) -> DataFrame:
     """Top ancestor, depth and cycle flag of every category."""
     return migration.category_roots(load_shop(spark, folder))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount due against approved payments per order."""
+    return analytics.payment_reconciliation(load_shop(spark, folder))
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue, dates, reviews and addresses per customer."""
+    return analytics.customer_lifetime_summary(load_shop(spark, folder))
+
+
+def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention of first-order-month cohorts."""
+    return analytics.monthly_cohort_retention(load_shop(spark, folder))
+
+
+def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary quintiles per buying customer."""
+    return analytics.rfm_segments(load_shop(spark, folder))
+
+
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per category label and month."""
+    return analytics.category_monthly_revenue(load_shop(spark, folder))
+
+
+def gross_margin_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, cost and margin per category label."""
+    return analytics.gross_margin_by_category(load_shop(spark, folder))
+
+
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of recent demand covered by each product's net stock."""
+    return analytics.stock_cover_days(load_shop(spark, folder))
+
+
+def order_status_funnel_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per month and status with shares."""
+    return analytics.order_status_funnel_monthly(load_shop(spark, folder))
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """New versus returning buyers per month."""
+    return analytics.repeat_purchase_rate(load_shop(spark, folder))
+
+
+def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and orders by delivery state."""
+    return analytics.revenue_by_state(load_shop(spark, folder))
+
+
+def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred customers with most revenue."""
+    return analytics.top_customers_by_revenue(load_shop(spark, folder))
+
+
+def installment_mix_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Installment split of approved payments per method."""
+    return analytics.installment_mix_by_method(load_shop(spark, folder))
+
+
+def rating_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings beside units and revenue per product."""
+    return analytics.rating_vs_sales(load_shop(spark, folder))
+
+
+def approx_distinct_buyers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of distinct buyers per month."""
+    return analytics.approx_distinct_buyers_monthly(load_shop(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate order value quantiles per month."""
+    return analytics.approx_order_value_quantiles(load_shop(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most sold products by units."""
+    return analytics.approx_top_products(load_shop(spark, folder))

@@ -3,9 +3,9 @@
 * ``distinct_by`` removes repeated rows that share an id. It is a hash
   aggregate, so copies are merged map-side before the shuffle and a key
   repeated a huge number of times costs one row per map task.
-* ``code_table`` broadcasts a code table (order statuses, categories,
-  coupons) after checking that it is as small as the business promises;
-  larger inputs go through an ordinary shuffle join instead.
+* ``code_table`` broadcasts a table after checking that it has at most a
+  given number of rows; a larger input is left to the planner, which uses a
+  shuffle join.
 * ``parent_label`` climbs a self-referencing hierarchy a fixed number of
   levels.
 """

@@ -30,7 +30,7 @@ def lines(shop: Shop, cols: Sequence[str] = ("id_item", "pedido_id", "produto_id
 
 
 def statuses(shop: Shop) -> DataFrame:
-    """Order status code table (broadcast after its size check)."""
+    """Order status code table."""
     return shop.code("status_pedido")
 
 
@@ -90,8 +90,6 @@ def category_labels(shop: Shop, levels: int | None = 1) -> DataFrame:
     from shoplens.operators.relational import parent_label
 
     labels = parent_label(shop.code("categoria"), levels)
-    if shop.is_small("categoria"):
-        labels = F.broadcast(labels)  # one row per category: bounded by the same check
     return (shop["produto"].select("id_produto", "categoria_id")
             .join(labels, F.col("categoria_id") == F.col("cat_id"))
             .select(F.col("id_produto").alias("produto_id"), "category"))

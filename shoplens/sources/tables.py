@@ -12,7 +12,6 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.model import LEGACY_SCHEMAS, TABLES
@@ -39,14 +38,22 @@ def check_schema(stored: T.StructType, declared: T.StructType, table: str) -> No
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
-def typed_scan(spark: SparkSession, path: str, schema: T.StructType, table: str = "table") -> DataFrame:
+#: Paths whose stored schema already passed the check in this process, with
+#: the schema they passed against. Extracts are write-once snapshots: new
+#: data arrives under a new path.
+_CHECKED: dict[str, T.StructType] = {}
+
+
+def typed_scan(spark: SparkSession, path: str, schema: T.StructType, table: str = "table",
+               recheck: bool = False) -> DataFrame:
     """Read Parquet at ``path`` with ``schema`` after checking the files' own schema.
 
-    The check reads only file footers. Columns the schema does not declare
-    are not read at all.
+    The check reads only file footers, once per path and process (``recheck``
+    forces it again). Columns the schema does not declare are not read.
     """
-    stored = spark.read.parquet(path).schema
-    check_schema(stored, schema, table)
+    if recheck or _CHECKED.get(path) != schema:
+        check_schema(spark.read.parquet(path).schema, schema, table)
+        _CHECKED[path] = schema
     return spark.read.schema(schema).parquet(path)
 
 
@@ -59,7 +66,6 @@ class Shop:
         self.folder = folder
         self.check = check
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._small: dict[str, bool] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
@@ -75,16 +81,16 @@ class Shop:
                 self._frames[table] = self.spark.read.schema(schema).parquet(path)
         return self._frames[table]
 
-    def is_small(self, table: str) -> bool:
-        """Whether a code table passed its size check (checked once per bundle)."""
-        if table not in self._small:
-            from shoplens.operators.relational import within_rows
-            self._small[table] = within_rows(self[table])
-        return self._small[table]
-
     def code(self, table: str) -> DataFrame:
-        """A code table, broadcast when its size check passes."""
-        return F.broadcast(self[table]) if self.is_small(table) else self[table]
+        """A code table (order statuses, categories, coupons).
+
+        No broadcast hint is given: Spark broadcasts a join side only when its
+        estimated size (file statistics, then the adaptive planner's measured
+        size) is under ``spark.sql.autoBroadcastJoinThreshold``, and falls back
+        to a shuffle join beyond it. Code tables are a few kilobytes, so they
+        are broadcast in practice, and an oversized one cannot break a job.
+        """
+        return self[table]
 
     def __contains__(self, table: str) -> bool:
         return table in self._frames or (self.folder is not None and os.path.exists(table_path(self.folder, table)))
