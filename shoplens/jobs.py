@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import LEGACY_SCHEMAS
-from shoplens.plans import analytics, audits, discovery, enrich, integrity, migration, reports
+from shoplens.plans import analytics, audits, discovery, enforcement, enrich, integrity, migration, reports
 from shoplens.session import new_run_dir
 from shoplens.sources.tables import load_shop, table_path, typed_scan
 from shoplens.sources.writers import write_table
@@ -334,3 +334,15 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most sold products by units."""
     return analytics.approx_top_products(load_shop(spark, folder))
+
+
+def constraint_enforcement(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid and quarantined rows of every table written to a run folder; counts per rule."""
+    written = enforcement.enforce_constraints(load_shop(spark, folder), new_run_dir(spark, "constraint_enforcement"))
+    return enforcement.enforcement_counts(spark, written)
+
+
+def raw_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed legacy tables and rejected rows written to a run folder; counts per outcome."""
+    written = enforcement.ingest_raw_tables(spark, folder, new_run_dir(spark, "raw_table_ingest"))
+    return enforcement.ingest_counts(spark, written)
