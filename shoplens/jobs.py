@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import LEGACY_SCHEMAS
-from shoplens.plans import analytics, audits, discovery, enforcement, enrich, integrity, migration, reports
+from shoplens.plans import analytics, audits, discovery, enforcement, enrich, integrity, migration, reports, runs
 from shoplens.session import new_run_dir
 from shoplens.sources.tables import load_shop, table_path, typed_scan
 from shoplens.sources.writers import write_table
@@ -346,3 +346,19 @@ def raw_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed legacy tables and rejected rows written to a run folder; counts per outcome."""
     written = enforcement.ingest_raw_tables(spark, folder, new_run_dir(spark, "raw_table_ingest"))
     return enforcement.ingest_counts(spark, written)
+
+
+def report_suite_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten reports written under one run folder; rows written per report."""
+    return runs.report_suite(load_shop(spark, folder), new_run_dir(spark, "report_suite_run"))
+
+
+def data_audit_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The data audits written under one run folder; rows written per audit."""
+    return runs.audit_suite(load_shop(spark, folder), new_run_dir(spark, "data_audit_run"))
+
+
+def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and lines written by order month, clustered by order id; rows per month."""
+    paths = runs.partitioned_facts(load_shop(spark, folder), new_run_dir(spark, "partitioned_fact_write"))
+    return runs.partition_counts(spark, paths)
