@@ -362,3 +362,8 @@ def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and lines written by order month, clustered by order id; rows per month."""
     paths = runs.partitioned_facts(load_shop(spark, folder), new_run_dir(spark, "partitioned_fact_write"))
     return runs.partition_counts(spark, paths)
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records likely to be one person, grouped by shared e-mail or tax id."""
+    return analytics.customer_identity_clusters(load_shop(spark, folder))

@@ -435,3 +435,21 @@ SELECT product_id, CAST(COALESCE(reviews, 0) AS BIGINT) AS reviews,
        CASE WHEN units IS NULL THEN CAST(0 AS DECIMAL(38,2)) ELSE {duck.round2('revenue')} END AS revenue
 FROM j WHERE product_id IN (SELECT id_produto FROM produto)
 """
+
+
+def customer_identity_clusters(shop: Shop) -> DataFrame:
+    """Customers sharing an e-mail (trimmed, lower-cased) or tax id, directly or through a chain.
+
+    One row per customer in a cluster of two or more, labelled by the least id.
+    """
+    from shoplens.operators.components import connected_components
+
+    custs = shop["tb_cliente"].select("id_cliente", "email", "cpf")
+    email = F.lower(F.trim(F.col("email")))
+    edges = (custs.where(F.col("email").isNotNull()).select("id_cliente", F.concat(F.lit("e:"), email).alias("ident"))
+             .unionByName(custs.where(F.col("cpf").isNotNull())
+                          .select("id_cliente", F.concat(F.lit("c:"), F.col("cpf")).alias("ident"))))
+    comps = connected_components(edges, node="id_cliente")
+    sizes = comps.groupBy("component").agg(F.count("*").alias("cluster_size"))
+    return (comps.join(sizes, "component").where(F.col("cluster_size") >= 2)
+            .select("id_cliente", F.col("component").alias("cluster_id"), "cluster_size"))
