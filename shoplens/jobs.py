@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.model import LEGACY_SCHEMAS
 from shoplens.plans import analytics, audits, discovery, enforcement, enrich, integrity, migration, reports, runs
 from shoplens.session import new_run_dir
+from shoplens.streaming import jobs as streams
 from shoplens.sources.tables import load_shop, table_path, typed_scan
 from shoplens.sources.writers import write_table
 
@@ -367,3 +368,33 @@ def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Customer records likely to be one person, grouped by shared e-mail or tax id."""
     return analytics.customer_identity_clusters(load_shop(spark, folder))
+
+
+def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly paid revenue from the order-line stream; final result after the whole stream."""
+    return streams.monthly_revenue_stream(spark, folder, new_run_dir(spark, "streaming_monthly_revenue"))
+
+
+def streaming_order_dedup_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct order written once from the order stream; the written table."""
+    return streams.order_dedup_sink(spark, folder, new_run_dir(spark, "streaming_order_dedup_sink"))
+
+
+def streaming_payment_approval_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily payment counts and approval share from the payment stream."""
+    return streams.payment_approval_daily_stream(spark, folder, new_run_dir(spark, "streaming_payment_approval_daily"))
+
+
+def streaming_customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Buying sessions per customer from the order stream."""
+    return streams.customer_sessions_stream(spark, folder, new_run_dir(spark, "streaming_customer_sessions"))
+
+
+def streaming_review_running_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product review count and mean from the review stream."""
+    return streams.review_running_average_stream(spark, folder, new_run_dir(spark, "streaming_review_running_average"))
+
+
+def late_order_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders far behind the stream's event time diverted to a side table; live and late counts per month."""
+    return streams.late_order_capture(spark, folder, new_run_dir(spark, "late_order_capture"))
