@@ -57,3 +57,15 @@ def parent_label(categories: DataFrame, levels: int | None = 1, id_col: str = "c
                        F.when(F.col("_pid").isNotNull(), F.col("_ppar")).alias("_up"),
                        F.coalesce(F.col("_plabel"), F.col(out)).alias(out)))
     return cur.select(id_col, out)
+
+
+def sorted_small(df: DataFrame, *order) -> DataFrame:
+    """Sort a result whose size is bounded by design (months, methods, codes) in one task.
+
+    A global ``orderBy`` samples its input in an extra job to choose range
+    boundaries. For results with a bounded number of rows, merging the final
+    partitions and sorting them in one task is cheaper. Only the stage after
+    the last shuffle runs in one task, and it holds partial aggregates only.
+    Use ``orderBy`` for results that grow with the data.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)

@@ -24,7 +24,13 @@ def running_total_desc(df: DataFrame, value: str, out: str = "running_total",
     Rows with a NULL value get a NULL running total and are left out of the
     sums. ``total`` names an optional column with the sum over all rows.
     The result is exact; ``ranges`` and ``rel_error`` only affect balance.
+    ``df`` is checkpointed first (to the shared checkpoint folder) because the
+    quantile pass and the final join both read it.
     """
+    from shoplens.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     per_value = (df.where(F.col(value).isNotNull())
                  .groupBy(value).agg(F.sum(value).alias("_tie_sum")))
     cuts = sorted(set(per_value.approxQuantile(value, [i / ranges for i in range(1, ranges)], rel_error)))
