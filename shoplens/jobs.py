@@ -398,3 +398,11 @@ def streaming_review_running_average(spark: SparkSession, folder: str) -> DataFr
 def late_order_capture(spark: SparkSession, folder: str) -> DataFrame:
     """Orders far behind the stream's event time diverted to a side table; live and late counts per month."""
     return streams.late_order_capture(spark, folder, new_run_dir(spark, "late_order_capture"))
+
+
+def structure_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog document of the tables, also written as JSON to a run folder."""
+    doc = discovery.structure_recovery(load_shop(spark, folder))
+    path = os.path.join(new_run_dir(spark, "structure_recovery"), "catalog")
+    doc.coalesce(1).write.json(path)
+    return spark.read.schema(doc.schema).json(path)

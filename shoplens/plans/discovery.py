@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -290,3 +290,69 @@ FUNCTIONAL_DEPENDENCY_CHECK_SQL = " UNION ALL ".join(
     f"SELECT '{t}.{lhs}->{rhs}' AS dependency, CAST({lhs} AS VARCHAR) AS lhs_value, CAST(COUNT(*) AS BIGINT) AS rhs_values "
     f"FROM (SELECT DISTINCT {lhs}, {rhs} FROM {t} WHERE {lhs} IS NOT NULL) GROUP BY {lhs} HAVING COUNT(*) >= 2"
     for t, lhs, rhs in DEPENDENCIES)
+
+
+def _stem(c) -> F.Column:
+    return F.regexp_replace(F.regexp_replace(c, "^id_", ""), "_id$", "")
+
+
+def structure_recovery(shop: Shop, tables: Iterable[str] = TABLES, min_containment: float = 0.9) -> DataFrame:
+    """A catalog document of the table set, one row per table.
+
+    Columns with their type and measured facts; candidate keys; unique sets
+    (columns whose non-NULL values never repeat but that hold NULLs, so they
+    are not keys); foreign keys; and the relationship kind: many-to-many when
+    the referencing column belongs to a two-column key of its own table.
+
+    Dense integer ids contain one another by accident, and dirty references
+    are never fully contained, so containment alone cannot tell a foreign key.
+    A bigint column is taken to reference another table's single-column key
+    (or its first column when that is unique but for repeated rows)
+    when their names share a stem (the name without a leading ``id_`` or a
+    trailing ``_id``, one stem starting with the other, as ``categoria_id``
+    and ``cat_id``) and at least ``min_containment`` of its distinct values are
+    found there; the best-contained such parent is kept.
+    """
+    tables = list(tables)
+    spark = shop.spark
+    keys = table_keys(shop, tables)
+    key_rows = [(t, list(k)) for t, ks in keys.items() for k in ks]
+    key_df = spark.createDataFrame(key_rows, "table_name string, key array<string>")
+    profile = column_profile(shop, tables)
+    columns = (profile.groupBy("table_name").agg(F.sort_array(F.collect_list(F.struct(
+        "column_name", "data_type", "null_count", "distinct_count", "min_value", "max_value"))).alias("columns")))
+    single_key_cols = {(t, k[0]) for t, ks in keys.items() for k in ks if len(k) == 1}
+    uniques = (profile.where((F.col("null_count") > 0) & (F.col("distinct_count") == F.col("row_count") - F.col("null_count")))
+               .groupBy("table_name").agg(F.collect_list("column_name").alias("unique_sets")))
+    pair_cols = {(t, c) for t, ks in keys.items() for k in ks if len(k) == 2 for c in k}
+    pair_df = spark.createDataFrame(sorted(pair_cols) or [("", "")], "t string, c string")
+    firsts = spark.createDataFrame(sorted((t, shop[t].schema.fields[0].name) for t in tables),
+                                   "table_name string, column_name string")
+    near_unique = (profile.join(F.broadcast(firsts), ["table_name", "column_name"], "left_semi")
+                   .where(F.col("distinct_count") >= 0.95 * (F.col("row_count") - F.col("null_count")))
+                   .select(F.col("table_name").alias("parent_table"), F.col("column_name").alias("parent_column")))
+    parents = spark.createDataFrame(sorted(single_key_cols) or [("", "")],
+                                    "parent_table string, parent_column string").unionByName(near_unique)
+    cs, ps = _stem(F.col("child_column")), _stem(F.col("parent_column"))
+    best = Window.partitionBy("child_table", "child_column").orderBy(F.col("containment").desc(),
+                                                                    F.col("parent_coverage").desc(), "parent_table")
+    # The window ranks the few candidate parents of one column.
+    fks = (foreign_key_discovery(shop, tables)
+           .where((F.col("containment") >= min_containment) & (cs.startswith(ps) | ps.startswith(cs)))
+           .join(F.broadcast(parents), ["parent_table", "parent_column"], "left_semi")
+           .withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1)
+           .join(F.broadcast(pair_df.withColumn("_m", F.lit(True))),
+                 (F.col("child_table") == F.col("t")) & (F.col("child_column") == F.col("c")), "left")
+           .select(F.col("child_table").alias("table_name"),
+                   F.struct(F.col("child_column").alias("column"), "parent_table", "parent_column",
+                            "containment", "parent_coverage",
+                            F.when(F.col("_m"), "many-to-many").otherwise("one-to-many").alias("kind")).alias("fk"))
+           .groupBy("table_name").agg(F.sort_array(F.collect_list("fk")).alias("foreign_keys")))
+    key_lists = key_df.groupBy("table_name").agg(F.sort_array(F.collect_list("key")).alias("candidate_keys"))
+    empty = F.array().cast
+    return (columns.join(key_lists, "table_name", "left").join(uniques, "table_name", "left")
+            .join(fks, "table_name", "left")
+            .select("table_name", "columns",
+                    F.coalesce("candidate_keys", empty("array<array<string>>")).alias("candidate_keys"),
+                    F.coalesce("unique_sets", empty("array<string>")).alias("unique_sets"),
+                    F.coalesce("foreign_keys", F.array().cast(fks.schema["foreign_keys"].dataType)).alias("foreign_keys")))

@@ -93,3 +93,14 @@ def test_order_totals_can_be_negative(spark):
     shop = make_shop(spark, pedido=[order(1, freight="1.00", discount="50.00"), order(2, status=1)],
                      item_pedido=[line(1, 1, price="10.00"), line(1, 1, price="10.00")])
     assert [tuple(r) for r in enrich.order_totals(shop).collect()] == [(1, Decimal("10.00"), Decimal("-39.00"))]
+
+
+def test_structure_recovery_finds_declared_foreign_keys(spark):
+    from shoplens.model import FOREIGN_KEYS
+
+    doc = jobs.structure_recovery(spark, sf("sf0.01")).collect()
+    found = {(r["table_name"], f["column"], f["parent_table"]) for r in doc for f in r["foreign_keys"]}
+    declared = {(fk.child, fk.column, fk.parent) for fk in FOREIGN_KEYS}
+    assert found <= declared
+    assert len(found) >= 12
+    assert {r["table_name"] for r in doc} == set(TABLES)
