@@ -406,3 +406,8 @@ def structure_recovery(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(new_run_dir(spark, "structure_recovery"), "catalog")
     doc.coalesce(1).write.json(path)
     return spark.read.schema(doc.schema).json(path)
+
+
+def clean_layout_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """All tables moved to the clean layout in a run folder; reconciliation of counts per table."""
+    return migration.migrate(load_shop(spark, folder), new_run_dir(spark, "clean_layout_migration"))

@@ -1,0 +1,27 @@
+"""The clean-layout migration reconciles its counts and its output obeys the clean rules."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from conftest import sf
+from shoplens.plans import migration
+from shoplens.sources.tables import load_shop
+
+
+def test_migration_reconciles_and_obeys_rules(spark, tmp_path):
+    out = str(tmp_path / "run")
+    report = {r["table_name"]: r for r in migration.migrate(load_shop(spark, sf("odd")), out).collect()}
+    assert len(report) == 13
+    for r in report.values():
+        assert r["rows_in"] == r["merged"] + r["quarantined"] + r["kept"]
+    clean = {t: spark.read.parquet(os.path.join(out, "clean", t)) for t in report}
+    assert clean["produto"].where((F.col("preco_venda") < 0) | F.col("data_cadastro").isNull()).count() == 0
+    assert clean["pedido"].where(F.col("data_pedido").isNull() | F.col("endereco_entrega_id").isNull()).count() == 0
+    assert clean["avaliacao"].groupBy("cliente_id", "produto_id").count().where("count > 1").count() == 0
+    assert clean["cliente"].where(F.col("status_id").isNull()).count() == 0
+    orphans = clean["item_pedido"].join(clean["pedido"], F.col("pedido_id") == F.col("id"), "left_anti")
+    assert orphans.count() == 0
+    assert clean["pagamento"].where(F.col("aprovado").isNull() | F.col("data_registro").isNull()).count() == 0
