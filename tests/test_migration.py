@@ -22,6 +22,6 @@ def test_migration_reconciles_and_obeys_rules(spark, tmp_path):
     assert clean["pedido"].where(F.col("data_pedido").isNull() | F.col("endereco_entrega_id").isNull()).count() == 0
     assert clean["avaliacao"].groupBy("cliente_id", "produto_id").count().where("count > 1").count() == 0
     assert clean["cliente"].where(F.col("status_id").isNull()).count() == 0
-    orphans = clean["item_pedido"].join(clean["pedido"], F.col("pedido_id") == F.col("id"), "left_anti")
+    orphans = clean["item_pedido"].join(clean["pedido"].select(F.col("id").alias("pedido_id")), "pedido_id", "left_anti")
     assert orphans.count() == 0
     assert clean["pagamento"].where(F.col("aprovado").isNull() | F.col("data_registro").isNull()).count() == 0
