@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import LEGACY_SCHEMAS
-from shoplens.plans import analytics, audits, discovery, enforcement, enrich, integrity, migration, reports, runs
+from shoplens.plans import analytics, audits, discovery, enforcement, enrich, integrity, migration, models, reports, runs
 from shoplens.session import new_run_dir
 from shoplens.streaming import jobs as streams
 from shoplens.sources.tables import load_shop, table_path, typed_scan
@@ -411,3 +411,13 @@ def structure_recovery(spark: SparkSession, folder: str) -> DataFrame:
 def clean_layout_migration(spark: SparkSession, folder: str) -> DataFrame:
     """All tables moved to the clean layout in a run folder; reconciliation of counts per table."""
     return migration.migrate(load_shop(spark, folder), new_run_dir(spark, "clean_layout_migration"))
+
+
+def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability per customer of placing no order in the next six months."""
+    return models.churn_propensity(load_shop(spark, folder))
+
+
+def demand_forecast_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's units per product from its monthly sales trend."""
+    return models.demand_forecast(load_shop(spark, folder))
