@@ -129,7 +129,8 @@ def _bigint_columns(shop: Shop, tables: Iterable[str]) -> list[tuple[str, str]]:
     return [(t, f.name) for t in tables for f in shop[t].schema.fields if isinstance(f.dataType, T.LongType)]
 
 
-def foreign_key_discovery(shop: Shop, tables: Iterable[str] = TABLES) -> DataFrame:
+def foreign_key_discovery(shop: Shop, tables: Iterable[str] = TABLES,
+                          keys: dict[str, list[tuple[str, ...]]] | None = None) -> DataFrame:
     """Containment of every bigint column's values in every candidate parent key.
 
     Parent candidates are single bigint keys and each table's first column.
@@ -139,7 +140,8 @@ def foreign_key_discovery(shop: Shop, tables: Iterable[str] = TABLES) -> DataFra
     """
     tables = list(tables)
     cols = _bigint_columns(shop, tables)
-    single_keys = {(t, k[0]) for t, keys in table_keys(shop, tables, 1).items() for k in keys}
+    keys = keys if keys is not None else table_keys(shop, tables, 1)
+    single_keys = {(t, k[0]) for t, ks in keys.items() for k in ks if len(k) == 1}
     firsts = {(t, shop[t].schema.fields[0].name) for t in tables}
     parents = sorted(c for c in cols if c in single_keys or c in firsts)
     values = _union(shop[t].where(F.col(c).isNotNull())
@@ -318,7 +320,11 @@ def structure_recovery(shop: Shop, tables: Iterable[str] = TABLES, min_containme
     keys = table_keys(shop, tables)
     key_rows = [(t, list(k)) for t, ks in keys.items() for k in ks]
     key_df = spark.createDataFrame(key_rows, "table_name string, key array<string>")
-    profile = column_profile(shop, tables)
+    from shoplens.session import shared_dir
+
+    shared_dir(spark)
+    # One row per column, read three times below: computed once.
+    profile = column_profile(shop, tables).checkpoint(eager=True)
     columns = (profile.groupBy("table_name").agg(F.sort_array(F.collect_list(F.struct(
         "column_name", "data_type", "null_count", "distinct_count", "min_value", "max_value"))).alias("columns")))
     single_key_cols = {(t, k[0]) for t, ks in keys.items() for k in ks if len(k) == 1}
@@ -337,7 +343,7 @@ def structure_recovery(shop: Shop, tables: Iterable[str] = TABLES, min_containme
     best = Window.partitionBy("child_table", "child_column").orderBy(F.col("containment").desc(),
                                                                     F.col("parent_coverage").desc(), "parent_table")
     # The window ranks the few candidate parents of one column.
-    fks = (foreign_key_discovery(shop, tables)
+    fks = (foreign_key_discovery(shop, tables, keys)
            .where((F.col("containment") >= min_containment) & (cs.startswith(ps) | ps.startswith(cs)))
            .join(F.broadcast(parents), ["parent_table", "parent_column"], "left_semi")
            .withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1)

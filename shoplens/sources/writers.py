@@ -14,10 +14,21 @@ from pyspark.sql import DataFrame
 COMPLETE_MARKER = "_RUN_COMPLETE"
 
 
-def describe(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Attach column descriptions as field metadata, which Parquet keeps with the schema."""
-    return df.select(*[df[c].alias(c, metadata={"comment": columns[c]}) if c in columns else df[c]
-                       for c in df.columns])
+def describe(df: DataFrame, columns: dict[str, str], table: str | None = None) -> DataFrame:
+    """Attach descriptions as field metadata, which Parquet keeps with the schema.
+
+    Each column gets ``comment`` (its own description, if any) and
+    ``table_comment`` (the table's description, if any).
+    """
+    def meta(c: str) -> dict:
+        m = {}
+        if c in columns:
+            m["comment"] = columns[c]
+        if table is not None:
+            m["table_comment"] = table
+        return m
+
+    return df.select(*[df[c].alias(c, metadata=meta(c)) for c in df.columns])
 
 
 def write_table(df: DataFrame, path: str, description: str | None = None,
@@ -25,17 +36,13 @@ def write_table(df: DataFrame, path: str, description: str | None = None,
                 mode: str = "errorifexists") -> str:
     """Write ``df`` as Parquet at ``path`` with optional table and column descriptions.
 
-    The table description is written as a one-line JSON table beside the data
-    (``<path>_description``); column descriptions also live in the schema.
+    Descriptions are stored in the schema kept in every file's footer
+    (see :func:`describe`), so they cost no extra job and travel with the data.
     """
-    out = describe(df, columns or {})
-    writer = out.write.mode(mode)
+    writer = describe(df, columns or {}, description).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    if description is not None:
-        write_text(df.sparkSession, path + "_description",
-                   json.dumps({"description": description, "columns": columns or {}}))
     return path
 
 
