@@ -421,3 +421,18 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
 def demand_forecast_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's units per product from its monthly sales trend."""
     return models.demand_forecast(load_shop(spark, folder))
+
+
+def payment_delay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments dated before their order or more than 30 days after it."""
+    return audits.payment_delays(load_shop(spark, folder))
+
+
+def duplicate_stock_pair_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock pairs stored more than once."""
+    return audits.duplicate_stock_pairs(load_shop(spark, folder))
+
+
+def main_address_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers without exactly one main address."""
+    return audits.main_addresses(load_shop(spark, folder))

@@ -145,6 +145,45 @@ def coupon_validity(shop: Shop) -> DataFrame:
     return flagged.where(F.col("expired") | F.col("inactive"))
 
 
+def payment_delays(shop: Shop, max_days: int = 30) -> DataFrame:
+    """Dated payments made before their order, or more than ``max_days`` days after it."""
+    ords = common.orders(shop, ("id_pedido", "dt_pedido")).where(F.col("dt_pedido").isNotNull())
+    pays = shop["pagamento"].where(F.col("dt_pagamento").isNotNull())
+    delay = F.datediff(F.col("dt_pagamento").cast("date"), F.col("dt_pedido").cast("date"))
+    problem = (F.when(F.col("dt_pagamento") < F.col("dt_pedido"), "before_order")
+               .when(delay > max_days, "late"))
+    return (pays.join(ords, F.col("pedido_id") == F.col("id_pedido"))
+            .select(F.col("id_pagamento").alias("payment_id"), F.col("pedido_id").alias("order_id"),
+                    F.col("dt_pedido").alias("ordered_at"), F.col("dt_pagamento").alias("paid_at"),
+                    delay.alias("delay_days"), problem.alias("problem"))
+            .where(F.col("problem").isNotNull()))
+
+
+def duplicate_stock_pairs(shop: Shop) -> DataFrame:
+    """Product and warehouse pairs stored more than once, with the spread of their quantities."""
+    return (shop["estoque_produto"].groupBy("produto_id", "deposito_id")
+            .agg(F.count("*").alias("rows"), F.min("qtd_disponivel").alias("min_available"),
+                 F.max("qtd_disponivel").alias("max_available"), F.min("qtd_reservada").alias("min_reserved"),
+                 F.max("qtd_reservada").alias("max_reserved"))
+            .where(F.col("rows") > 1)
+            .withColumnRenamed("produto_id", "product_id").withColumnRenamed("deposito_id", "warehouse_id"))
+
+
+def main_addresses(shop: Shop) -> DataFrame:
+    """Customers whose addresses do not include exactly one main address (NULL is not main)."""
+    return (shop["endereco_cliente"].groupBy(F.col("cliente_id").alias("customer_id"))
+            .agg(F.count("*").alias("addresses"), F.count_if(F.col("principal")).alias("main_addresses"))
+            .where(F.col("main_addresses") != 1))
+
+
+#: Audits beyond the standard run, for defects the extracts are known to carry.
+EXTRA_AUDITS = {
+    "payment_delay_audit": payment_delays,
+    "duplicate_stock_pair_audit": duplicate_stock_pairs,
+    "main_address_audit": main_addresses,
+}
+
+
 AUDITS = {
     "price_drift_audit": price_drift,
     "multi_coupon_audit": multi_coupon,
@@ -161,6 +200,29 @@ AUDITS = {
 
 # DuckDB statements restating each audit.
 
+PAYMENT_DELAY_AUDIT_SQL = """
+WITH o AS (SELECT DISTINCT id_pedido, dt_pedido FROM pedido WHERE dt_pedido IS NOT NULL),
+j AS (SELECT p.id_pagamento AS payment_id, p.pedido_id AS order_id, o.dt_pedido AS ordered_at,
+             p.dt_pagamento AS paid_at,
+             CAST(date_diff('day', CAST(o.dt_pedido AS DATE), CAST(p.dt_pagamento AS DATE)) AS INTEGER) AS delay_days
+      FROM pagamento p JOIN o ON o.id_pedido = p.pedido_id WHERE p.dt_pagamento IS NOT NULL)
+SELECT *, CASE WHEN paid_at < ordered_at THEN 'before_order' ELSE 'late' END AS problem
+FROM j WHERE paid_at < ordered_at OR delay_days > 30
+"""
+
+DUPLICATE_STOCK_PAIR_AUDIT_SQL = """
+SELECT produto_id AS product_id, deposito_id AS warehouse_id, CAST(COUNT(*) AS BIGINT) AS rows,
+       MIN(qtd_disponivel) AS min_available, MAX(qtd_disponivel) AS max_available,
+       MIN(qtd_reservada) AS min_reserved, MAX(qtd_reservada) AS max_reserved
+FROM estoque_produto GROUP BY 1, 2 HAVING COUNT(*) > 1
+"""
+
+MAIN_ADDRESS_AUDIT_SQL = """
+SELECT cliente_id AS customer_id, CAST(COUNT(*) AS BIGINT) AS addresses,
+       CAST(COUNT(*) FILTER (WHERE principal) AS BIGINT) AS main_addresses
+FROM endereco_cliente GROUP BY 1 HAVING COUNT(*) FILTER (WHERE principal) <> 1
+"""
+
 PRICE_DRIFT_AUDIT_SQL = """
 WITH l AS (SELECT DISTINCT * FROM item_pedido WHERE preco_unitario IS NOT NULL),
 j AS (SELECT l.*, pr.preco_venda FROM l JOIN produto pr ON pr.id_produto = l.produto_id
