@@ -58,6 +58,21 @@ def test_foreign_key_discovery_matches_brute_force(spark):
     frames = _frames(folder)
     bigint = {(t, c) for t, df in frames.items() for c in df.columns if str(df[c].dtype) in ("int64", "Int64")}
     assert got, "some containment must be found"
+    parents = set()
+    for t, df in frames.items():
+        first = df.columns[0]
+        if (t, first) in bigint:
+            parents.add((t, first))
+        for c in df.columns:
+            if (t, c) in bigint and not df[c].isna().any() and not df[c].duplicated().any():
+                parents.add((t, c))
+    expected = set()
+    for pt, pc in parents:
+        parent_values = set(frames[pt][pc].dropna())
+        for ct, cc in bigint:
+            if (ct, cc) != (pt, pc) and set(frames[ct][cc].dropna()) & parent_values:
+                expected.add((ct, cc, pt, pc))
+    assert {k[:4] for k in got} == expected
     for (ct, cc, pt, pc, cd, contained), (containment, coverage) in got.items():
         child = set(frames[ct][cc].dropna())
         parent = set(frames[pt][pc].dropna())
