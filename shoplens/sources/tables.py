@@ -92,9 +92,6 @@ class Shop:
         """
         return self[table]
 
-    def __contains__(self, table: str) -> bool:
-        return table in self._frames or (self.folder is not None and os.path.exists(table_path(self.folder, table)))
-
     def replace(self, **frames: DataFrame) -> Shop:
         """A new bundle with some tables swapped for other DataFrames."""
         merged = dict(self._frames)

@@ -47,8 +47,11 @@ def write_table(df: DataFrame, path: str, description: str | None = None,
 
 
 def write_text(spark, path: str, text: str) -> None:
-    """Write one line of text as a small table of its own at ``path``."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    """Write one line of text as a small table of its own at ``path``.
+
+    The path must be new: an existing folder is an error, never replaced.
+    """
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
 
 
 def read_text(spark, path: str) -> str | None:
