@@ -71,7 +71,6 @@ TABLES: tuple[str, ...] = (
 
 #: Code tables whose size is fixed by the business (6, about 50 and about 60 rows).
 CODE_TABLES: tuple[str, ...] = ("status_pedido", "categoria", "cupom_desconto")
-CODE_TABLE_MAX_ROWS = 10_000
 
 #: Order status labels as stored in status_pedido.descricao.
 STATUS_AWAITING = "Awaiting payment"

@@ -3,9 +3,6 @@
 * ``distinct_by`` removes repeated rows that share an id. It is a hash
   aggregate, so copies are merged map-side before the shuffle and a key
   repeated a huge number of times costs one row per map task.
-* ``code_table`` broadcasts a table after checking that it has at most a
-  given number of rows; a larger input is left to the planner, which uses a
-  shuffle join.
 * ``parent_label`` climbs a self-referencing hierarchy a fixed number of
   levels.
 """
@@ -17,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.model import CODE_TABLE_MAX_ROWS
 
 
 def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,21 +21,6 @@ def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def within_rows(df: DataFrame, max_rows: int = CODE_TABLE_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def code_table(df: DataFrame, max_rows: int = CODE_TABLE_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a small code table, guarded by a bounded row count.
-
-    Counting at most ``max_rows + 1`` rows of a code table is cheap; a table
-    above the bound is returned unhinted, leaving the join choice to the
-    adaptive planner.
-    """
-    return F.broadcast(df) if within_rows(df, max_rows) else df
-
-
 def parent_label(categories: DataFrame, levels: int | None = 1, id_col: str = "cat_id",
                  parent_col: str = "cat_pai", label_col: str = "cat_nome",
                  out: str = "category") -> DataFrame:
