@@ -279,3 +279,22 @@ def migrate(shop: Shop, out: str, now: datetime | None = None) -> DataFrame:
     mark_complete(spark, out, {"tables": [r[0] for r in report]})
     return spark.createDataFrame(report, "table_name string, rows_in bigint, merged bigint, quarantined bigint, "
                                          "kept bigint, backfilled bigint")
+
+
+def legacy_view(spark, clean_folder: str) -> Shop:
+    """The clean tables under ``clean_folder`` presented with legacy table and column names.
+
+    Every job written for the legacy layout can then run on migrated data;
+    customer status ids are turned back into their codes.
+    """
+    frames = {}
+    for spec in CLEAN_TABLES:
+        df = spark.read.parquet(os.path.join(clean_folder, spec.name))
+        if spec.name == "cliente":
+            codes = spark.createDataFrame([(i, code) for i, code, _ in CUSTOMER_STATUS_ROWS], "_sid bigint, status string")
+            df = df.join(F.broadcast(codes), F.col("status_id") == F.col("_sid"), "left")
+        renamed = [F.col("status").alias("status") if (spec.name == "cliente" and legacy == "status_id")
+                   else F.col(clean).alias(legacy)
+                   for clean, legacy in spec.columns.items() if legacy != "data_registro"]
+        frames[spec.source] = df.select(*renamed)
+    return Shop(spark, None, frames)
