@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import LEGACY_SCHEMAS
-from shoplens.plans import analytics, audits, discovery, enforcement, enrich, integrity, migration, models, reports, runs
+from shoplens.plans import analytics, audits, blocks, discovery, enforcement, enrich, integrity, migration, models, reports, runs
 from shoplens.session import new_run_dir
 from shoplens.streaming import jobs as streams
 from shoplens.sources.tables import load_shop, table_path, typed_scan
@@ -436,3 +436,92 @@ def duplicate_stock_pair_audit(spark: SparkSession, folder: str) -> DataFrame:
 def main_address_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Customers without exactly one main address."""
     return audits.main_addresses(load_shop(spark, folder))
+
+
+def line_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct order lines with their value (quantity times frozen unit price)."""
+    return blocks.line_values(load_shop(spark, folder))
+
+def large_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines worth at least ``threshold``; a NULL value is not large."""
+    return blocks.large_lines(load_shop(spark, folder))
+
+def paid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders whose status is paid, picking, shipped or delivered."""
+    return blocks.paid_orders(load_shop(spark, folder))
+
+def mid_score_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews scored from ``low`` to ``high`` inclusive."""
+    return blocks.mid_score_reviews(load_shop(spark, folder))
+
+def open_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments needing follow-up: dated but not approved (false or unknown), or approved but undated."""
+    return blocks.open_payments(load_shop(spark, folder))
+
+def lines_with_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct lines beside their order's customer and date; lines of missing orders drop out."""
+    return blocks.lines_with_orders(load_shop(spark, folder))
+
+def orders_with_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders with their status label; unknown status ids drop out."""
+    return blocks.orders_with_status(load_shop(spark, folder))
+
+def category_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category with its parent's name, or its own when it has no known parent."""
+    return blocks.category_parents(load_shop(spark, folder))
+
+def coupon_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and the codes of the coupons they used, through the coupon-use table."""
+    return blocks.coupon_orders(load_shop(spark, folder))
+
+def product_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue per product and month, over distinct lines of distinct orders."""
+    return blocks.product_month_revenue(load_shop(spark, folder))
+
+def payment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment method: payment rows and how many carry a date."""
+    return blocks.payment_counts(load_shop(spark, folder))
+
+def monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct customers ordering in each month (NULL dates form one month)."""
+    return blocks.monthly_buyers(load_shop(spark, folder))
+
+def customer_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: orders with a known status and how many were cancelled."""
+    return blocks.customer_cancellations(load_shop(spark, folder))
+
+def method_mean_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact mean payment amount per method, rounded half away from zero to cents."""
+    return blocks.method_mean_amount(load_shop(spark, folder))
+
+def last_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's latest order time beside the latest order time of all customers."""
+    return blocks.last_orders(load_shop(spark, folder))
+
+def frequent_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with at least ``min_reviews`` review rows."""
+    return blocks.frequent_reviewers(load_shop(spark, folder))
+
+def largest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` orders with the highest items value, ties by order id."""
+    return blocks.largest_orders(load_shop(spark, folder))
+
+def orders_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders sorted by date (undated last), then id."""
+    return blocks.orders_by_date(load_shop(spark, folder))
+
+def latest_month_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders placed in the month of the latest order in the data."""
+    return blocks.latest_month_orders(load_shop(spark, folder))
+
+def payment_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from order to payment for dated payments of dated orders."""
+    return blocks.payment_lag(load_shop(spark, folder))
+
+def order_size_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders banded by items value: small below 100, medium below 1000, large otherwise, unknown when NULL."""
+    return blocks.order_size_bands(load_shop(spark, folder))
+
+def order_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct order: freight and discount with NULL read as zero, and the net charge."""
+    return blocks.order_charges(load_shop(spark, folder))
