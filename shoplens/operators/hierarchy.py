@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def climb_to_root(nodes: DataFrame, id_col: str = "cat_id", parent_col: str = "cat_pai",
-                  checkpoint_every: int = 4) -> DataFrame:
+                  checkpoint_every: int = 2) -> DataFrame:
     """``(id, root_id, depth, in_cycle)`` for every node.
 
     The climb stops at a node whose parent is NULL or missing; that node is
@@ -36,12 +36,13 @@ def climb_to_root(nodes: DataFrame, id_col: str = "cat_id", parent_col: str = "c
     for i in range(rounds):
         other = state.select(F.col("id").alias("_aid"), F.col("anc").alias("_aanc"), F.col("d").alias("_ad"),
                              F.col("done").alias("_adone"))
-        jumped = state.join(other, F.col("anc") == F.col("_aid"), "left")
-        state = jumped.select(
-            "id",
-            F.when(F.col("done"), F.col("anc")).otherwise(F.col("_aanc")).alias("anc"),
-            F.when(F.col("done"), F.col("d")).otherwise(F.col("d") + F.col("_ad")).alias("d"),
-            (F.col("done") | F.col("_adone")).alias("done"))
+        # Finished rows pass through; only rows still climbing join, so the
+        # roots that finished rows point at never become a hot join key.
+        finished = state.where(F.col("done"))
+        climbing = state.where(~F.col("done")).join(other, F.col("anc") == F.col("_aid"), "left")
+        state = finished.unionByName(climbing.select(
+            "id", F.col("_aanc").alias("anc"), (F.col("d") + F.col("_ad")).alias("d"),
+            F.col("_adone").alias("done")))
         if (i + 1) % checkpoint_every == 0:
             state = state.checkpoint(eager=True)
     in_cycle = ~F.col("done")
