@@ -525,3 +525,8 @@ def order_size_bands(spark: SparkSession, folder: str) -> DataFrame:
 def order_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct order: freight and discount with NULL read as zero, and the net charge."""
     return blocks.order_charges(load_shop(spark, folder))
+
+
+def category_root_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and orders per top-level category, climbing any number of levels."""
+    return reports.category_revenue(load_shop(spark, folder), levels=None)

@@ -21,7 +21,7 @@ def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def parent_label(categories: DataFrame, levels: int | None = 1, id_col: str = "cat_id",
+def parent_label(categories: DataFrame, levels: int = 1, id_col: str = "cat_id",
                  parent_col: str = "cat_pai", label_col: str = "cat_nome",
                  out: str = "category") -> DataFrame:
     """Each category with the label of the ancestor ``levels`` steps up.
@@ -32,7 +32,7 @@ def parent_label(categories: DataFrame, levels: int | None = 1, id_col: str = "c
     parents = categories.select(F.col(id_col).alias("_pid"), F.col(parent_col).alias("_ppar"),
                                 F.col(label_col).alias("_plabel"))
     cur = categories.select(F.col(id_col), F.col(parent_col).alias("_up"), F.col(label_col).alias(out))
-    for _ in range(levels or 0):
+    for _ in range(levels):
         cur = (cur.join(parents, F.col("_up") == F.col("_pid"), "left")
                .select(id_col,
                        F.when(F.col("_pid").isNotNull(), F.col("_ppar")).alias("_up"),

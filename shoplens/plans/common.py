@@ -85,11 +85,18 @@ def order_month(df: DataFrame, ts: str = "dt_pedido", out: str = "month") -> Dat
 def category_labels(shop: Shop, levels: int | None = 1) -> DataFrame:
     """Product id with its category label, climbing ``levels`` levels.
 
-    Products whose category is NULL or unknown are absent.
+    ``levels=None`` climbs to the top ancestor however deep; a category in or
+    under a cycle then has a NULL label. Products whose category is NULL or
+    unknown are absent.
     """
     from shoplens.operators.relational import parent_label
 
-    labels = parent_label(shop.code("categoria"), levels)
+    if levels is None:
+        from shoplens.plans.migration import category_roots
+
+        labels = category_roots(shop).select("cat_id", F.col("root_name").alias("category"))
+    else:
+        labels = parent_label(shop.code("categoria"), levels)
     return (shop["produto"].select("id_produto", "categoria_id")
             .join(labels, F.col("categoria_id") == F.col("cat_id"))
             .select(F.col("id_produto").alias("produto_id"), "category"))
