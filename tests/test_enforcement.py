@@ -69,3 +69,23 @@ def test_category_roots_match_a_walk(spark):
     got = {r[0]: tuple(r[1:]) for r in jobs.category_root_climb(spark, folder).collect()}
     assert got == expected
     assert any(v[3] for v in got.values())
+
+
+def test_raw_ingest_rejects_values_that_do_not_fit(spark, tmp_path):
+    from shoplens.model import TABLES
+
+    # made-up customers and addresses for this test; one name is too long
+    shop = make_shop(spark, tb_cliente=[customer(1, name="x" * 151), customer(2, status="A  ")],
+                     endereco_cliente=[(1, 2, "Rua", "1", None, None, "Cidade", "sp ", "01000-000", True)])
+    folder = str(tmp_path / "raw")
+    for t in TABLES:
+        shop[t].write.parquet(os.path.join(folder, f"{t}.parquet"))
+    written = enforcement.ingest_raw_tables(spark, folder, str(tmp_path / "out"))
+    counts = {(r[0], r[1]): r[2] for r in enforcement.ingest_counts(spark, written).collect()}
+    assert counts[("tb_cliente", "loaded")] == 1 and counts[("tb_cliente", "rejected")] == 1
+    rejected = spark.read.parquet(written["tb_cliente"][1]).collect()
+    assert rejected[0]["id_cliente"] == 1 and list(rejected[0]["failed_rules"]) == ["length:nome"]
+    loaded = spark.read.parquet(written["tb_cliente"][0]).collect()
+    assert loaded[0]["status"] == "A"
+    address = spark.read.parquet(written["endereco_cliente"][0]).collect()[0]
+    assert address["uf"] == "sp" and address["principal"] is True
