@@ -51,13 +51,14 @@ def test_top_k_per_group_with_a_hot_group(spark):
 
 def test_climb_to_root_depths_and_cycles(spark):
     chain = [(i, i - 1 if i > 1 else None) for i in range(1, 40)]
-    rows = chain + [(100, 9999), (101, 100), (900, 901), (901, 900), (902, 900)]
+    rows = chain + [(100, 9999), (101, 100), (900, 901), (901, 900), (902, 900),
+                    (910, 911), (911, 912), (912, 910), (913, 912), (920, 920)]
     df = spark.createDataFrame(rows, "cat_id long, cat_pai long")
     got = {r["cat_id"]: (r["root_id"], r["depth"], r["in_cycle"]) for r in climb_to_root(df).collect()}
     for i in range(1, 40):
         assert got[i] == (1, i - 1, False)
     assert got[100] == (100, 0, False) and got[101] == (100, 1, False)
-    for c in (900, 901, 902):
+    for c in (900, 901, 902, 910, 911, 912, 913, 920):
         assert got[c] == (None, None, True)
 
 
