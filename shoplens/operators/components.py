@@ -1,13 +1,12 @@
-"""Connected components of a bipartite graph of records and identifiers.
-
-Records that share an identifier (an e-mail, a tax id) are linked through an
-identifier node rather than by pairing the records, so an identifier shared
-by a million records costs a million edges, not a trillion pairs. Labels
-start as the record's own id; each round every identifier takes the least
-label of its records and every record the least label of its identifiers.
-Rounds repeat until no label changes. Both steps are grouped minimums, so
-a hot identifier is reduced map-side; each round's labels are checkpointed
-to the shared folder to keep the plan short.
+"""Connected components by random contraction.
+
+Each round puts the nodes in a new pseudo-random order, lets every node join
+the first node among itself and its neighbours, and replaces each link's ends
+by the nodes they joined. A constant share of the nodes disappears per round
+whatever the shape of the graph, so a chain of n nodes takes about log(n)
+rounds. Links shrink with the nodes; each round's tables are checkpointed to
+the shared folder, which keeps plans short and lets hot nodes be split, since
+no join side is an aggregate on the join key. Nothing is collected.
 """
 
 from __future__ import annotations
@@ -15,30 +14,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import shared_dir
+
 
-def connected_components(edges: DataFrame, node: str = "node", ident: str = "ident",
-                         max_rounds: int = 100) -> DataFrame:
-    """``(node, component)``: the least node id reachable through shared identifiers.
+def components_of_links(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node that has a link to another node.
 
-    ``edges`` holds (node, ident) pairs; repeated pairs are harmless. Nodes
-    without edges are absent.
+    ``component`` is the least node of the component. Repeated links, links
+    of a node to itself and links with a NULL end are harmless.
     """
-    from shoplens.session import shared_dir
+    shared_dir(links.sparkSession)
+    pairs = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u <> v")
+    edges = pairs.union(pairs.select("v", "u")).distinct().checkpoint(eager=True)
+    joined = []
+    while not edges.isEmpty():
+        order = F.lit(len(joined))
+        first = F.min(F.struct(F.xxhash64("v", order).alias("h"), F.col("v").alias("n")))
+        own = F.struct(F.xxhash64("u", order).alias("h"), F.col("u").alias("n"))
+        step = (edges.groupBy("u").agg(first.alias("f"))
+                .select("u", F.least(F.col("f"), own)["n"].alias("r")).checkpoint(eager=True))
+        joined.append(step)
+        edges = (edges.join(step.withColumnRenamed("r", "ru"), "u")
+                 .join(step.select(F.col("u").alias("v"), F.col("r").alias("rv")), "v")
+                 .where("ru <> rv").select(F.col("ru").alias("u"), F.col("rv").alias("v"))
+                 .distinct().checkpoint(eager=True))
+    if not joined:
+        return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    roots = joined.pop()
+    while joined:
+        later = roots.select(F.col("u").alias("r"), F.col("r").alias("root"))
+        roots = joined.pop().join(later, "r", "left").select("u", F.coalesce("root", "r").alias("r"))
+    roots = roots.checkpoint(eager=True)
+    least = roots.groupBy("r").agg(F.min("u").alias("component")).checkpoint(eager=True)
+    return roots.join(least, "r").select(F.col("u").alias("node"), "component")
+
 
+def connected_components(edges: DataFrame, node: str = "node", ident: str = "ident") -> DataFrame:
+    """``(node, component)`` for records that share identifiers, directly or through a chain.
+
+    ``edges`` holds (node, ident) pairs. The records of an identifier are
+    linked to its least record rather than to each other, so an identifier
+    shared by a million records costs a million links. Records that share no
+    identifier with another are absent.
+    """
     shared_dir(edges.sparkSession)
-    links = edges.select(F.col(node).alias("n"), F.col(ident).alias("i")).distinct().checkpoint(eager=True)
-    labels = links.select("n").distinct().withColumn("c", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_ident = links.join(labels, "n").groupBy("i").agg(F.min("c").alias("ic"))
-        proposed = links.join(per_ident, "i").groupBy("n").agg(F.min("ic").alias("pc"))
-        nxt = (labels.join(proposed, "n", "left")
-               .select("n", F.least(F.col("c"), F.coalesce(F.col("pc"), F.col("c"))).alias("c"),
-                       (F.col("pc") < F.col("c")).alias("_moved"))
-               .checkpoint(eager=True))
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        labels = nxt.select("n", "c")
-        if not moved:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
+    pairs = edges.select(F.col(node).alias("a"), F.col(ident).alias("i")).distinct().checkpoint(eager=True)
+    least = pairs.groupBy("i").agg(F.min("a").alias("b")).checkpoint(eager=True)
+    return components_of_links(pairs.join(least, "i")).withColumnRenamed("node", node)

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC wall clock, adaptive execution and
 #: ANSI arithmetic (overflow raises instead of wrapping).
@@ -64,3 +64,14 @@ def new_run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A folder no earlier run has used, under ``root`` or the shared folder."""
     base = root or os.path.join(shared_dir(spark), "runs")
     return os.path.join(base, job, uuid.uuid4().hex)
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet in a new folder of the shared folder, and read back.
+
+    Cuts the plan, fixes values that depend on how rows were dealt out, and
+    survives the loss of executors. The folder stays for the results that read it.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,6 +9,7 @@ import duckdb
 from conftest import sf
 from shopdata import customer, make_shop
 from shoplens import jobs
+from shoplens.operators.components import components_of_links, connected_components
 from shoplens.plans import analytics
 
 
@@ -54,3 +55,27 @@ def test_chain_through_email_and_tax_id(spark):
                                         customer(5, email="A@x.com", cpf="111")])
     got = sorted(tuple(r) for r in analytics.customer_identity_clusters(shop).collect())
     assert got == [(5, 5, 3), (7, 5, 3), (9, 5, 3)]
+
+
+def test_long_chain_is_one_component(spark):
+    rows = [(i, i // 2) for i in range(300)] + [(i, 1000 + (i + 1) // 2) for i in range(300)] + [(900, None), (901, None)]
+    got = connected_components(spark.createDataFrame(rows, "node long, ident long"))
+    assert {(r.node, r.component) for r in got.collect()} == {(i, 0) for i in range(300)}
+
+
+def test_links_match_union_find(spark):
+    links = [((i * 7919) % 400, (i * 104729 + 13) % 400) for i in range(260)] + [(5, 5), (None, 3), (3, None)]
+    parent = list(range(400))
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        if a is not None and b is not None and a != b:
+            x, y = sorted((find(a), find(b)))
+            parent[y] = x
+    linked = {x for a, b in links if None not in (a, b) and a != b for x in (a, b)}
+    got = components_of_links(spark.createDataFrame(links, "a long, b long"))
+    assert {(r.node, r.component) for r in got.collect()} == {(x, find(x)) for x in linked}
