@@ -284,7 +284,7 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: str = "
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         codes, held = m.lexicon.codes(), len(m.lexicon.words)
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, len(b), 500)):
             out: list[tuple] = []
             for text in batch.column(2):
                 words = text_words(text.as_py())
