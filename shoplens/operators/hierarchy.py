@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import shared_dir
+
 
 def climb_to_root(nodes: DataFrame, id_col: str = "cat_id", parent_col: str = "cat_pai",
                   checkpoint_every: int = 2) -> DataFrame:
@@ -24,6 +26,7 @@ def climb_to_root(nodes: DataFrame, id_col: str = "cat_id", parent_col: str = "c
     get ``in_cycle`` true and NULL root and depth. ``nodes`` must have one
     row per id.
     """
+    shared_dir(nodes.sparkSession)
     total = nodes.count()
     ids = nodes.select(F.col(id_col).alias("_pid"))
     edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))

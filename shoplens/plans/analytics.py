@@ -16,6 +16,7 @@ from shoplens.functions.columns import line_value, month_of, ratio_half_up, roun
 from shoplens.model import STATUS_CANCELLED
 from shoplens.operators.sampling import dense_ids
 from shoplens.plans import common, duck, enrich
+from shoplens.session import shared_dir
 from shoplens.sources.tables import Shop
 
 def _money0() -> F.Column:
@@ -112,6 +113,9 @@ def rfm_segments(shop: Shop) -> DataFrame:
                          F.coalesce(F.sum("value"), _money0()).cast("decimal(38,2)").alias("monetary"))
                     .select("cliente_id", F.datediff(anchor.cast("date"), F.col("_last").cast("date"))
                             .alias("recency_days"), "frequency", "monetary"))
+    # Every ranking below reads it again.
+    shared_dir(shop.spark)
+    per_customer = per_customer.checkpoint(eager=True)
     n = per_customer.select(F.count("*")).scalar()
     scored = per_customer
     for col, order, out in (("recency_days", F.col("recency_days").asc(), "r_score"),
@@ -138,10 +142,11 @@ def gross_margin_by_category(shop: Shop) -> DataFrame:
     """Revenue, cost of goods and margin per category label (non-cancelled, priced lines)."""
     costs = (shop["produto"].where(F.col("preco_custo").isNotNull())
              .select(F.col("id_produto").alias("produto_id"), "preco_custo"))
+    # Lines are summed per product before they meet the costs, so a best seller is no hot join key.
     per_product = (common.sold_lines(shop).where(F.col("preco_unitario").isNotNull())
+                   .groupBy("produto_id").agg(F.sum(line_value()).alias("revenue"), F.sum("quantidade").alias("units"))
                    .join(costs, "produto_id")
-                   .groupBy("produto_id")
-                   .agg(F.sum(line_value()).alias("revenue"), F.sum(line_value(price="preco_custo")).alias("cost")))
+                   .select("produto_id", "revenue", (F.col("units") * F.col("preco_custo")).alias("cost")))
     per = (per_product.join(common.category_labels(shop), "produto_id")
            .groupBy("category").agg(F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost")))
     margin = F.col("revenue") - F.col("cost")
@@ -342,29 +347,6 @@ SELECT cliente_id AS customer_id,
 FROM c
 """
 
-_LABELS = """(SELECT c.cat_id, COALESCE(pai.cat_nome, c.cat_nome) AS category
-  FROM categoria c LEFT JOIN categoria pai ON pai.cat_id = c.cat_pai)"""
-
-CATEGORY_MONTHLY_REVENUE_SQL = f"""
-SELECT lab.category, {duck.month('lo.dt_pedido')} AS month, CAST(COUNT(DISTINCT l.pedido_id) AS BIGINT) AS orders,
-       {duck.round2('SUM(l.quantidade * l.preco_unitario)')} AS revenue
-FROM (SELECT DISTINCT * FROM item_pedido) l JOIN {_LIVE} lo ON lo.id_pedido = l.pedido_id
-JOIN produto pr ON pr.id_produto = l.produto_id JOIN {_LABELS} lab ON lab.cat_id = pr.categoria_id
-GROUP BY 1, 2
-"""
-
-GROSS_MARGIN_BY_CATEGORY_SQL = f"""
-WITH g AS (SELECT lab.category, SUM(l.quantidade * l.preco_unitario) AS revenue, SUM(l.quantidade * pr.preco_custo) AS cost
-           FROM {duck.SOLD_LINES} l JOIN produto pr ON pr.id_produto = l.produto_id
-           JOIN {_LABELS} lab ON lab.cat_id = pr.categoria_id
-           WHERE l.preco_unitario IS NOT NULL AND pr.preco_custo IS NOT NULL GROUP BY 1)
-SELECT category, CAST(revenue AS DECIMAL(38,2)) AS revenue, CAST(cost AS DECIMAL(38,2)) AS cost,
-       CAST(revenue - cost AS DECIMAL(38,2)) AS margin,
-       CASE WHEN revenue = 0 THEN NULL ELSE {duck.ratio('100 * (revenue - cost)', 'revenue', 2, num_scale=2, den_scale=2,
-                                                        out='DECIMAL(10,2)')} END AS margin_pct
-FROM g
-"""
-
 STOCK_COVER_DAYS_SQL = f"""
 WITH anchor AS (SELECT MAX(dt_pedido) AS a FROM pedido),
 n AS (SELECT produto_id, CAST(SUM(CASE WHEN qtd_disponivel IS NOT NULL AND qtd_reservada IS NOT NULL

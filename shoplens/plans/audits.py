@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import rtrim_blanks
 from shoplens.model import CUSTOMER_CODES
 from shoplens.plans import common
+from shoplens.session import shared_dir
 from shoplens.sources.tables import Shop
 
 
@@ -89,6 +90,9 @@ def order_before_signup(shop: Shop) -> DataFrame:
     ords = common.orders(shop, ("id_pedido", "cliente_id", "dt_pedido")).where(F.col("dt_pedido").isNotNull())
     custs = (common.distinct_by(shop["tb_cliente"].select("id_cliente", "dt_cadastro"), ["id_cliente"])
              .where(F.col("dt_cadastro").isNotNull()))
+    # An aggregate on the join key would keep Spark from splitting customers with very many orders.
+    shared_dir(shop.spark)
+    custs = custs.checkpoint(eager=True)
     return (ords.join(custs, F.col("cliente_id") == F.col("id_cliente"))
             .where(F.col("dt_pedido") < F.col("dt_cadastro"))
             .select(F.col("id_pedido").alias("order_id"), F.col("cliente_id").alias("customer_id"),

@@ -207,8 +207,6 @@ LINES_WITH_ORDERS_SQL = (f"SELECT l.id_item, l.pedido_id, o.cliente_id, o.dt_ped
                          f"l.quantidade * l.preco_unitario AS value FROM {_LINES} l "
                          f"JOIN (SELECT DISTINCT id_pedido, cliente_id, dt_pedido FROM pedido) o ON o.id_pedido = l.pedido_id")
 ORDERS_WITH_STATUS_SQL = f"SELECT id_pedido, cliente_id, dt_pedido, status_id, status FROM {_LABELLED}"
-CATEGORY_PARENTS_SQL = ("SELECT c.cat_id, c.cat_nome, COALESCE(p.cat_nome, c.cat_nome) AS parent_name "
-                        "FROM categoria c LEFT JOIN categoria p ON p.cat_id = c.cat_pai")
 COUPON_ORDERS_SQL = ("SELECT u.pedido_id AS order_id, u.cupom_id AS coupon_id, c.codigo AS code, o.valor_desconto AS discount "
                      "FROM (SELECT DISTINCT pedido_id, cupom_id FROM pedido_cupom) u "
                      "JOIN cupom_desconto c ON c.id_cupom = u.cupom_id "

@@ -235,8 +235,11 @@ def approx_column_cardinality(shop: Shop, tables: Iterable[str] = TABLES, lg_k:
             c = F.col(f.name)
             if not isinstance(f.dataType, (T.LongType, T.IntegerType, T.StringType, T.BinaryType)):
                 c = c.cast("string")
-            aggs.append(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0))
-                        .alias(f"{f.name}__e"))
+            estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0))
+            if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+                # The sketch skips empty strings, which are a value, too.
+                estimate = estimate + F.coalesce(F.max((F.octet_length(c) == 0).cast("int")), F.lit(0))
+            aggs.append(estimate.alias(f"{f.name}__e"))
         wide = df.agg(*aggs)
         rows = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"{f.name}__e").alias("e"))
                 for f in df.schema.fields]

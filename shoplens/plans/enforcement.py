@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import char_length, rtrim_blanks
 from shoplens.model import FOREIGN_KEYS, LEGACY_SCHEMAS, RULES, TABLES, numeric_limits, required_columns
 from shoplens.plans.integrity import check_failures
+from shoplens.session import shared_dir
 from shoplens.sources.tables import Shop, table_path
 from shoplens.sources.writers import mark_complete, write_table
 
@@ -34,10 +35,12 @@ def _duplicate_flag(df: DataFrame, cols: list[str], flag: str) -> DataFrame:
     """Add ``flag``: true where the non-NULL value of ``cols`` is held by two or more rows.
 
     The repeated values are found with an aggregate (map-side counts) and
-    joined back; a NULL in any column never matches.
+    joined back; a NULL in any column never matches. They are checkpointed,
+    since Spark can't split a hot value if one side of the join is an aggregate on it.
     """
+    shared_dir(df.sparkSession)
     dups = (df.select(*cols).dropna(subset=cols).groupBy(*cols).agg(F.count("*").alias("_n"))
-            .where(F.col("_n") > 1).select(*cols, F.lit(True).alias(flag)))
+            .where(F.col("_n") > 1).select(*cols, F.lit(True).alias(flag)).checkpoint(eager=True))
     return df.join(dups, cols, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -56,8 +59,11 @@ def local_judgement(df: DataFrame, table: str) -> DataFrame:
 
 
 def _with_fk(judged: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Append ``foreign_key:<column>`` where a non-NULL reference has no valid parent."""
-    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias(column)).distinct().withColumn("_hit", F.lit(True))
+    """Append ``foreign_key:<column>`` where a non-NULL reference has no valid parent.
+
+    ``parent_keys`` are keys of valid rows, hence unique.
+    """
+    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias(column)).withColumn("_hit", F.lit(True))
     joined = judged.join(keys, column, "left")
     miss = F.col(column).isNotNull() & F.col("_hit").isNull()
     return (joined.withColumn(RULES_COL, F.when(miss, F.array_append(F.col(RULES_COL), F.lit(f"foreign_key:{column}")))
@@ -85,7 +91,7 @@ def enforce_constraints(shop: Shop, out: str, tables=TABLES) -> dict[str, tuple[
             judged = _settle_self_reference(spark, judged, self_refs[0].column, self_refs[0].parent_column, out, t)
         valid_path = os.path.join(out, "valid", t)
         quarantine_path = os.path.join(out, "quarantine", t)
-        judged = judged.select(*cols, RULES_COL)
+        judged = judged.select(*cols, RULES_COL).checkpoint(eager=True)
         write_table(judged.where(F.size(RULES_COL) == 0).select(*cols), valid_path,
                     description=f"Rows of {t} that satisfy every legacy rule")
         write_table(judged.where(F.size(RULES_COL) > 0), quarantine_path,
@@ -108,6 +114,7 @@ def _settle_self_reference(spark, judged: DataFrame, column: str, parent_column:
     the number of rounds; the number of rounds is at most the depth of the
     longest chain leading to a refused row.
     """
+    shared_dir(spark)
     base = judged.checkpoint(eager=True)
     refused = base.where(F.size(RULES_COL) > 0).count()
     while True:

@@ -109,19 +109,22 @@ def monthly_units(shop: Shop) -> DataFrame:
 
 
 def demand_forecast(shop: Shop, window: int = 12, last_month: Column | None = None) -> DataFrame:
-    """Next month's units per product from a least-squares trend over ``window`` months.
+    """Next month's units per product: the monthly mean over ``window`` months, with the trend beside it.
+
+    Monthly sales of one product are too few for a trend to beat the mean, so
+    the trend only informs. Every product ever sold has a row, with zeros if
+    it had no sale in the window.
 
     Months are numbered 0..window-1 ending at ``last_month`` (default: the
     latest order month). With zeros for months without sales, the trend's
     sums Σy and Σxy only need the months that had sales, while n, Σx and Σx²
-    are constants, so the fit is one aggregate per product. The forecast is
-    the trend at month ``window``, never below zero; the last month's units
-    and the three-month mean are given beside it.
+    are constants, so the fit is one aggregate per product.
     """
     units = monthly_units(shop)
     last = last_month if last_month is not None else units.select(F.max("month")).scalar()
     x = (F.year(F.col("month")) * 12 + F.month(F.col("month"))) - (F.year(last) * 12 + F.month(last)) + (window - 1)
-    recent = units.withColumn("x", x).where((F.col("x") >= 0) & (F.col("x") < window))
+    recent = units.withColumn("x", x).where(F.col("x") < window)
+    recent = recent.withColumn("units", F.when(F.col("x") >= 0, F.col("units")).otherwise(0))
     n = float(window)
     sx = sum(range(window))
     sxx = sum(i * i for i in range(window))
@@ -131,9 +134,8 @@ def demand_forecast(shop: Shop, window: int = 12, last_month: Column | None = No
         F.sum(F.when(F.col("x") >= window - 3, F.col("units")).otherwise(0)).alias("_u3"))
     denom = n * sxx - sx * sx
     slope = (F.lit(n) * F.col("sxy") - F.lit(float(sx)) * F.col("sy")) / F.lit(float(denom))
-    intercept = (F.col("sy") - slope * F.lit(float(sx))) / F.lit(n)
-    trend = F.greatest(intercept + slope * F.lit(n), F.lit(0.0))
+    mean = F.greatest(F.col("sy") / F.lit(n), F.lit(0.0))
     return per.select(F.col("produto_id").alias("product_id"), F.add_months(last, 1).alias("forecast_month"),
                       F.col("units_last_month").cast("bigint").alias("units_last_month"),
                       F.round(F.col("_u3") / 3.0, 2).alias("mean_3m"),
-                      F.round(slope, 4).alias("trend_per_month"), F.round(trend, 2).alias("forecast_units"))
+                      F.round(slope, 4).alias("trend_per_month"), F.round(mean, 2).alias("forecast_units"))

@@ -79,7 +79,7 @@ LINE_COLUMNS = {
 def partitioned_facts(shop: Shop, out: str, files_per_month: int = 1) -> dict[str, str]:
     """Write orders and lines partitioned by order month and clustered by order id.
 
-    Rows are range-partitioned on (month, order id) and sorted by order id,
+    Rows are range-partitioned and sorted on (month, order id),
     so each file of a month holds one contiguous range of orders and its
     min/max statistics let readers skip files by date and by order id.
     Lines take their order's month through a join to one row per order;
@@ -92,7 +92,7 @@ def partitioned_facts(shop: Shop, out: str, files_per_month: int = 1) -> dict[st
     for name, df, key, cols in (("pedido", orders, "id_pedido", ORDER_COLUMNS),
                                 ("item_pedido", lines, "pedido_id", LINE_COLUMNS)):
         n = max(1, int(shop.spark.conf.get("spark.sql.shuffle.partitions")) * files_per_month)
-        laid = df.repartitionByRange(n, "month", key).sortWithinPartitions(key)
+        laid = df.repartitionByRange(n, "month", key).sortWithinPartitions("month", key)
         paths[name] = write_table(laid, os.path.join(out, name), partition_by=["month"],
                                   description=f"{name} partitioned by order month, clustered by order id",
                                   columns=cols)
@@ -115,10 +115,6 @@ def partition_counts(spark, paths: dict[str, str]) -> DataFrame:
 
 # DuckDB statements restating the run summaries from each result's own statement.
 
-REPORT_SUITE_RUN_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS report, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({getattr(reports, name.upper() + '_SQL')})"
-    for name in reports.REPORTS)
-
 DATA_AUDIT_RUN_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS audit, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({getattr(audits, name.upper() + '_SQL')})"
     for name in audits.AUDITS)

@@ -7,7 +7,9 @@ import os
 import duckdb
 
 from conftest import sf
+from shopdata import make_shop
 from shoplens import jobs
+from shoplens.plans import discovery
 
 
 def _con(folder):
@@ -58,3 +60,9 @@ def test_top_products_cover_heavy_hitters(spark):
     assert all(p in ids for p, u in exact.items() if u > 0.01 * total)
     for _, p, est in got:
         assert abs(est - exact[p]) <= 0.001 * total
+
+
+def test_an_empty_string_is_a_value(spark):
+    shop = make_shop(spark, status_pedido=[(1, ""), (2, "Paid"), (3, None), (4, "")])
+    got = {r.column_name: r.distinct_estimate for r in discovery.approx_column_cardinality(shop, ["status_pedido"]).collect()}
+    assert got == {"id_status": 4, "descricao": 2}

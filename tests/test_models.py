@@ -39,6 +39,6 @@ def test_trend_matches_least_squares_with_zero_months(spark):
                 k = (r["month"].year * 12 + r["month"].month) - (last.year * 12 + last.month) + 5
                 if 0 <= k < 6:
                     series[k] += r["units"]
-        slope, intercept = np.polyfit(np.arange(6), series, 1)
+        slope, _ = np.polyfit(np.arange(6), series, 1)
         assert abs(row["trend_per_month"] - slope) < 1e-3
-        assert abs(row["forecast_units"] - max(0.0, intercept + 6 * slope)) < 0.01
+        assert abs(row["forecast_units"] - max(0.0, series.mean())) < 0.01

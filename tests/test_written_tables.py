@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import assert_same, sf, spark_rows
@@ -34,3 +35,12 @@ def test_report_suite_writes_each_report(spark, tmp_path):
         written = spark_rows(spark.read.parquet(os.path.join(out, name)))
         assert len(written) == counts[name]
         assert_same(written, spark_rows(report(shop)))
+
+
+def test_orders_are_sorted_inside_each_file(spark, tmp_path):
+    paths = runs.partitioned_facts(load_shop(spark, sf("sf0.001")), str(tmp_path / "facts"))
+    files = [os.path.join(d, f) for d, _, names in os.walk(paths["pedido"]) for f in names if f.endswith(".parquet")]
+    assert len(files) > 12
+    for file in files:
+        ids = pq.ParquetFile(file).read(columns=["id_pedido"])["id_pedido"].to_pylist()
+        assert ids == sorted(ids)
