@@ -5,10 +5,10 @@
 2. The components of these links are groups: texts of different groups share
    no band. Only the texts of groups are shuffled with their shingles.
 3. A group's texts are dealt into blocks of bounded size, and every pair of
-   blocks is one small job: it compares MinHash values in steps, drops pairs
-   that are unlikely to reach the threshold, and computes the exact Jaccard
-   similarity of the rest. It returns counts and a spanning forest of the
-   links, at most two rows per text, never the pairs.
+   blocks is one small job, which small groups share: it compares MinHash
+   values in steps, drops pairs that are unlikely to reach the threshold, and
+   computes the exact Jaccard similarity of the rest. It returns counts and a
+   spanning forest of the links, at most two rows per text, never the pairs.
 4. The components of the forests are the classes of similar texts.
 
 Texts are known by a 128-bit digest, so exact copies are one text here.
@@ -32,6 +32,8 @@ from shoplens.session import staged
 FILTER_BITS = 1 << 27
 #: Texts per block: a job compares at most this many with as many others.
 BLOCK = 400
+#: Texts per job aimed at when small groups are put together; a job for each would cost more than its comparisons.
+PACKED = 64
 #: MinHash values compared per step, and the chance below which a pair is dropped.
 STEP, VALUES, TOLERANCE = 16, 128, 0.001
 
@@ -107,23 +109,27 @@ def verified_links(texts: DataFrame, groups: DataFrame, k: int, unit: str, thres
 
     sizes = groups.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     placed = staged(groups.join(sizes, "grp").withColumn("own", F.pmod(F.xxhash64("key"), "parts").cast("int")), "blocks")
+    packs = F.pmod(F.xxhash64("grp"), F.lit(max(1, placed.count() // PACKED)))
     one_each = texts.where(may_match("key", placed)).dropDuplicates(["key"]).mapInArrow(sets, "key binary, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     dealt = (one_each.join(placed, "key").select("*", other.alias("other"))
-             .select("grp", "key", "own", "shingles", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+             .select(packs.alias("pack"), "grp", "key", "own", "shingles", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return similar_in_block(rows, threshold)
 
-    return staged(dealt.groupBy("grp", "i", "j").applyInPandas(compare, "key binary, links bigint, root binary"), "links")
+    return staged(dealt.groupBy("pack", "i", "j").applyInPandas(compare, "key binary, links bigint, root binary"), "links")
 
 
 def similar_in_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Compare the texts of block i with those of block j, or with each other if i = j."""
+    """Compare the texts of a group's block i with those of its block j, or with each other if i = j."""
     sets = [np.frombuffer(s, np.uint64) for s in rows.shingles]
     sizes = np.array([len(s) for s in sets])
     values = minhash.signatures(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]), VALUES)
-    a, b = np.triu_indices(len(sets), 1)
+    group = pd.factorize(rows.grp)[0]
+    members, counts = np.argsort(group, kind="stable"), np.bincount(group)
+    within = [np.stack(np.triu_indices(n, 1)) + first for n, first in zip(counts, np.cumsum(counts) - counts)]
+    a, b = members[np.concatenate(within, axis=1)]
     if rows.i.iloc[0] != rows.j.iloc[0]:
         own = rows.own.to_numpy()
         keep = own[a] != own[b]
