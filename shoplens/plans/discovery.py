@@ -3,8 +3,7 @@
 Parquet declares no keys, so the facts a database catalog would hold are
 measured from the data. Results are candidates: data can satisfy a rule by
 accident. Every job keeps the work distributed: per-table wide aggregates,
-one long table of distinct key values for containment, and approximate
-sketches only to prune candidates that exact counts then confirm.
+and one long table of distinct key values for containment.
 """
 
 from __future__ import annotations
@@ -74,50 +73,35 @@ def _per_table(shop: Shop, exprs: dict[str, list]) -> dict[str, list]:
     return {r["t"]: r["v"] for r in _union(parts).collect()}
 
 
-def table_keys(shop: Shop, tables: Iterable[str] = TABLES, max_width: int = 2, margin: float = 0.3,
-               rsd: float = 0.05) -> dict[str, list[tuple[str, ...]]]:
-    """Keys of up to ``max_width`` columns per table, confirmed exactly.
+def table_keys(shop: Shop, tables: Iterable[str] = TABLES, max_width: int = 2) -> dict[str, list[tuple[str, ...]]]:
+    """Keys of up to ``max_width`` columns per table, by exact counts.
 
-    A first aggregate gives each table's row count, non-NULL counts and
-    approximate distinct counts (``rsd`` relative error). A column whose
-    estimate is below ``(1 - margin)`` of the rows cannot be a key, nor can a
-    pair whose estimates multiply to less; ``margin`` is several times
-    ``rsd``. Exact distinct counts then confirm the survivors. Each phase is
-    one job over all tables, and only counts reach the driver, never rows.
+    A table with repeated rows has no key and is not looked at further. Of the
+    others, a first job counts the distinct values of each column without
+    NULLs, and a second one those of the pairs that can be a key: a pair has
+    at most as many distinct values as its columns' counts multiply to. Only
+    counts reach the driver, never rows.
     """
     tables = list(tables)
     cols = {t: [f.name for f in shop[t].schema.fields] for t in tables}
-    facts = _per_table(shop, {t: [F.count("*"), *[F.count(c) for c in cs],
-                                  *[F.approx_count_distinct(c, rsd) for c in cs]] for t, cs in cols.items()})
-    rows, est = {}, {}
-    for t, cs in cols.items():
-        v = facts[t]
-        rows[t] = v[0]
-        est[t] = {c: v[1 + len(cs) + i] for i, c in enumerate(cs) if v[1 + i] == v[0] and v[0] > 0}
-
-    def exact(sets: dict[str, list[tuple[str, ...]]]) -> dict[str, list[tuple[str, ...]]]:
-        got = _per_table(shop, {t: [F.count_distinct(*s) for s in ss] for t, ss in sets.items()})
-        return {t: [s for s, n in zip(ss, got[t]) if n == rows[t]] for t, ss in sets.items() if ss}
-
-    singles = exact({t: [(c,) for c, e in est[t].items() if e >= (1 - margin) * rows[t]] for t in tables})
-    keys = {t: list(singles.get(t, [])) for t in tables}
-    if max_width >= 2:
-        pairs = {}
-        for t in tables:
-            single = {k[0] for k in keys[t]}
-            pool = [c for c in est[t] if c not in single]
-            pairs[t] = [p for p in combinations(pool, 2) if est[t][p[0]] * est[t][p[1]] >= (1 - margin) * rows[t]]
-        for t, found in exact(pairs).items():
-            keys[t] += found
-    return keys
+    facts = _per_table(shop, {t: [F.count("*"), F.count_distinct(F.struct(*cs)), *[F.count(c) for c in cs]] for t, cs in cols.items()})
+    rows = {t: facts[t][0] for t in tables}
+    full = {t: [c for c, n in zip(cols[t], facts[t][2:]) if n == rows[t]] if rows[t] and facts[t][1] == rows[t] else [] for t in tables}
+    found = _per_table(shop, {t: [F.count_distinct(c) for c in cs] for t, cs in full.items()})
+    distinct = {t: dict(zip(cs, found.get(t, []))) for t, cs in full.items()}
+    keys = {t: [(c,) for c, n in distinct[t].items() if n == rows[t]] for t in tables}
+    if max_width < 2:
+        return keys
+    pairs = {}
+    for t in tables:
+        pool = [c for c in full[t] if (c,) not in keys[t]]
+        pairs[t] = [(a, b) for a, b in combinations(pool, 2) if distinct[t][a] * distinct[t][b] >= rows[t]]
+    found = _per_table(shop, {t: [F.count_distinct(*p) for p in ps] for t, ps in pairs.items()})
+    return {t: keys[t] + [p for p, n in zip(pairs[t], found.get(t, [])) if n == rows[t]] for t in tables}
 
 
 def candidate_keys(shop: Shop, tables: Iterable[str] = TABLES, max_width: int = 2) -> DataFrame:
-    """Minimal one- and two-column sets with no NULL and no two rows agreeing.
-
-    Approximate distinct counts prune sets far from unique; a set is
-    reported only after an exact distinct count equals the row count.
-    """
+    """Minimal one- and two-column sets with no NULL and no two rows agreeing."""
     found = []
     for t, keys in table_keys(shop, tables, max_width).items():
         order = {f.name: i for i, f in enumerate(shop[t].schema.fields)}
@@ -129,9 +113,13 @@ def _bigint_columns(shop: Shop, tables: Iterable[str]) -> list[tuple[str, str]]:
     return [(t, f.name) for t in tables for f in shop[t].schema.fields if isinstance(f.dataType, T.LongType)]
 
 
-def foreign_key_discovery(shop: Shop, tables: Iterable[str] = TABLES,
-                          keys: dict[str, list[tuple[str, ...]]] | None = None) -> DataFrame:
-    """Containment of every bigint column's values in every candidate parent key.
+def foreign_key_discovery(shop: Shop, tables: Iterable[str] = TABLES) -> DataFrame:
+    """Containment of every bigint column's values in every candidate parent key."""
+    return containments(shop, tables, table_keys(shop, tables, 1)).drop("row_containment")
+
+
+def containments(shop: Shop, tables: Iterable[str], keys: dict[str, list[tuple[str, ...]]]) -> DataFrame:
+    """Per pair of bigint columns, the share of the child's distinct values and rows found in the parent.
 
     Parent candidates are single bigint keys and each table's first column.
     All distinct (table, column, value) triples form one long table; a single
@@ -140,30 +128,30 @@ def foreign_key_discovery(shop: Shop, tables: Iterable[str] = TABLES,
     """
     tables = list(tables)
     cols = _bigint_columns(shop, tables)
-    keys = keys if keys is not None else table_keys(shop, tables, 1)
     single_keys = {(t, k[0]) for t, ks in keys.items() for k in ks if len(k) == 1}
     firsts = {(t, shop[t].schema.fields[0].name) for t in tables}
     parents = sorted(c for c in cols if c in single_keys or c in firsts)
     values = _union(shop[t].where(F.col(c).isNotNull())
                     .select(F.lit(t).alias("table"), F.lit(c).alias("column"), F.col(c).alias("value"))
-                    for t, c in cols).distinct()
+                    for t, c in cols).groupBy("table", "column", "value").agg(F.count("*").alias("rows"))
     parent_rows = shop.spark.createDataFrame(parents, "table string, column string")
     parent_values = (values.join(F.broadcast(parent_rows), ["table", "column"], "left_semi")
                      .select(F.col("table").alias("parent_table"), F.col("column").alias("parent_column"), "value"))
-    distinct_counts = values.groupBy("table", "column").agg(F.count("*").alias("n"))
+    distinct_counts = values.groupBy("table", "column").agg(F.count("*").alias("n"), F.sum("rows").alias("rows"))
     shared = (values.join(parent_values, "value")
               .where(~((F.col("table") == F.col("parent_table")) & (F.col("column") == F.col("parent_column"))))
               .groupBy(F.col("table").alias("child_table"), F.col("column").alias("child_column"),
                        "parent_table", "parent_column")
-              .agg(F.count("*").alias("contained")))
+              .agg(F.count("*").alias("contained"), F.sum("rows").alias("contained_rows")))
     child_n = distinct_counts.select(F.col("table").alias("child_table"), F.col("column").alias("child_column"),
-                                     F.col("n").alias("child_distinct"))
+                                     F.col("n").alias("child_distinct"), F.col("rows").alias("child_rows"))
     parent_n = distinct_counts.select(F.col("table").alias("parent_table"), F.col("column").alias("parent_column"),
                                       F.col("n").alias("parent_distinct"))
     return (shared.join(child_n, ["child_table", "child_column"]).join(parent_n, ["parent_table", "parent_column"])
             .select("child_table", "child_column", "parent_table", "parent_column", "child_distinct", "contained",
                     (F.col("contained") / F.col("child_distinct")).alias("containment"),
-                    (F.col("contained") / F.col("parent_distinct")).alias("parent_coverage")))
+                    (F.col("contained") / F.col("parent_distinct")).alias("parent_coverage"),
+                    (F.col("contained_rows") / F.col("child_rows")).alias("row_containment")))
 
 
 #: Child columns that belong to a composite primary key make many-to-many edges.
@@ -307,15 +295,16 @@ def structure_recovery(shop: Shop, tables: Iterable[str] = TABLES, min_containme
     Columns with their type and measured facts; candidate keys; unique sets
     (columns whose non-NULL values never repeat but that hold NULLs, so they
     are not keys); foreign keys; and the relationship kind: many-to-many when
-    the referencing column belongs to a two-column key of its own table.
+    the referencing column belongs to a two-column key of its own table, rows
+    that are repeated counted once.
 
     Dense integer ids contain one another by accident, and dirty references
     are never fully contained, so containment alone cannot tell a foreign key.
     A bigint column is taken to reference another table's single-column key
-    (or its first column when that is unique but for repeated rows)
-    when their names share a stem (the name without a leading ``id_`` or a
+    (repeated rows counted once), or, unless it is a key itself, the other
+    table's first column if no such key fits, when their names share a stem (the name without a leading ``id_`` or a
     trailing ``_id``, one stem starting with the other, as ``categoria_id``
-    and ``cat_id``) and at least ``min_containment`` of its distinct values are
+    and ``cat_id``) and at least ``min_containment`` of its rows hold a value
     found there; the best-contained such parent is kept.
     """
     tables = list(tables)
@@ -330,31 +319,29 @@ def structure_recovery(shop: Shop, tables: Iterable[str] = TABLES, min_containme
     profile = column_profile(shop, tables).checkpoint(eager=True)
     columns = (profile.groupBy("table_name").agg(F.sort_array(F.collect_list(F.struct(
         "column_name", "data_type", "null_count", "distinct_count", "min_value", "max_value"))).alias("columns")))
-    single_key_cols = {(t, k[0]) for t, ks in keys.items() for k in ks if len(k) == 1}
+    keys_of_distinct = table_keys(shop.replace(**{t: shop[t].distinct() for t in tables}), tables)
+    single_key_cols = {(t, k[0]) for t, ks in keys_of_distinct.items() for k in ks if len(k) == 1}
     uniques = (profile.where((F.col("null_count") > 0) & (F.col("distinct_count") == F.col("row_count") - F.col("null_count")))
                .groupBy("table_name").agg(F.collect_list("column_name").alias("unique_sets")))
-    pair_cols = {(t, c) for t, ks in keys.items() for k in ks if len(k) == 2 for c in k}
+    pair_cols = {(t, c) for t, ks in keys_of_distinct.items() for k in ks if len(k) == 2 for c in k}
     pair_df = spark.createDataFrame(sorted(pair_cols) or [("", "")], "t string, c string")
-    firsts = spark.createDataFrame(sorted((t, shop[t].schema.fields[0].name) for t in tables),
-                                   "table_name string, column_name string")
-    near_unique = (profile.join(F.broadcast(firsts), ["table_name", "column_name"], "left_semi")
-                   .where(F.col("distinct_count") >= 0.95 * (F.col("row_count") - F.col("null_count")))
-                   .select(F.col("table_name").alias("parent_table"), F.col("column_name").alias("parent_column")))
-    parents = spark.createDataFrame(sorted(single_key_cols) or [("", "")],
-                                    "parent_table string, parent_column string").unionByName(near_unique)
+    firsts = {(t, shop[t].schema.fields[0].name) for t in tables}
+    parents = spark.createDataFrame([(*c, c in single_key_cols) for c in sorted(single_key_cols | firsts)],
+                                    "parent_table string, parent_column string, is_key boolean")
     cs, ps = _stem(F.col("child_column")), _stem(F.col("parent_column"))
-    best = Window.partitionBy("child_table", "child_column").orderBy(F.col("containment").desc(),
-                                                                    F.col("parent_coverage").desc(), "parent_table")
+    best = Window.partitionBy("child_table", "child_column").orderBy(F.desc("is_key"), F.desc("row_containment"),
+                                                                    F.desc("parent_coverage"), "parent_table")
     # The window ranks the few candidate parents of one column.
-    fks = (foreign_key_discovery(shop, tables, keys)
-           .where((F.col("containment") >= min_containment) & (cs.startswith(ps) | ps.startswith(cs)))
-           .join(F.broadcast(parents), ["parent_table", "parent_column"], "left_semi")
+    fks = (containments(shop, tables, keys_of_distinct)
+           .where((F.col("row_containment") >= min_containment) & (cs.startswith(ps) | ps.startswith(cs)))
+           .join(F.broadcast(parents), ["parent_table", "parent_column"])
+           .where(F.col("is_key") | ~F.concat_ws(".", "child_table", "child_column").isin([".".join(c) for c in single_key_cols]))
            .withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1)
            .join(F.broadcast(pair_df.withColumn("_m", F.lit(True))),
                  (F.col("child_table") == F.col("t")) & (F.col("child_column") == F.col("c")), "left")
            .select(F.col("child_table").alias("table_name"),
                    F.struct(F.col("child_column").alias("column"), "parent_table", "parent_column",
-                            "containment", "parent_coverage",
+                            "containment", "row_containment", "parent_coverage",
                             F.when(F.col("_m"), "many-to-many").otherwise("one-to-many").alias("kind")).alias("fk"))
            .groupBy("table_name").agg(F.sort_array(F.collect_list("fk")).alias("foreign_keys")))
     key_lists = key_df.groupBy("table_name").agg(F.sort_array(F.collect_list("key")).alias("candidate_keys"))

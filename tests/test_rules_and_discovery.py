@@ -116,6 +116,7 @@ def test_structure_recovery_finds_declared_foreign_keys(spark):
     doc = jobs.structure_recovery(spark, sf("sf0.01")).collect()
     found = {(r["table_name"], f["column"], f["parent_table"]) for r in doc for f in r["foreign_keys"]}
     declared = {(fk.child, fk.column, fk.parent) for fk in FOREIGN_KEYS}
-    assert found <= declared
-    assert len(found) >= 12
+    assert found == declared
+    kinds = {(r["table_name"], f["column"]): f["kind"] for r in doc for f in r["foreign_keys"]}
+    assert {edge for edge, kind in kinds.items() if kind == "many-to-many"} >= {("pedido_cupom", "pedido_id"), ("pedido_cupom", "cupom_id")}
     assert {r["table_name"] for r in doc} == set(TABLES)
