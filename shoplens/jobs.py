@@ -1,5 +1,9 @@
 """Job entry points: each takes a session and the folder holding the table
 extracts (``<folder>/<table>.parquet``) and returns the result DataFrame.
+
+Jobs that write tables take the folder for them as ``out``, by default a new
+one under the shared folder. A stream job called again with the same ``out``
+goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -231,18 +235,18 @@ def typed_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     return typed_scan(spark, table_path(folder, "pedido"), LEGACY_SCHEMAS["pedido"], "pedido")
 
 
-def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
+def conform_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean-layout orders; refused rows are written with their reasons to a run folder."""
     kept, quarantined = migration.conform_orders(load_shop(spark, folder))
-    write_table(quarantined, os.path.join(new_run_dir(spark, "conform_orders"), "quarantine"),
+    write_table(quarantined, os.path.join(out or new_run_dir(spark, "conform_orders"), "quarantine"),
                 description="Orders refused by the clean layout, with reasons")
     return kept
 
 
-def customer_status_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def customer_status_lookup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Customers with a status lookup id; the lookup table is written to a run folder."""
     customers, lookup = migration.customer_status_lookup(load_shop(spark, folder))
-    write_table(lookup, os.path.join(new_run_dir(spark, "customer_status_lookup"), "status_cliente"),
+    write_table(lookup, os.path.join(out or new_run_dir(spark, "customer_status_lookup"), "status_cliente"),
                 description="Customer status lookup")
     return customers
 
@@ -337,31 +341,31 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_top_products(load_shop(spark, folder))
 
 
-def constraint_enforcement(spark: SparkSession, folder: str) -> DataFrame:
+def constraint_enforcement(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Valid and quarantined rows of every table written to a run folder; counts per rule."""
-    written = enforcement.enforce_constraints(load_shop(spark, folder), new_run_dir(spark, "constraint_enforcement"))
+    written = enforcement.enforce_constraints(load_shop(spark, folder), out or new_run_dir(spark, "constraint_enforcement"))
     return enforcement.enforcement_counts(spark, written)
 
 
-def raw_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def raw_table_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed legacy tables and rejected rows written to a run folder; counts per outcome."""
-    written = enforcement.ingest_raw_tables(spark, folder, new_run_dir(spark, "raw_table_ingest"))
+    written = enforcement.ingest_raw_tables(spark, folder, out or new_run_dir(spark, "raw_table_ingest"))
     return enforcement.ingest_counts(spark, written)
 
 
-def report_suite_run(spark: SparkSession, folder: str) -> DataFrame:
+def report_suite_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The ten reports written under one run folder; rows written per report."""
-    return runs.report_suite(load_shop(spark, folder), new_run_dir(spark, "report_suite_run"))
+    return runs.report_suite(load_shop(spark, folder), out or new_run_dir(spark, "report_suite_run"))
 
 
-def data_audit_run(spark: SparkSession, folder: str) -> DataFrame:
+def data_audit_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The data audits written under one run folder; rows written per audit."""
-    return runs.audit_suite(load_shop(spark, folder), new_run_dir(spark, "data_audit_run"))
+    return runs.audit_suite(load_shop(spark, folder), out or new_run_dir(spark, "data_audit_run"))
 
 
-def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
+def partitioned_fact_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Orders and lines written by order month, clustered by order id; rows per month."""
-    paths = runs.partitioned_facts(load_shop(spark, folder), new_run_dir(spark, "partitioned_fact_write"))
+    paths = runs.partitioned_facts(load_shop(spark, folder), out or new_run_dir(spark, "partitioned_fact_write"))
     return runs.partition_counts(spark, paths)
 
 
@@ -370,47 +374,47 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_identity_clusters(load_shop(spark, folder))
 
 
-def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_monthly_revenue(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Monthly paid revenue from the order-line stream; final result after the whole stream."""
-    return streams.monthly_revenue_stream(spark, folder, new_run_dir(spark, "streaming_monthly_revenue"))
+    return streams.monthly_revenue_stream(spark, folder, out or new_run_dir(spark, "streaming_monthly_revenue"))
 
 
-def streaming_order_dedup_sink(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_order_dedup_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Each distinct order written once from the order stream; the written table."""
-    return streams.order_dedup_sink(spark, folder, new_run_dir(spark, "streaming_order_dedup_sink"))
+    return streams.order_dedup_sink(spark, folder, out or new_run_dir(spark, "streaming_order_dedup_sink"))
 
 
-def streaming_payment_approval_daily(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_payment_approval_daily(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Daily payment counts and approval share from the payment stream."""
-    return streams.payment_approval_daily_stream(spark, folder, new_run_dir(spark, "streaming_payment_approval_daily"))
+    return streams.payment_approval_daily_stream(spark, folder, out or new_run_dir(spark, "streaming_payment_approval_daily"))
 
 
-def streaming_customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_customer_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Buying sessions per customer from the order stream."""
-    return streams.customer_sessions_stream(spark, folder, new_run_dir(spark, "streaming_customer_sessions"))
+    return streams.customer_sessions_stream(spark, folder, out or new_run_dir(spark, "streaming_customer_sessions"))
 
 
-def streaming_review_running_average(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_review_running_average(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per product review count and mean from the review stream."""
-    return streams.review_running_average_stream(spark, folder, new_run_dir(spark, "streaming_review_running_average"))
+    return streams.review_running_average_stream(spark, folder, out or new_run_dir(spark, "streaming_review_running_average"))
 
 
-def late_order_capture(spark: SparkSession, folder: str) -> DataFrame:
+def late_order_capture(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Orders far behind the stream's event time diverted to a side table; live and late counts per month."""
-    return streams.late_order_capture(spark, folder, new_run_dir(spark, "late_order_capture"))
+    return streams.late_order_capture(spark, folder, out or new_run_dir(spark, "late_order_capture"))
 
 
-def structure_recovery(spark: SparkSession, folder: str) -> DataFrame:
+def structure_recovery(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Catalog document of the tables, also written as JSON to a run folder."""
     doc = discovery.structure_recovery(load_shop(spark, folder))
-    path = os.path.join(new_run_dir(spark, "structure_recovery"), "catalog")
+    path = os.path.join(out or new_run_dir(spark, "structure_recovery"), "catalog")
     doc.coalesce(1).write.json(path)
     return spark.read.schema(doc.schema).json(path)
 
 
-def clean_layout_migration(spark: SparkSession, folder: str) -> DataFrame:
+def clean_layout_migration(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """All tables moved to the clean layout in a run folder; reconciliation of counts per table."""
-    return migration.migrate(load_shop(spark, folder), new_run_dir(spark, "clean_layout_migration"))
+    return migration.migrate(load_shop(spark, folder), out or new_run_dir(spark, "clean_layout_migration"))
 
 
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:

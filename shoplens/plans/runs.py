@@ -1,7 +1,7 @@
 """Batch runs that write several results under one run folder.
 
-A run reads one snapshot: every input DataFrame is bound once, so all
-results of a run are computed from the same list of files. Each result is
+A run reads one snapshot: the columns it needs are copied to the run folder
+first, so inputs may change while its results are computed. Each result is
 written to its own table, the run is marked complete only after the last
 one, and the returned counts are read back from what was written.
 """
@@ -9,22 +9,45 @@ one, and the returned counts are read back from what was written.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import month_of
 from shoplens.plans import audits, reports
-from shoplens.sources.tables import Shop
+from shoplens.sources.tables import Shop, table_path
 from shoplens.sources.writers import mark_complete, write_table
 
 
-def _bind(shop: Shop, tables) -> Shop:
-    """Bind every input once so all results read the same files."""
-    for t in tables:
-        shop[t]
-    return shop
+class InputsChanged(RuntimeError):
+    """Input files were replaced while a run copied them."""
+
+
+def _file_versions(shop: Shop, tables: Iterable[str]) -> Row | None:
+    """One row that changes when a file of the tables is added, removed or replaced; no content is read."""
+    if shop.folder is None:
+        return None
+    files = shop.spark.read.format("binaryFile").load([table_path(shop.folder, t) for t in tables])
+    return files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+
+
+def snapshot(shop: Shop, inputs: dict[str, str | None], out: str) -> Shop:
+    """A shop over copies of ``inputs`` (table: its columns, None for all) under ``out``.
+
+    Raises :class:`InputsChanged` if files changed during the copy, so that
+    all tables are of one moment.
+    """
+    before = _file_versions(shop, inputs)
+    frames = {}
+    for table, columns in inputs.items():
+        rows = shop[table].select(*columns.split()) if columns else shop[table]
+        path = write_table(rows, os.path.join(out, table))
+        frames[table] = shop.spark.read.schema(rows.schema).parquet(path)
+    if _file_versions(shop, inputs) != before:
+        raise InputsChanged(f"inputs changed while they were copied to {out}; run again")
+    return Shop(shop.spark, None, frames)
 
 
 def _written_counts(spark, paths: dict[str, str], label: str) -> DataFrame:
@@ -36,13 +59,19 @@ def _written_counts(spark, paths: dict[str, str], label: str) -> DataFrame:
     return out
 
 
-REPORT_INPUTS = ("status_pedido", "categoria", "cupom_desconto", "tb_cliente", "produto", "estoque_produto",
-                 "pedido", "item_pedido", "pagamento", "avaliacao_produto", "pedido_cupom")
+#: The columns that the reports read.
+REPORT_INPUTS = {
+    "status_pedido": None, "categoria": None, "cupom_desconto": "id_cupom codigo", "tb_cliente": "id_cliente nome email status",
+    "produto": "id_produto nome_produto categoria_id", "estoque_produto": "produto_id deposito_id qtd_disponivel qtd_reservada",
+    "pedido": "id_pedido cliente_id status_id dt_pedido valor_desconto",
+    "item_pedido": "id_item pedido_id produto_id quantidade preco_unitario",
+    "pagamento": "forma_id aprovado valor parcelas", "avaliacao_produto": "produto_id nota", "pedido_cupom": None,
+}
 
 
 def report_suite(shop: Shop, out: str) -> DataFrame:
     """Write the ten reports with default parameters under ``out``; rows written per report."""
-    _bind(shop, REPORT_INPUTS)
+    shop = snapshot(shop, REPORT_INPUTS, os.path.join(out, "inputs"))
     paths = {}
     for name, report in reports.REPORTS.items():
         paths[name] = write_table(report(shop), os.path.join(out, name), description=report.__doc__.splitlines()[0])
@@ -56,7 +85,7 @@ AUDIT_INPUTS = ("tb_cliente", "endereco_cliente", "produto", "estoque_produto",
 
 def audit_suite(shop: Shop, out: str) -> DataFrame:
     """Write the affected rows of each data audit under ``out``; rows written per audit."""
-    _bind(shop, AUDIT_INPUTS)
+    shop = snapshot(shop, dict.fromkeys(AUDIT_INPUTS), os.path.join(out, "inputs"))
     paths = {}
     for name, audit in audits.AUDITS.items():
         paths[name] = write_table(audit(shop), os.path.join(out, name), description=audit.__doc__.splitlines()[0])

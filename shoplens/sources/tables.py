@@ -9,7 +9,9 @@ is read instead of yielding NULLs.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -38,34 +40,51 @@ def check_schema(stored: T.StructType, declared: T.StructType, table: str) -> No
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
-#: Paths whose stored schema already passed the check in this process, with
-#: the schema they passed against. Extracts are write-once snapshots: new
-#: data arrives under a new path.
-_CHECKED: dict[str, T.StructType] = {}
+#: Per path, the schema and the files that passed the check in this process.
+_CHECKED: dict[str, tuple[T.StructType, frozenset[str]]] = {}
+#: Footers read at a time; each is a small Spark task on an executor.
+FOOTERS = 16
 
 
-def typed_scan(spark: SparkSession, path: str, schema: T.StructType, table: str = "table",
-               recheck: bool = False) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` after checking the files' own schema.
+def typed_scan(spark: SparkSession, path: str, schema: T.StructType, table: str = "table") -> DataFrame:
+    """Read Parquet at ``path`` with ``schema`` after checking every file's own schema.
 
-    The check reads only file footers, once per path and process (``recheck``
-    forces it again). Columns the schema does not declare are not read.
+    The check reads only footers, and only of files that have not passed it
+    before in this process. Columns the schema does not declare are not read.
     """
-    if recheck or _CHECKED.get(path) != schema:
-        check_schema(spark.read.parquet(path).schema, schema, table)
-        _CHECKED[path] = schema
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    files = frozenset(rows.inputFiles())
+    known, passed = _CHECKED.get(path, (None, frozenset()))
+    new = sorted(files - passed if known == schema else files)
+
+    def check(file: str) -> None:
+        check_schema(spark.read.parquet(unquote(file)).schema, schema, f"{table}, {file}")
+
+    if len(new) == 1:
+        check(new[0])
+    elif new:
+        with ThreadPool(min(FOOTERS, len(new))) as pool:
+            pool.map(check, new, chunksize=1)
+    _CHECKED[path] = schema, files
+    return rows
 
 
 class Shop:
-    """The table set of one snapshot, read lazily and cached per name."""
+    """The table set of one snapshot, read lazily and cached per name.
+
+    ``status_names`` gives the standard name ("Cancelled", "Paid", ...) of each
+    order status that the shop stores under another one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 frames: dict[str, DataFrame] | None = None, check: bool = True):
+                 frames: dict[str, DataFrame] | None = None, check: bool = True,
+                 status_names: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = folder
         self.check = check
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        if status_names:
+            self._frames["status_pedido"] = self["status_pedido"].replace(dict(status_names), subset=["descricao"])
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
@@ -102,6 +121,6 @@ class Shop:
         return {name: self[name] for name in names}
 
 
-def load_shop(spark: SparkSession, folder: str) -> Shop:
-    """Bind the legacy tables stored under ``folder``."""
-    return Shop(spark, folder)
+def load_shop(spark: SparkSession, folder: str, status_names: Mapping[str, str] | None = None) -> Shop:
+    """Bind the legacy tables stored under ``folder``; see :class:`Shop` for ``status_names``."""
+    return Shop(spark, folder, status_names=status_names)

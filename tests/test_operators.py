@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shopdata import order
 from shoplens.model import LEGACY_SCHEMAS
 from shoplens.operators.hierarchy import climb_to_root
 from shoplens.operators.running import running_total_desc
@@ -67,3 +69,14 @@ def test_typed_scan_refuses_other_types(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "id_pedido int, obs string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         typed_scan(spark, path, LEGACY_SCHEMAS["pedido"], "pedido")
+
+
+@pytest.mark.parametrize("odd_file", ["a", "z"])
+@pytest.mark.parametrize("change", [lambda df: df.drop("valor_frete"), lambda df: df.withColumn("valor_frete", F.lit("1"))])
+def test_typed_scan_checks_every_file(spark, tmp_path, odd_file, change):
+    """One file of two lacks a column or has another type, whichever is listed first."""
+    rows = spark.createDataFrame([order(1)], LEGACY_SCHEMAS["pedido"])
+    for name, df in (("m", rows), (odd_file, change(rows))):
+        pq.write_table(df.toArrow(), tmp_path / f"{name}.parquet")
+    with pytest.raises(SchemaMismatch, match="valor_frete"):
+        typed_scan(spark, str(tmp_path), LEGACY_SCHEMAS["pedido"], "pedido")
