@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs are certified to reject few good documents.
 
-Every rule rejects documents whose signal lies above a cutoff. Cutoffs come
-from labelled documents, separately for each stratum (language): a cutoff is
-used only if an exact binomial test shows that it rejects at most a given
-share of good documents. All of it is DataFrame expressions.
+Every rule rejects documents whose signal lies above a cutoff. The cutoffs of
+all signals get stricter together, level by level. Labelled documents decide
+the level separately for each stratum (language): it is used only if an exact
+binomial test shows that it rejects at most a given share of good documents.
+All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ from shoplens.session import staged
 SPACE = r"[\x20\x09-\x0D]"
 #: Words per window of the repetition count.
 WINDOW = 8
-#: Signals by name, with the cutoffs to test, from loose to strict.
+#: Signals by name, with one cutoff per level, from loose to strict. Fixed beforehand: the tests rely on it.
 SIGNALS: dict[str, tuple[str, tuple[float, ...]]] = {
     "symbols per word": ("n_symbols / n_words", (2.0, 1.0, 0.7, 0.5, 0.3, 0.2, 0.15, 0.1, 0.07, 0.05)),
     "share of repeated lines": ("n_dup_lines / n_lines", (0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.45, 0.4, 0.35, 0.3)),
     "share of repeated words": ("n_repeat_words / n_words", (0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2)),
     "characters per word": ("word_chars / n_words", (20.0, 15.0, 12.0, 11.0, 10.0, 9.5, 9.0, 8.5, 8.0, 7.5)),
 }
-#: Good documents that all rules together may reject in a stratum, and the chance that any stratum exceeds it.
+LEVELS = 10
+#: Good documents that all cutoffs together may reject in a stratum, and the chance that any stratum exceeds it.
 MAX_FALSE_REJECTION, RISK = 0.02, 0.05
 
 
@@ -93,32 +95,37 @@ def log_chance_of_at_most(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, 0.0).otherwise(last + F.log(F.aggregate(F.sequence(F.lit(0), k), start, add, lambda a: a["sum"])))
 
 
-def certified_cutoffs(measured: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, risk: float = RISK) -> DataFrame:
-    """``(stratum, signal, cutoff)``: the strictest certified cutoff; signals without one are absent.
+def first_rejecting_level() -> Column:
+    """The loosest level at which a row of measures is rejected; ``LEVELS`` if none rejects it."""
+
+    def of_signal(of: str, cutoffs: tuple[float, ...]) -> Column:
+        value = F.try_divide(*map(F.col, of.split(" / ")))
+        return F.lit(LEVELS) - F.size(F.filter(F.array(*map(F.lit, cutoffs)), lambda c: F.coalesce(value > c, F.lit(False))))
+
+    return F.least(*[of_signal(*signal) for signal in SIGNALS.values()])
+
+
+def certified_levels(measured: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, risk: float = RISK) -> DataFrame:
+    """``(stratum, level)``: the strictest certified level; strata without one are absent.
 
     ``measured`` holds the measures of good labelled documents and their
-    ``stratum``. Each signal may reject its part of ``max_false_rejection``.
-    Cutoffs are tested from loose to strict up to the first that fails, which
-    needs no correction; ``risk`` is divided among the pairs of stratum and
-    signal (Bonferroni). So with a chance of at least 1 - ``risk``, no stratum
-    loses more than ``max_false_rejection`` of its good documents.
+    ``stratum``. A level applies the cutoffs of all signals at once, so each
+    test has the whole ``max_false_rejection``. Levels are tested from loose
+    to strict up to the first that fails, which needs no correction; ``risk``
+    is divided among the strata (Bonferroni). So with a chance of at least
+    1 - ``risk``, no stratum loses more than ``max_false_rejection`` of its
+    good documents. With four strata, one needs 217 good labels for any level.
     """
-    share = max_false_rejection / len(SIGNALS)
-    signals = F.array(*[F.struct(F.lit(name).alias("signal"), F.try_divide(*map(F.col, of.split(" / "))).alias("value"),
-                                 F.array(*map(F.lit, cutoffs)).alias("cutoffs")) for name, (of, cutoffs) in SIGNALS.items()])
-    # Per document and signal, the number of cutoffs that its value exceeds: the strict end of the list.
-    over = F.size(F.filter("s.cutoffs", lambda c: F.coalesce(F.col("s.value") > c, F.lit(False))))
-    counts = (measured.select("stratum", F.explode(signals).alias("s"))
-              .groupBy("stratum", "s.signal", "s.cutoffs", over.alias("over")).count()
-              .groupBy("stratum", "signal", "cutoffs").agg(F.sum("count").alias("n"), F.collect_list(F.struct("over", "count")).alias("by")))
-    tested = counts.select("stratum", "signal", "n", F.posexplode("cutoffs").alias("at", "cutoff"), "by", F.size("cutoffs").alias("m"))
-    rejected = F.aggregate(F.filter("by", lambda x: x["over"] >= F.col("m") - F.col("at")), F.lit(0).cast("long"), lambda a, x: a + x["count"])
+    counts = (measured.groupBy("stratum", first_rejecting_level().alias("first")).count()
+              .groupBy("stratum").agg(F.sum("count").alias("n"), F.collect_list(F.struct("first", "count")).alias("by")))
+    tested = counts.select("stratum", "n", "by", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"))
+    rejected = F.aggregate(F.filter("by", lambda x: x["first"] <= F.col("level")), F.lit(0).cast("long"), lambda a, x: a + x["count"])
     # One number: how many strata share the risk.
     strata = measured.agg(F.count_distinct(F.struct("stratum")).alias("strata")).scalar()
-    level = F.log(F.lit(risk / len(SIGNALS)) / F.greatest(strata, F.lit(1)))
+    chance = F.log(F.lit(risk) / F.greatest(strata, F.lit(1)))
     # Rejections grow with strictness, and the chance with them: what passes is a run from the loose end.
-    return (tested.withColumn("k", rejected).where(log_chance_of_at_most(F.col("k"), F.col("n"), share) <= level)
-            .groupBy("stratum", "signal").agg(F.min("cutoff").alias("cutoff")))
+    return (tested.withColumn("k", rejected).where(log_chance_of_at_most(F.col("k"), F.col("n"), max_false_rejection) <= chance)
+            .groupBy("stratum").agg(F.max("level").alias("level")))
 
 
 def judged(measured: DataFrame, labels: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, risk: float = RISK) -> DataFrame:
@@ -127,40 +134,35 @@ def judged(measured: DataFrame, labels: DataFrame, max_false_rejection: float =
     ``measured`` holds an ``id``, a ``stratum`` and the measures of
     ``text_measures``; ``labels`` the ids of documents known to be good. The
     base rule rejects texts of under 20 words and texts of which over 30 % of
-    the words are in repeated windows; the certified cutoffs reject more.
+    the words are in repeated windows; the certified levels reject more.
     """
     good = measured.join(labels.toDF("id").where("id is not null").distinct(), "id", "left_semi")
-    cutoffs = staged(certified_cutoffs(good, max_false_rejection, risk).groupBy(F.col("stratum").alias("of"))
-                     .agg(F.map_from_entries(F.collect_list(F.struct("signal", "cutoff"))).alias("cutoffs")), "cutoffs")
-    return with_verdict(measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left").drop("of")).drop("cutoffs")
+    levels = staged(certified_levels(good, max_false_rejection, risk).withColumnRenamed("stratum", "of"), "levels")
+    return with_verdict(measured.join(levels, F.col("stratum").eqNullSafe(F.col("of")), "left").drop("of")).drop("level")
 
 
 def with_verdict(rows: DataFrame) -> DataFrame:
-    """``rows`` of measures and a map of ``cutoffs`` with ``base_failed`` and ``kept``."""
-    rejected = F.lit(False)
-    for name, (of, _) in SIGNALS.items():
-        value = F.try_divide(*map(F.col, of.split(" / ")))
-        rejected = rejected | F.coalesce(value > F.try_element_at("cutoffs", F.lit(name)), F.lit(False))
+    """``rows`` of measures and the certified ``level`` (NULL for none) with ``base_failed`` and ``kept``."""
+    rejected = F.coalesce(first_rejecting_level() <= F.col("level"), F.lit(False))
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return rows.withColumn("base_failed", base).withColumn("kept", ~base & ~rejected)
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
-    """``(id, stratum, <measures>)`` per document, written once, since the cutoffs and the verdicts both need it."""
+    """``(id, stratum, <measures>)`` per document, written once, since the levels and the verdicts both need it."""
     return staged(docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"), text_measures(F.col(text_col)).alias("m"))
                   .select("id", "stratum", "m.*"), "measures")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
-    """``docs`` without the rows that the base rule or a certified cutoff rejects.
+    """``docs`` without the rows that the base rule or a certified level rejects.
 
     ``labels`` holds the ids of good documents, see ``judged``. Texts are
     measured again here rather than joined back, so no text is shuffled.
     """
     good = measure(docs, id_col, text_col, stratum_col).join(labels.toDF("id").where("id is not null").distinct(), "id", "left_semi")
-    cutoffs = staged(certified_cutoffs(good).groupBy(F.col("stratum").alias("of"))
-                     .agg(F.map_from_entries(F.collect_list(F.struct("signal", "cutoff"))).alias("cutoffs")), "cutoffs")
+    levels = staged(certified_levels(good).withColumnRenamed("stratum", "of"), "levels")
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.col(stratum_col).alias("stratum"),
                        text_measures(F.col(text_col)).alias("m")).select("row", "stratum", "m.*")
-    judged_rows = with_verdict(rows.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left"))
+    judged_rows = with_verdict(rows.join(levels, F.col("stratum").eqNullSafe(F.col("of")), "left"))
     return judged_rows.where("kept").select("row.*")

@@ -53,6 +53,14 @@ def test_cutoffs_spare_good_documents(spark):
     assert unlabelled <= {9000}
 
 
+def test_small_languages_get_cutoffs(spark):
+    good = " ".join(f"w{i}" for i in range(60))
+    docs = [(i, f"{good} {i}", "abcd"[i % 4]) for i in range(4 * 220)] + [(1000 + i, good + " ###" * 60, "abcd"[i]) for i in range(4)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.keep_good(frame, frame.where("doc_id < 1000").select("doc_id")).collect()}
+    assert kept == {*range(4 * 220)}
+
+
 def test_targets_stop_at_three_times_the_size(spark):
     rows = [("b", 100), ("a", 10), (None, 1000), ("c", 0)]
     got = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(rows, "source string, size long")).collect()}
