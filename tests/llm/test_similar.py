@@ -65,10 +65,17 @@ def test_lines_match_brute_force(spark):
     texts = ["\n".join(" " + line if rnd.random() < 0.2 else " ".join(edited(rnd, line.split(), rnd.choice([0, 0, 1])))
                        for line in rnd.choices(pool, k=rnd.randint(1, 6))) for _ in range(40)]
     docs = spark.createDataFrame([*enumerate(texts), (98, None), (99, "")], "doc_id long, text string")
-    lines = [(d, p, line.strip()) for d, t in enumerate(texts) for p, line in enumerate(t.split("\n")) if len(line.strip()) >= 40]
+    lines = [(d, p, line.strip()) for d, t in enumerate(texts) for p, line in enumerate(t.split("\n")) if line.strip()]
     first = classes_of([shingles(line, 8) for _, _, line in lines], 0.8)
     gone = {(d, p) for i, (d, p, _) in enumerate(lines) if first[i] != i}
     want = {d: "\n".join(line for p, line in enumerate(t.split("\n")) if (d, p) not in gone) for d, t in enumerate(texts)}
     got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert got == {**want, 98: None, 99: ""}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_are_removed_too(spark):
+    docs = spark.createDataFrame([(1, "Thanks.\n}\n今日は晴れです。\nfirst"), (2, "Thanks.\n}\nsecond\n今日は晴れです。"), (3, " Thanks. ")],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {
+        1: "Thanks.\n}\n今日は晴れです。\nfirst", 2: "}\nsecond", 3: ""}
