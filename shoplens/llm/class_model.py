@@ -3,10 +3,11 @@
 The probability of a word is that of its class after the last word's class,
 times that of the word in its class. Classes come from exchange clustering:
 every item moves to the class that most raises the likelihood of the text.
-Items are the most frequent words, and for all other words, known or not,
-their endings; a word's chance among the words with its ending follows its
-count. So every word has a class, and tables held in memory stay bounded
-while all counts cover all texts.
+Items are the most frequent words, and for all other words their endings.
+Then every other training word gets the class that best fits the classes of
+its own neighbours; only words never seen in training keep the class of their
+ending. Classes of frequent words are held in memory, those of others are
+joined, so that tables in memory stay bounded while all words are covered.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from shoplens.session import staged
 
 #: Words that are items of their own, and groups of word endings for the rest.
 WORDS, ENDINGS = 4096, 1024
-#: Frequent words whose counts each task holds; the counts of others are joined. Longer words are always joined.
+#: Frequent words whose counts and classes each task holds; those of others are joined. Longer words are always joined.
 HELD_WORDS, HELD_BYTES = 1 << 18, 64
 CLASSES, PASSES = 64, 14
 #: Strength of the backing off from class pairs to single classes.
@@ -230,86 +231,207 @@ def exchange_classes(pairs: DataFrame, order: np.ndarray, classes: int = CLASSES
     return place, class_pairs()
 
 
+def step_chances(pairs: np.ndarray) -> np.ndarray:
+    """Decimal logarithms of the chance of each class after each class."""
+    columns = pairs.sum(axis=0)
+    single = (columns + 0.5) / (columns.sum() + 0.5 * len(pairs))
+    return np.log10((pairs + BACKOFF * single) / (pairs.sum(axis=1, keepdims=True) + BACKOFF))
+
+
+def further_words(texts: DataFrame, lexicon: Broadcast, place: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """``(word, n, cls)`` for every word of the texts that is no item of its own.
+
+    The class is the one under which the word's occurrences are most likely,
+    given the classes of ``place`` before and after each of them.
+    """
+    spark, classes = texts.sparkSession, len(pairs)
+    known = spark.sparkContext.broadcast(place)
+    steps = step_chances(pairs)
+    # What a neighbour before, or after, says about each class.
+    fit_of = spark.sparkContext.broadcast((np.concatenate([steps, steps.T]), np.log10(pairs.sum(axis=0) + 1)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, class_of = lexicon.value.codes(), known.value[lexicon.value.items()]
+        own = min(WORDS, len(lexicon.value.words))
+        found: dict[bytes, int] = {}
+        held: list[np.ndarray] = []
+
+        def rows() -> pa.RecordBatch:
+            seen, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()).take(pa.array(seen // (2 * classes))),
+                                               pa.array((seen % (2 * classes)).astype(np.int32)), pa.array(n)], ["word", "near", "n"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                words = text_words(text.as_py())
+                code = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
+                path = np.full(len(words) + 2, place[_END], np.int64)
+                path[1:-1] = class_of[code]
+                at = np.flatnonzero(code >= own)
+                ids = np.array([found.setdefault(words[i], len(found)) for i in at], np.int64) * 2 * classes
+                held += [ids + path[at], ids + classes + path[at + 2]]
+                if len(found) > 200_000 or len(held) > 20_000:
+                    yield rows()
+                    found.clear()
+                    held.clear()
+        if held:
+            yield rows()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fits, sizes = fit_of.value
+        for batch in (b.slice(at, 5000) for b in batches for at in range(0, len(b), 5000)):
+            near, n = (np.asarray(c, np.int64) for c in batch.column(1).flatten().flatten())
+            word = np.repeat(np.arange(len(batch)), np.asarray(batch.column(1).value_lengths()))
+            sides = np.bincount(word * 2 * classes + near, n, len(batch) * 2 * classes).reshape(len(batch), 2 * classes)
+            times = sides[:, :classes].sum(axis=1)
+            best = 1 + np.argmax((sides @ fits - times[:, None] * sizes)[:, 1:], axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(times.astype(np.int64)), pa.array(best.astype(np.int32))],
+                                             ["word", "n", "cls"])
+
+    sides = (texts.mapInArrow(count, "word binary, near int, n bigint").groupBy("word", "near").agg(F.sum("n").alias("n"))
+             .groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("sides")))
+    return staged(sides.mapInArrow(choose, "word binary, n bigint, cls int"), "further-words")
+
+
+#: A step from class a to class b; ``left`` and ``right`` are the words whose classes are yet to be joined.
+STEP = "a: int, left: binary, b: int, right: binary"
+
+
+def class_path(words: list[bytes], codes: _Codes, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of a text's words, the classes from end to end, and which of them belong to words that are not held."""
+    found = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
+    path, loose = np.zeros(len(words) + 2, np.int64), np.zeros(len(words) + 2, bool)
+    path[1:-1], loose[1:-1] = place[found], found >= len(codes)
+    return found, path, loose
+
+
+def open_steps(words: list[bytes], path: np.ndarray, loose: np.ndarray) -> list[dict]:
+    """The steps of a text from or to a word that is not held."""
+    return [{"a": int(path[i]), "left": words[i - 1] if loose[i] else None, "b": int(path[i + 1]), "right": words[i] if loose[i + 1] else None}
+            for i in np.flatnonzero(loose[:-1] | loose[1:])]
+
+
+def closed_steps(steps: DataFrame, words: DataFrame) -> DataFrame:
+    """``steps`` with the joined classes in ``a`` and ``b``, and the count of ``right`` in ``seen``; unknown words keep theirs."""
+    # No word holds a space: steps without a word to join are spread by keys that match nothing.
+    none = F.concat(F.lit(" "), F.monotonically_increasing_id().cast("string")).cast("binary")
+    for side, cls in (("left", "a"), ("right", "b")):
+        of = words.select(F.col("word").alias("key"), F.col("cls"), F.col("n").alias("seen"))
+        steps = (steps.drop("seen").withColumn("key", F.coalesce(side, none)).join(of, "key", "left")
+                 .withColumn(cls, F.coalesce("cls", cls)).drop("key", "cls"))
+    return steps
+
+
+def class_pairs(texts: DataFrame, lexicon: Broadcast, place: np.ndarray, words: DataFrame, classes: int = CLASSES) -> np.ndarray:
+    """How often a class follows another in the texts; ``place`` holds the class of every code."""
+    known = texts.sparkSession.sparkContext.broadcast(place)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, total = lexicon.value.codes(), np.zeros(classes * classes, np.int64)
+        fields = [("a", pa.int32()), ("left", pa.binary()), ("b", pa.int32()), ("right", pa.binary()), ("n", pa.int64())]
+        for batch in batches:
+            out: list[dict] = []
+            for text in batch.column(0):
+                of = text_words(text.as_py())
+                _, path, loose = class_path(of, codes, known.value)
+                total += np.bincount((path[:-1] * classes + path[1:])[~(loose[:-1] | loose[1:])], minlength=classes * classes)
+                out += open_steps(of, path, loose)
+            yield pa.RecordBatch.from_pylist([{**step, "n": 1} for step in out], pa.schema(fields))
+        yield pa.RecordBatch.from_pylist([{"a": int(i) // classes, "b": int(i) % classes, "n": int(total[i])} for i in np.flatnonzero(total)],
+                                         pa.schema(fields))
+
+    steps = texts.mapInArrow(count, STEP.replace(":", "") + ", n bigint")
+    out = np.zeros((classes, classes))
+    for a, b, n in closed_steps(steps, words).groupBy("a", "b").agg(F.sum("n")).collect():
+        out[a, b] = n
+    return out
+
+
 @dataclass
 class ClassModel:
-    """What a task needs to score texts: per word code and per pair of classes, decimal logarithms."""
+    """What a task needs to score texts: the class of every word code, and decimal logarithms.
+
+    ``steps`` are the chances of class after class, ``sizes`` the sums of
+    count + 1 over the words of a class, ``known`` the count + 1 of every code.
+    The unknown words with the same ending count as one word.
+    """
 
     lexicon: Lexicon
     place: np.ndarray
     steps: np.ndarray
-    emitted: np.ndarray
+    sizes: np.ndarray
     known: np.ndarray
 
-    @classmethod
-    def of(cls, lexicon: Lexicon, place: np.ndarray, pairs: np.ndarray) -> ClassModel:
-        columns = pairs.sum(axis=0)
-        single = (columns + 0.5) / (columns.sum() + 0.5 * len(pairs))
-        steps = np.log10((pairs + BACKOFF * single) / (pairs.sum(axis=1, keepdims=True) + BACKOFF))
-        held = np.zeros(WORDS)
-        held[:len(lexicon.counts[:WORDS])] = lexicon.counts[:WORDS]
-        items = np.concatenate([[lexicon.ends], held, lexicon.others]) + 0.5
-        share = np.log10(items / np.bincount(place, items, len(pairs))[place])
-        # A word among those with its ending: its count + 1; all unknown ones count as one word.
-        share[1 + WORDS:] -= np.log10(lexicon.others + lexicon.kinds + 1)
-        known = np.concatenate([np.log10(lexicon.counts + 1.0), np.zeros(ENDINGS)])
-        emitted = share[lexicon.items()]
-        emitted[WORDS:] += known[WORDS:]
-        return cls(lexicon, place[lexicon.items()], steps, emitted, known)
-
 
 def fit(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """A model of a column of texts, and the counts of all their words."""
+    """A model of a column of texts, and ``(word, n, cls)`` for its words that are no items of their own."""
     texts = texts.select(F.col(texts.columns[0]).cast("binary").alias("text"))
     counts = staged(word_counts(texts), "word-counts")
     lexicon = read_lexicon(counts)
-    pairs = staged(item_pairs(texts, texts.sparkSession.sparkContext.broadcast(lexicon)), "item-pairs")
-    held = np.concatenate([[0.0], lexicon.counts[:WORDS], np.zeros(max(0, WORDS - len(lexicon.words))), lexicon.others])
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+    pairs = staged(item_pairs(texts, shared), "item-pairs")
+    own = lexicon.counts[:WORDS]
+    held = np.concatenate([[0.0], own, np.zeros(WORDS - len(own)), lexicon.others])
     order = np.argsort(-held[1:], kind="stable") + 1
-    return ClassModel.of(lexicon, *exchange_classes(pairs, order)), counts
-
-
-def score(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    items, first_pairs = exchange_classes(pairs, order)
+    words = further_words(texts, shared, items, first_pairs)
+    # In the order of the lexicon, after its items.
+    rest = (words.where(F.length("word") <= HELD_BYTES).orderBy(F.desc("n"), "word").select("cls")
+            .limit(HELD_WORDS - WORDS).toArrow()["cls"].to_numpy())
+    endings = items[1 + WORDS:]
+    place = np.concatenate([items[1:1 + len(own)], rest, endings]).astype(np.int64)
+    sizes = np.bincount(items[1:1 + len(own)], own + 1.0, CLASSES) + np.bincount(endings, minlength=CLASSES)
+    for cls, n in words.groupBy("cls").agg(F.sum(F.col("n") + 1)).collect():
+        sizes[cls] += n
+    sizes[_END] = 1  # the end is alone in its class
+    known = np.concatenate([np.log10(lexicon.counts + 1.0), np.zeros(ENDINGS)])
+    steps = step_chances(class_pairs(texts, shared, place, words))
+    return ClassModel(lexicon, place, steps, np.log10(np.maximum(sizes, 1)), known), words
+
+
+def score(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_tokens, n_known, train_tokens, base_score, score)`` of every whole text.
 
     Tokens are the words and one end; ``n_known`` were seen in training.
     ``score`` is the decimal logarithm of the text's probability under the
     model, ``base_score`` under single words with add-one smoothing. A NULL
-    text is empty: only its end counts. ``counts`` are those from ``fit``.
+    text is empty: only its end counts. ``words`` are those from ``fit``.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     lexicon = model.lexicon
     end = float(np.log10(lexicon.ends + 1))
+    chances = model.steps - model.sizes
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        codes, held = m.lexicon.codes(), len(m.lexicon.words)
+        codes, chance = m.lexicon.codes(), m.steps - m.sizes
+        step = pa.struct([("a", pa.int32()), ("left", pa.binary()), ("b", pa.int32()), ("right", pa.binary())])
         for batch in (b.slice(at, 500) for b in batches for at in range(0, len(b), 500)):
             out: list[tuple] = []
             for text in batch.column(2):
-                words = text_words(text.as_py())
-                found = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-                path = np.zeros(len(words) + 2, np.int64)
-                path[1:-1] = m.place[found]
-                rest = Counter(words[i] for i in np.flatnonzero(found >= held))
-                out.append((len(words) + 1, len(words) - rest.total(), float(m.known[found].sum()),
-                            float(m.steps[path[:-1], path[1:]].sum() + m.emitted[found].sum()), list(rest.items())))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))]
-            columns = [pa.array([o[i] for o in out] if i < 4 else [[{"word": w, "times": n} for w, n in o[4]] for o in out], k)
-                       for i, k in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns],
-                                             ["row", "id", "n_tokens", "n_held", "held", "model", "rest"])
+                of = text_words(text.as_py())
+                found, path, loose = class_path(of, codes, m.place)
+                whole = ~(loose[:-1] | loose[1:])
+                out.append((len(of) + 1, len(of) - int(loose.sum()), float(m.known[found].sum()),
+                            float(chance[path[:-1], path[1:]][whole].sum()), open_steps(of, path, loose)))
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(step)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)]],
+                                             ["row", "id", "n_tokens", "n_held", "held", "model", "open"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     parts = staged(rows.mapInArrow(apply, f"row bigint, id {kind}, n_tokens bigint, n_held bigint, held double, model double, "
-                                          "rest array<struct<word: binary, times: bigint>>"), "scored-texts")
-    joined = (parts.select("row", F.inline("rest")).join(counts.select("word", "n"), "word")
-              .groupBy("row").agg(F.sum("times").alias("n_joined"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("joined")))
+                                          f"open array<struct<{STEP}>>"), "scored-texts")
+    # One row per pair of classes.
+    table = spark.createDataFrame([(a, b, float(c)) for (a, b), c in np.ndenumerate(chances)], "a int, b int, chance double")
+    joined = (closed_steps(parts.select("row", F.inline("open")), words).join(F.broadcast(table), ["a", "b"])
+              .groupBy("row").agg(F.count("seen").alias("n_joined"), F.sum("chance").alias("chance"),
+                                  F.sum(F.log10(F.coalesce("seen", F.lit(0)) + 1)).alias("joined")))
     more = F.coalesce("joined", F.lit(0.0))
-    return parts.drop("rest").join(joined, "row", "left").select(
+    return parts.drop("open").join(joined, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens",
         (F.col("n_held") + F.coalesce("n_joined", F.lit(0)) + F.lit(int(lexicon.ends > 0))).alias("n_known"),
         F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
         (F.col("held") + more + end - F.col("n_tokens") * log10(lexicon.tokens + lexicon.types + 1)).alias("base_score"),
-        (F.col("model") + more).alias("score"))
+        (F.col("model") + F.col("held") + more + F.coalesce("chance", F.lit(0.0))).alias("score"))

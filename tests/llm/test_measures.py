@@ -103,3 +103,18 @@ def test_class_pairs_chances_sum_to_one(spark):
     docs = spark.createDataFrame([("a b a c",), ("b a",)], "text string")
     model, _ = class_model.fit(docs)
     assert abs((10 ** model.steps).sum(axis=1) - 1).max() < 1e-9
+
+
+def test_rare_words_follow_their_neighbours(spark):
+    rnd = random.Random(6)
+    tongues = [[f"{t}{i}" for i in range(2200)] for t in "ab"]
+    texts = []
+    for i in range(4000):
+        text = rnd.choices(tongues[i % 2], k=40)
+        if i < 20:
+            text[20] = ["laking", "roking"][i % 2]
+        texts.append((" ".join(text),))
+    model, _ = class_model.fit(spark.createDataFrame(texts, "text string"))
+    codes = model.lexicon.codes()
+    assert min(codes[b"laking"], codes[b"roking"]) >= class_model.WORDS
+    assert model.place[codes[b"laking"]] != model.place[codes[b"roking"]]
