@@ -64,13 +64,9 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one document of each class: the one with the least id.
 
-    Documents without a word all stay.
+    Equal texts without a word are copies here, missing texts too: one of them stays.
     """
-    kept = text_classes(docs, id_col, text_col, words, threshold).where("key = class_key").select("key")
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"),
-                       F.col(text_col).alias("text"))
-    has_word = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    dropped = text_classes(docs, id_col, text_col, words, threshold).where("key <> class_key").select("key")
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"), digest(text_col).alias("key"))
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("id").asc_nulls_last()))
-    one_each = (rows.where(has_word).select("doc", "id", digest("text").alias("key"))
-                .withColumn("place", place).where("place = 1").join(kept, "key", "left_semi"))
-    return one_each.select("doc").union(rows.where(~has_word).select("doc")).select("doc.*")
+    return rows.withColumn("place", place).where("place = 1").join(dropped, "key", "left_anti").select("doc.*")

@@ -59,6 +59,11 @@ def test_repeated_and_null_ids(spark):
     assert near_copies(docs.limit(0)).count() == drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_one_of_equal_texts_without_a_word_stays(spark):
+    docs = spark.createDataFrame([(2, ""), (1, ""), (3, None), (4, None), (5, " "), (6, "a")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_copies(docs).collect()) == [1, 3, 5, 6]
+
+
 def test_lines_match_brute_force(spark):
     rnd = random.Random(8)
     pool = [" ".join(sentence(rnd, rnd.choice([2, 9, 40]))) for _ in range(30)]
