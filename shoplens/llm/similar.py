@@ -60,7 +60,8 @@ def may_match(column: str, few: DataFrame, few_column: str | None = None) -> Col
     @F.pandas_udf("boolean")
     def known(hashed: pd.Series) -> pd.Series:
         h = hashed.to_numpy()
-        bucket, bit = np.where(h > 0, 1 + (h - 1) // 32768, 0), (h - 1) % 32768
+        # Spark keeps 0 apart, as bit 0 of bucket 0.
+        bucket, bit = np.where(h > 0, 1 + (h - 1) // 32768, 0), np.where(h > 0, (h - 1) % 32768, 0)
         return pd.Series((shared.value[bucket, bit // 8] >> (bit % 8)) & 1 == 1)
 
     return known(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))

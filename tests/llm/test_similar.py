@@ -6,8 +6,10 @@ import random
 from itertools import combinations
 
 from invented import sentence
+from pyspark.sql import functions as F
 from shoplens.llm.line_dedup import drop_repeated_lines
 from shoplens.llm.near_documents import drop_near_copies, near_copies
+from shoplens.llm.similar import FILTER_BITS, may_match
 
 
 def edited(rnd: random.Random, words: list[str], changes: int) -> list[str]:
@@ -84,3 +86,9 @@ def test_short_lines_are_removed_too(spark):
                                  "doc_id long, text string")
     assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {
         1: "Thanks.\n}\n今日は晴れです。\nfirst", 2: "}\nsecond", 3: ""}
+
+
+def test_filter_finds_a_key_with_hash_zero(spark):
+    keys = spark.createDataFrame([(194350146,)], "key long")
+    assert keys.select(F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))).first()[0] == 0
+    assert keys.where(may_match("key", keys)).count() == 1
