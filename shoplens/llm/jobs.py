@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import byte_bpe, class_model, line_dedup, mixing, near_documents, quality, token_counts, vector_search
+from shoplens.llm import byte_bpe, class_model, copy_groups as copies, line_dedup, mixing, near_documents, quality, token_counts, vector_search
 from shoplens.llm.chunks import vocabulary_file
 
 #: The vocabulary of the token jobs, as ranks and as a ``tokenizers`` file.
@@ -77,3 +77,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-copies that each document belongs to."""
     return near_documents.near_copies(table(spark, folder, "documents"))
+
+
+def copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-copies, by three-word shingles, that each document belongs to."""
+    return copies.copy_groups(table(spark, folder, "documents"))
