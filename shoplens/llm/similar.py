@@ -28,8 +28,8 @@ from shoplens.llm import minhash
 from shoplens.operators.components import components_of_links
 from shoplens.session import staged
 
-#: Bits of the filter that keeps rows without a match out of a shuffle: 16 MB, whatever the data.
-FILTER_BITS = 1 << 27
+#: Bits per key, and the most and fewest bits, of the filter that keeps rows without a match out of a shuffle: 16 MB at most.
+BITS_PER_KEY, FILTER_BITS, LEAST_BITS = 16, 1 << 27, 1 << 20
 #: Texts per block: a job compares at most this many with as many others.
 BLOCK = 400
 #: Texts per job aimed at when small groups are put together; a job for each would cost more than its comparisons.
@@ -46,13 +46,14 @@ def digest(text: str | Column) -> Column:
 def may_match(column: str, few: DataFrame, few_column: str | None = None) -> Column:
     """True where ``column`` may occur in ``few``: false alarms happen, misses do not.
 
-    A bitmap of hashed keys of fixed size is built on the executors and
-    broadcast. Use it before an exact join to keep most rows out of the shuffle.
+    A bitmap of hashed keys, sized by their number up to a limit, is built on the
+    executors and broadcast. Use it before an exact join to keep most rows out of the shuffle.
     """
-    place = F.pmod(F.xxhash64(few_column or column), F.lit(FILTER_BITS))
+    size = min(FILTER_BITS, max(LEAST_BITS, 1 << (BITS_PER_KEY * few.count()).bit_length()))
+    place = F.pmod(F.xxhash64(few_column or column), F.lit(size))
     parts = (few.select(place.alias("h")).groupBy(F.expr("bitmap_bucket_number(h)").alias("b"))
              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(h))").alias("bits")).collect())
-    bits = np.zeros((FILTER_BITS // 8 // 4096 + 2, 4096), np.uint8)
+    bits = np.zeros((size // 8 // 4096 + 2, 4096), np.uint8)
     for part in parts:
         bits[part.b] = np.frombuffer(part.bits, np.uint8)
     shared = few.sparkSession.sparkContext.broadcast(bits)
@@ -64,7 +65,7 @@ def may_match(column: str, few: DataFrame, few_column: str | None = None) -> Col
         bucket, bit = np.where(h > 0, 1 + (h - 1) // 32768, 0), np.where(h > 0, (h - 1) % 32768, 0)
         return pd.Series((shared.value[bucket, bit // 8] >> (bit % 8)) & 1 == 1)
 
-    return known(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+    return known(F.pmod(F.xxhash64(column), F.lit(size)))
 
 
 def band_rows(texts: DataFrame, k: int, unit: str, bands: int, rows: int) -> DataFrame:
