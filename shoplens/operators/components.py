@@ -6,7 +6,8 @@ by the nodes they joined. A constant share of the nodes disappears per round
 whatever the shape of the graph, so a chain of n nodes takes about log(n)
 rounds. Links shrink with the nodes; each round's tables are checkpointed to
 the shared folder, which keeps plans short and lets hot nodes be split, since
-no join side is an aggregate on the join key. Nothing is collected.
+no join side is an aggregate on the join key. Nothing is collected, and joins are
+never broadcast: the hash tables of many small rounds would fill the driver.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ def components_of_links(links: DataFrame, a: str = "a", b: str = "b") -> DataFra
         step = (edges.groupBy("u").agg(first.alias("f"))
                 .select("u", F.least(F.col("f"), own)["n"].alias("r")).checkpoint(eager=True))
         joined.append(step)
-        edges = (edges.join(step.withColumnRenamed("r", "ru"), "u")
-                 .join(step.select(F.col("u").alias("v"), F.col("r").alias("rv")), "v")
+        edges = (edges.join(step.withColumnRenamed("r", "ru").hint("merge"), "u")
+                 .join(step.select(F.col("u").alias("v"), F.col("r").alias("rv")).hint("merge"), "v")
                  .where("ru <> rv").select(F.col("ru").alias("u"), F.col("rv").alias("v"))
                  .distinct().checkpoint(eager=True))
     if not joined:
@@ -43,7 +44,7 @@ def components_of_links(links: DataFrame, a: str = "a", b: str = "b") -> DataFra
     roots = joined.pop()
     while joined:
         later = roots.select(F.col("u").alias("r"), F.col("r").alias("root"))
-        roots = joined.pop().join(later, "r", "left").select("u", F.coalesce("root", "r").alias("r"))
+        roots = joined.pop().join(later.hint("merge"), "r", "left").select("u", F.coalesce("root", "r").alias("r"))
     roots = roots.checkpoint(eager=True)
     least = roots.groupBy("r").agg(F.min("u").alias("component")).checkpoint(eager=True)
     return roots.join(least, "r").select(F.col("u").alias("node"), "component")
