@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm import minhash
+from shoplens.llm.similar import may_match
 from shoplens.operators.components import components_of_links
 from shoplens.session import staged
 
@@ -172,14 +173,14 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     same = F.struct(F.count("*").alias("texts"), F.bit_xor(F.xxhash64("key")).alias("x"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("s"))
     bands = rows.groupBy("band").agg(same.alias("members")).where("members.texts > 1").groupBy("members").agg(F.min("band").alias("band"))
     bands = staged(bands.select("band", F.col("members.texts").alias("texts")), "copy-bands")
-    members = staged(rows.join(bands, "band"), "copy-members")
+    members = staged(rows.where(may_match("band", bands)).join(bands, "band"), "copy-members")
 
-    weights = members.groupBy("key").agg(F.sum("texts").alias("weight"))
+    weights = staged(members.groupBy("key").agg(F.sum("texts").alias("weight")), "copy-weights")
     hubs = staged(members.join(weights, "key").groupBy("band").agg(F.max(F.struct("weight", "key", "n")).alias("h"))
                   .select("band", F.col("h.key").alias("hub"), F.col("h.n").alias("m")), "copy-hubs")
     near = (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (F.col("key") != F.col("hub"))
     pairs = members.join(hubs, "band").where(near).select("key", "hub").distinct()
-    sets = staged(_sets(texts.join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]).select("key", "text"), words), "copy-shingles")
+    sets = staged(_sets(texts.where(may_match("key", weights)).dropDuplicates(["key"]).select("key", "text"), words), "copy-shingles")
     common = F.size(F.array_intersect("shingles", "others"))
     star = (pairs.join(sets, "key").join(sets.select(F.col("key").alias("hub"), F.col("shingles").alias("others")), "hub")
             .where(100 * common >= percent * (F.size("shingles") + F.size("others") - common)).select("key", "hub"))
