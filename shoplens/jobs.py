@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import LEGACY_SCHEMAS
-from shoplens.plans import analytics, audits, blocks, discovery, enforcement, enrich, integrity, migration, models, reports, runs
+from shoplens.plans import analytics, audits, blocks, clean_layout, discovery, enforcement, enrich, integrity, migration, models, reports, runs
 from shoplens.session import new_run_dir
 from shoplens.streaming import jobs as streams
 from shoplens.sources.tables import load_shop, table_path, typed_scan
@@ -414,7 +414,12 @@ def structure_recovery(spark: SparkSession, folder: str, out: str | None = None)
 
 def clean_layout_migration(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """All tables moved to the clean layout in a run folder; reconciliation of counts per table."""
-    return migration.migrate(load_shop(spark, folder), out or new_run_dir(spark, "clean_layout_migration"))
+    return clean_layout.migrate(load_shop(spark, folder), out or new_run_dir(spark, "clean_layout_migration"))
+
+
+def clean_layout_migration_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The move to the clean layout; per clean table the rows kept, merged, quarantined and backfilled."""
+    return clean_layout.migrate(load_shop(spark, folder), out or new_run_dir(spark, "clean_layout_migration"))
 
 
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:

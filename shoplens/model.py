@@ -61,14 +61,22 @@ LEGACY_SCHEMAS: dict[str, T.StructType] = {
         ("id_avaliacao", KEY), ("produto_id", KEY), ("cliente_id", KEY), ("nota", T.ShortType()),
         ("comentario", T.StringType()), ("dt_avaliacao", T.TimestampNTZType())),
     "pedido_cupom": _schema(("pedido_id", KEY), ("cupom_id", KEY)),
+    "fornecedor": _schema(
+        ("id_fornecedor", KEY), ("razao_social", T.StringType()), ("cnpj", T.StringType()),
+        ("email_contato", T.StringType()), ("telefone", T.StringType())),
+    "deposito": _schema(("id_deposito", KEY), ("nome", T.StringType()), ("cidade", T.StringType()), ("uf", T.StringType())),
+    "forma_pagamento": _schema(("id_forma", KEY), ("descricao", T.StringType())),
 }
 
-#: The twelve tables, parents before children.
+#: The tables that hold the business, parents before children.
 TABLES: tuple[str, ...] = (
     "status_pedido", "categoria", "cupom_desconto", "tb_cliente", "endereco_cliente", "produto",
     "estoque_produto", "pedido", "item_pedido", "pagamento", "avaliacao_produto", "pedido_cupom",
 )
 
+#: Suppliers, warehouses and payment methods, which other tables name by id.
+NAME_TABLES: tuple[str, ...] = ("fornecedor", "deposito", "forma_pagamento")
+
 #: Code tables whose size is fixed by the business (6, about 50 and about 60 rows).
 CODE_TABLES: tuple[str, ...] = ("status_pedido", "categoria", "cupom_desconto")
 
@@ -87,7 +95,7 @@ CUSTOMER_CODES = ("A", "I", "B")
 #: Lookup rows built from those codes: (id, code, label).
 CUSTOMER_STATUS_ROWS = ((1, "A", "Active"), (2, "I", "Inactive"), (3, "B", "Blocked"))
 
-#: Warehouses and payment methods have no table; these are their known ids.
+#: The known ids of warehouses and payment methods, for reports that need no names.
 KNOWN_WAREHOUSES = (1, 2, 3)
 KNOWN_PAYMENT_METHODS = (1, 2, 3, 4)
 

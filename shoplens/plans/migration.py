@@ -7,11 +7,6 @@ silently.
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass, field
-from datetime import datetime
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +15,6 @@ from shoplens.model import CUSTOMER_STATUS_ROWS
 from shoplens.operators.hierarchy import climb_to_root
 from shoplens.plans import common
 from shoplens.sources.tables import Shop
-from shoplens.sources.writers import mark_complete, write_table
 
 
 def conform_orders(shop: Shop) -> tuple[DataFrame, DataFrame]:
@@ -110,191 +104,3 @@ SELECT id_avaliacao, produto_id, cliente_id, nota, comentario, dt_avaliacao FROM
                                ORDER BY dt_avaliacao DESC NULLS LAST, id_avaliacao DESC) AS rn
   FROM avaliacao_produto) WHERE rn = 1
 """
-
-
-# The whole migration -------------------------------------------------------
-
-
-
-@dataclass
-class CleanTable:
-    """How one clean table is built from a legacy one.
-
-    ``columns`` maps clean names to legacy names in clean column order;
-    ``backfill`` gives constant defaults for newly required columns (a NULL
-    is replaced and the row is flagged); ``required`` columns quarantine the
-    row when NULL; ``checks`` are SQL conditions where only false fails.
-    """
-    name: str
-    source: str
-    columns: dict[str, str]
-    key: tuple[str, ...] = ("id",)
-    required: tuple[str, ...] = ()
-    backfill: dict[str, object] = field(default_factory=dict)
-    checks: tuple[tuple[str, str], ...] = ()
-    unique: tuple[str, ...] = ()
-    fks: tuple[tuple[str, str, str], ...] = ()
-
-
-def _same(*cols: str) -> dict[str, str]:
-    return {c: c for c in cols}
-
-
-#: The clean layout, parents before children. Lookup tables without a legacy
-#: source (suppliers, warehouses, payment methods) are not built.
-CLEAN_TABLES: tuple[CleanTable, ...] = (
-    CleanTable("status_pedido", "status_pedido", {"id": "id_status", "descricao": "descricao"},
-               required=("descricao",), unique=("descricao",)),
-    CleanTable("categoria", "categoria", {"id": "cat_id", "nome": "cat_nome", "categoria_pai_id": "cat_pai"},
-               required=("nome",), fks=(("categoria_pai_id", "categoria", "id"),)),
-    CleanTable("cupom_desconto", "cupom_desconto",
-               {"id": "id_cupom", **_same("codigo", "percentual", "valor_fixo"), "data_validade": "dt_validade",
-                "ativo": "ativo"},
-               required=("codigo",), backfill={"ativo": True}, unique=("codigo",),
-               checks=(("percentual", "percentual BETWEEN 0 AND 100"), ("valor_fixo", "valor_fixo >= 0"),
-                       ("one_discount", "(percentual IS NULL) <> (valor_fixo IS NULL)"))),
-    CleanTable("cliente", "tb_cliente",
-               {"id": "id_cliente", **_same("nome", "email", "cpf", "telefone"), "data_cadastro": "dt_cadastro",
-                "status_id": "status_id"},
-               required=("nome", "email", "data_cadastro", "status_id"), unique=("email", "cpf"),
-               fks=(("status_id", "status_cliente", "id"),)),
-    CleanTable("endereco", "endereco_cliente",
-               {"id": "id_endereco", **_same("cliente_id", "logradouro", "numero", "complemento", "bairro", "cidade",
-                                             "uf", "cep", "principal")},
-               required=("cliente_id", "logradouro", "cidade", "uf", "cep"), backfill={"principal": False},
-               fks=(("cliente_id", "cliente", "id"),)),
-    CleanTable("produto", "produto",
-               {"id": "id_produto", "sku": "sku", "nome": "nome_produto",
-                **_same("descricao", "categoria_id", "fornecedor_id", "preco_custo", "preco_venda", "ativo"),
-                "data_cadastro": "dt_cadastro"},
-               required=("sku", "nome", "preco_custo", "preco_venda", "data_cadastro"), backfill={"ativo": True},
-               unique=("sku",), checks=(("preco_custo", "preco_custo >= 0"), ("preco_venda", "preco_venda >= 0")),
-               fks=(("categoria_id", "categoria", "id"),)),
-    CleanTable("estoque", "estoque_produto", _same("produto_id", "deposito_id", "qtd_disponivel", "qtd_reservada"),
-               key=("produto_id", "deposito_id"), backfill={"qtd_disponivel": 0, "qtd_reservada": 0},
-               checks=(("qtd_disponivel", "qtd_disponivel >= 0"), ("qtd_reservada", "qtd_reservada >= 0")),
-               fks=(("produto_id", "produto", "id"),)),
-    CleanTable("pedido", "pedido",
-               {"id": "id_pedido", **_same("cliente_id", "endereco_entrega_id", "status_id"),
-                "data_pedido": "dt_pedido", **_same("valor_frete", "valor_desconto"), "observacao": "obs"},
-               required=("cliente_id", "endereco_entrega_id", "status_id", "data_pedido"),
-               backfill={"valor_frete": Decimal("0.00"), "valor_desconto": Decimal("0.00")},
-               checks=(("valor_frete", "valor_frete >= 0"), ("valor_desconto", "valor_desconto >= 0")),
-               fks=(("cliente_id", "cliente", "id"), ("endereco_entrega_id", "endereco", "id"),
-                    ("status_id", "status_pedido", "id"))),
-    CleanTable("item_pedido", "item_pedido",
-               {"id": "id_item", **_same("pedido_id", "produto_id", "quantidade"),
-                "preco_unitario_snapshot": "preco_unitario"},
-               required=("pedido_id", "produto_id", "quantidade", "preco_unitario_snapshot"),
-               checks=(("quantidade", "quantidade > 0"), ("preco_unitario_snapshot", "preco_unitario_snapshot >= 0")),
-               fks=(("pedido_id", "pedido", "id"), ("produto_id", "produto", "id"))),
-    CleanTable("pagamento", "pagamento",
-               {"id": "id_pagamento", **_same("pedido_id", "forma_id", "valor"), "data_pagamento": "dt_pagamento",
-                "data_registro": "data_registro", **_same("aprovado", "parcelas")},
-               required=("pedido_id", "forma_id", "valor", "data_registro"),
-               backfill={"aprovado": False, "parcelas": 1},
-               checks=(("valor", "valor >= 0"), ("parcelas", "parcelas > 0")),
-               fks=(("pedido_id", "pedido", "id"),)),
-    CleanTable("avaliacao", "avaliacao_produto",
-               {"id": "id_avaliacao", **_same("produto_id", "cliente_id", "nota", "comentario"),
-                "data_avaliacao": "dt_avaliacao"},
-               required=("produto_id", "cliente_id", "nota", "data_avaliacao"),
-               checks=(("nota", "nota BETWEEN 1 AND 5"),),
-               fks=(("produto_id", "produto", "id"), ("cliente_id", "cliente", "id"))),
-    CleanTable("pedido_cupom", "pedido_cupom", _same("pedido_id", "cupom_id"), key=("pedido_id", "cupom_id"),
-               fks=(("pedido_id", "pedido", "id"), ("cupom_id", "cupom_desconto", "id"))),
-)
-
-
-def _source(shop: Shop, spec: CleanTable, now: datetime) -> DataFrame:
-    """The legacy rows of ``spec`` with derived columns the clean layout adds."""
-    df = shop[spec.source]
-    if spec.name == "cliente":
-        lookup = shop.spark.createDataFrame([(code, i) for i, code, _ in CUSTOMER_STATUS_ROWS],
-                                            "_code string, status_id bigint")
-        df = df.join(F.broadcast(lookup), rtrim_blanks("status") == F.col("_code"), "left").drop("_code")
-    if spec.name == "pagamento":
-        df = df.withColumn("data_registro", F.coalesce(F.col("dt_pagamento"), F.lit(now).cast("timestamp_ntz")))
-    return df
-
-
-def migrate(shop: Shop, out: str, now: datetime | None = None) -> DataFrame:
-    """Build every clean table under ``out/clean`` with quarantine under ``out/quarantine``.
-
-    Per table: exact repeated rows become one (counted as merged); reviews
-    keep one per customer and product (the others counted as merged);
-    newly required columns with a constant default are backfilled; rows
-    failing a clean rule, or referencing a parent that did not survive, are
-    quarantined with their failed rules. Returns the reconciliation
-    (table_name, rows_in, merged, quarantined, kept, backfilled), where
-    rows_in = merged + quarantined + kept, read back from the written tables.
-    """
-    from shoplens.plans.enforcement import RULES_COL, _duplicate_flag, _failed, _settle_self_reference, _with_fk
-
-    spark = shop.spark
-    now = now or datetime.now()
-    lookup = spark.createDataFrame([(i, label) for i, _, label in CUSTOMER_STATUS_ROWS], "id bigint, descricao string")
-    write_table(lookup, os.path.join(out, "clean", "status_cliente"), description="Customer status lookup")
-    valid_keys = {("status_cliente", "id"): spark.read.parquet(os.path.join(out, "clean", "status_cliente")).select("id")}
-    report = [("status_cliente", 3, 0, 0, 3, 0)]
-    for spec in CLEAN_TABLES:
-        raw = _source(shop, spec, now)
-        rows_in = shop[spec.source].count()
-        distinct = raw.dropDuplicates()
-        if spec.name == "avaliacao":
-            distinct = deduplicate_reviews(shop.replace(avaliacao_produto=distinct))
-        zero_flag = F.lit(False)
-        conformed = distinct.select(
-            *[(F.coalesce(F.col(src), F.lit(spec.backfill[c])) if c in spec.backfill else F.col(src)).alias(c)
-              for c, src in spec.columns.items()],
-            (zero_flag if not spec.backfill else
-             F.greatest(*[F.col(spec.columns[c]).isNull() for c in spec.backfill], zero_flag)).alias("_backfilled"))
-        judged = _duplicate_flag(conformed, list(spec.key), "_pk")
-        conds = [(f"not_null:{c}", F.col(c).isNull()) for c in dict.fromkeys([*spec.key, *spec.required])]
-        conds.append(("primary_key", F.col("_pk")))
-        for c in spec.unique:
-            judged = _duplicate_flag(judged, [c], f"_u_{c}")
-            conds.append((f"unique:{c}", F.col(f"_u_{c}")))
-        conds += [(f"check:{n}", F.coalesce(~F.expr(sql), F.lit(False))) for n, sql in spec.checks]
-        judged = judged.withColumn(RULES_COL, _failed(conds)).drop("_pk", *[f"_u_{c}" for c in spec.unique])
-        for col, parent, pcol in spec.fks:
-            if parent == spec.name:
-                judged = _settle_self_reference(spark, judged, col, pcol, out, spec.name)
-            else:
-                judged = _with_fk(judged, col, valid_keys[(parent, pcol)])
-        cols = list(spec.columns)
-        kept_path = os.path.join(out, "clean", spec.name)
-        write_table(judged.where(F.size(RULES_COL) == 0).select(*cols, "_backfilled"), kept_path + "_staged")
-        write_table(judged.where(F.size(RULES_COL) > 0).select(*cols, RULES_COL),
-                    os.path.join(out, "quarantine", spec.name),
-                    description=f"Rows refused by the clean {spec.name} table, with the rules they fail")
-        staged = spark.read.parquet(kept_path + "_staged")
-        write_table(staged.select(*cols), kept_path, description=f"Clean {spec.name} table")
-        kept = spark.read.parquet(kept_path)
-        valid_keys.update({(spec.name, c): kept.select(c) for c in ("id",) if c in cols})
-        quarantined = spark.read.parquet(os.path.join(out, "quarantine", spec.name)).count()
-        kept_n = kept.count()
-        backfilled = staged.where(F.col("_backfilled")).count()
-        report.append((spec.name, rows_in, rows_in - distinct.count(), quarantined, kept_n, backfilled))
-    mark_complete(spark, out, {"tables": [r[0] for r in report]})
-    return spark.createDataFrame(report, "table_name string, rows_in bigint, merged bigint, quarantined bigint, "
-                                         "kept bigint, backfilled bigint")
-
-
-def legacy_view(spark, clean_folder: str) -> Shop:
-    """The clean tables under ``clean_folder`` presented with legacy table and column names.
-
-    Every job written for the legacy layout can then run on migrated data;
-    customer status ids are turned back into their codes.
-    """
-    frames = {}
-    for spec in CLEAN_TABLES:
-        df = spark.read.parquet(os.path.join(clean_folder, spec.name))
-        if spec.name == "cliente":
-            codes = spark.createDataFrame([(i, code) for i, code, _ in CUSTOMER_STATUS_ROWS], "_sid bigint, status string")
-            df = df.join(F.broadcast(codes), F.col("status_id") == F.col("_sid"), "left")
-        renamed = [F.col("status").alias("status") if (spec.name == "cliente" and legacy == "status_id")
-                   else F.col(clean).alias(legacy)
-                   for clean, legacy in spec.columns.items() if legacy != "data_registro"]
-        frames[spec.source] = df.select(*renamed)
-    return Shop(spark, None, frames)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from shoplens.model import LEGACY_SCHEMAS, TABLES
+from shoplens.model import LEGACY_SCHEMAS
 from shoplens.sources.tables import Shop
 
 STATUS_ROWS = [(1, "Awaiting payment"), (2, "Paid"), (3, "Picking"), (4, "Shipped"), (5, "Delivered"),
@@ -19,7 +19,7 @@ def make_shop(spark, **rows) -> Shop:
     six business statuses.
     """
     rows.setdefault("status_pedido", STATUS_ROWS)
-    frames = {t: spark.createDataFrame(rows.get(t, []), LEGACY_SCHEMAS[t]) for t in TABLES}
+    frames = {t: spark.createDataFrame(rows.get(t, []), LEGACY_SCHEMAS[t]) for t in LEGACY_SCHEMAS}
     return Shop(spark, None, frames)
 
 

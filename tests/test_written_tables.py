@@ -53,23 +53,23 @@ def test_a_run_keeps_its_inputs_when_they_change(spark, tmp_path):
     source = tmp_path / "shop"
     source.mkdir()
     for name in ("sf0.01", "sf0.001"):
-        shutil.copy(sf(f"{name}/pedido.parquet"), tmp_path / f"{name}.parquet")
-    shutil.copy(tmp_path / "sf0.01.parquet", source / "pedido.parquet")
+        shutil.copyfile(sf(f"{name}/pedido.parquet"), tmp_path / f"{name}.parquet")
+    shutil.copyfile(tmp_path / "sf0.01.parquet", source / "pedido.parquet")
     shop = runs.snapshot(load_shop(spark, str(source)), {"pedido": "id_pedido dt_pedido"}, str(tmp_path / "inputs"))
     before = shop["pedido"].count()
-    shutil.copy(tmp_path / "sf0.001.parquet", source / "pedido.parquet")
+    shutil.copyfile(tmp_path / "sf0.001.parquet", source / "pedido.parquet")
     assert shop["pedido"].count() == before == pq.read_metadata(tmp_path / "sf0.01.parquet").num_rows
 
 
 def test_inputs_that_change_during_the_copy_are_refused(spark, tmp_path, monkeypatch):
     source = tmp_path / "shop"
     source.mkdir()
-    shutil.copy(sf("sf0.001/pedido.parquet"), source / "pedido.parquet")
+    shutil.copyfile(sf("sf0.001/pedido.parquet"), source / "pedido.parquet")
     write = runs.write_table
 
     def write_then_replace(*args):
         path = write(*args)
-        shutil.copy(sf("sf0.01/pedido.parquet"), source / "pedido.parquet")
+        shutil.copyfile(sf("sf0.01/pedido.parquet"), source / "pedido.parquet")
         return path
 
     monkeypatch.setattr(runs, "write_table", write_then_replace)
