@@ -13,9 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import LEGACY_SCHEMAS
-from shoplens.plans import analytics, audits, blocks, clean_layout, discovery, enforcement, enrich, integrity, migration, models, reports, runs
+from shoplens.plans import analytics, audits, blocks, clean_layout, discovery, enforcement, enrich, histories, integrity, merging, migration, models, reports, runs
 from shoplens.session import new_run_dir
-from shoplens.streaming import jobs as streams
+from shoplens.streaming import clean_feed, jobs as streams
 from shoplens.sources.tables import load_shop, table_path, typed_scan
 from shoplens.sources.writers import write_table
 
@@ -417,11 +417,6 @@ def clean_layout_migration(spark: SparkSession, folder: str, out: str | None = N
     return clean_layout.migrate(load_shop(spark, folder), out or new_run_dir(spark, "clean_layout_migration"))
 
 
-def clean_layout_migration_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The move to the clean layout; per clean table the rows kept, merged, quarantined and backfilled."""
-    return clean_layout.migrate(load_shop(spark, folder), out or new_run_dir(spark, "clean_layout_migration"))
-
-
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability per customer of placing no order in the next six months."""
     return models.churn_propensity(load_shop(spark, folder))
@@ -539,3 +534,18 @@ def order_charges(spark: SparkSession, folder: str) -> DataFrame:
 def category_root_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and orders per top-level category, climbing any number of levels."""
     return reports.category_revenue(load_shop(spark, folder), levels=None)
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the periods in which it was sold at one price."""
+    return histories.product_price_history(load_shop(spark, folder))
+
+
+def customer_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Customers with one record per person, to whom orders, addresses and reviews are moved."""
+    return merging.merge_customers(load_shop(spark, folder), out or new_run_dir(spark, "customer_merge"))
+
+
+def streaming_clean_layout_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The clean layout kept current from streams of orders, lines, payments and coupon uses."""
+    return clean_feed.clean_layout_feed(spark, folder, out or new_run_dir(spark, "clean_layout_feed"))
