@@ -157,12 +157,12 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", str
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
     """``docs`` without the rows that the base rule or a certified level rejects.
 
-    ``labels`` holds the ids of good documents, see ``judged``. Texts are
-    measured again here rather than joined back, so no text is shuffled.
+    ``labels`` holds the ids of good documents, see ``judged``. Rows are written
+    with their measures, so that no text is measured twice or shuffled.
     """
-    good = measure(docs, id_col, text_col, stratum_col).join(labels.toDF("id").where("id is not null").distinct(), "id", "left_semi")
+    rows = staged(docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"),
+                              text_measures(F.col(text_col)).alias("m")).select("row", "id", "stratum", "m.*"), "measured-rows")
+    good = rows.drop("row").join(labels.toDF("id").where("id is not null").distinct(), "id", "left_semi")
     levels = staged(certified_levels(good).withColumnRenamed("stratum", "of"), "levels")
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.col(stratum_col).alias("stratum"),
-                       text_measures(F.col(text_col)).alias("m")).select("row", "stratum", "m.*")
     judged_rows = with_verdict(rows.join(levels, F.col("stratum").eqNullSafe(F.col("of")), "left"))
     return judged_rows.where("kept").select("row.*")

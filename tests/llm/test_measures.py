@@ -79,6 +79,13 @@ def test_mix_repeats_rows_and_reruns_agree(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_sources_come_near_their_targets(spark):
+    rnd = random.Random(11)
+    docs = spark.createDataFrame([(i, "w " * rnd.choice([5, 20, 60, 200]), rnd.choice("aabcccccd")) for i in range(600)], "doc_id long, text string, source string")
+    plan = mixing.mix_plan(docs).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()
+    assert len(plan) == 4 and all(abs(r.taken - r.target) <= 100 for r in plan)
+
+
 def test_model_beats_single_words_on_held_out_texts(spark):
     rnd = random.Random(4)
     tongues = [sorted({*sentence(rnd, 400)}) for _ in range(3)]
