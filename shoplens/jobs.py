@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import LEGACY_SCHEMAS
-from shoplens.plans import analytics, audits, blocks, clean_layout, discovery, enforcement, enrich, histories, integrity, merging, migration, models, reports, runs
+from shoplens.plans import analytics, audits, blocks, catalog, clean_layout, discovery, enforcement, enrich, histories, integrity, merging, migration, models, reports, runs
 from shoplens.session import new_run_dir
 from shoplens.streaming import clean_feed, jobs as streams
 from shoplens.sources.tables import load_shop, table_path, typed_scan
@@ -549,3 +549,8 @@ def customer_merge(spark: SparkSession, folder: str, out: str | None = None) ->
 def streaming_clean_layout_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The clean layout kept current from streams of orders, lines, payments and coupon uses."""
     return clean_feed.clean_layout_feed(spark, folder, out or new_run_dir(spark, "clean_layout_feed"))
+
+
+def structure_recovery_document(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog of the table set: columns, keys, unique sets and foreign keys, recovered from the rows."""
+    return catalog.catalog_document(load_shop(spark, folder))
