@@ -14,6 +14,7 @@ from multiprocessing.pool import ThreadPool
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.model import LEGACY_SCHEMAS, TABLES
@@ -40,22 +41,34 @@ def check_schema(stored: T.StructType, declared: T.StructType, table: str) -> No
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
-#: Per path, the schema and the files that passed the check in this process.
-_CHECKED: dict[str, tuple[T.StructType, frozenset[str]]] = {}
+#: Per path, the schema and the versions of the files that passed the check in this process.
+_CHECKED: dict[str, tuple[T.StructType, dict[str, object]]] = {}
 #: Footers read at a time; each is a small Spark task on an executor.
 FOOTERS = 16
 
 
+def _file_versions(spark: SparkSession, path: str, files: list[str]) -> dict[str, object]:
+    """Something that changes for each file when it is replaced: of few files their own size and time, of many a digest of all."""
+    if len(files) > FOOTERS:
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        return dict.fromkeys(files, listed.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0])
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsparkSession.sessionState().newHadoopConf()
+    places = {f: hadoop.Path(unquote(f)) for f in files}
+    found = {f: place.getFileSystem(conf).getFileStatus(place) for f, place in places.items()}
+    return {f: (status.getLen(), status.getModificationTime()) for f, status in found.items()}
+
+
 def typed_scan(spark: SparkSession, path: str, schema: T.StructType, table: str = "table") -> DataFrame:
     """Read Parquet at ``path`` with ``schema`` after checking every file's own schema.
 
-    The check reads only footers, and only of files that have not passed it
-    before in this process. Columns the schema does not declare are not read.
+    The check reads only footers, and only of files that are new or were
+    replaced since they passed it in this process. Columns the schema does not
+    declare are not read.
     """
     rows = spark.read.schema(schema).parquet(path)
-    files = frozenset(rows.inputFiles())
-    known, passed = _CHECKED.get(path, (None, frozenset()))
-    new = sorted(files - passed if known == schema else files)
+    files = _file_versions(spark, path, rows.inputFiles())
+    known, passed = _CHECKED.get(path, (None, {}))
+    new = sorted(f for f, version in files.items() if known != schema or passed.get(f) != version)
 
     def check(file: str) -> None:
         check_schema(spark.read.parquet(unquote(file)).schema, schema, f"{table}, {file}")

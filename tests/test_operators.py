@@ -80,3 +80,14 @@ def test_typed_scan_checks_every_file(spark, tmp_path, odd_file, change):
         pq.write_table(df.toArrow(), tmp_path / f"{name}.parquet")
     with pytest.raises(SchemaMismatch, match="valor_frete"):
         typed_scan(spark, str(tmp_path), LEGACY_SCHEMAS["pedido"], "pedido")
+
+
+@pytest.mark.parametrize("others", [0, 20])
+def test_typed_scan_checks_replaced_files(spark, tmp_path, others):
+    rows = spark.createDataFrame([order(1)], LEGACY_SCHEMAS["pedido"])
+    for i in range(others + 1):
+        pq.write_table(rows.toArrow(), tmp_path / f"{i}.parquet")
+    assert typed_scan(spark, str(tmp_path), LEGACY_SCHEMAS["pedido"], "pedido").count() == others + 1
+    pq.write_table(rows.drop("valor_frete").toArrow(), tmp_path / "0.parquet")
+    with pytest.raises(SchemaMismatch, match="valor_frete"):
+        typed_scan(spark, str(tmp_path), LEGACY_SCHEMAS["pedido"], "pedido")
