@@ -3,7 +3,8 @@
 1. Texts that share a band key are candidates. Each band links its texts to
    its least text, so a band costs one link per text, however many share it.
 2. The components of these links are groups: texts of different groups share
-   no band. Only the texts of groups are shuffled with their shingles.
+   no band. Only the texts of groups are shuffled. Up to here a 64-bit hash
+   stands for a text; should two texts share one, they are compared needlessly.
 3. A group's texts are dealt into blocks of bounded size, and every pair of
    blocks is one small job, which small groups share: it compares MinHash
    values in steps, drops pairs that are unlikely to reach the threshold, and
@@ -23,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from shoplens.llm import minhash
 from shoplens.operators.components import components_of_links
@@ -69,29 +71,29 @@ def may_match(column: str, few: DataFrame, few_column: str | None = None) -> Col
 
 
 def band_rows(texts: DataFrame, k: int, unit: str, bands: int, rows: int) -> DataFrame:
-    """``(key, bands)`` for ``texts`` of (key, text): the text's band keys, none for a text without units."""
+    """``texts`` with ``bands`` in place of its last column, the text: its band keys, none for a text without units."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in minhash.text_slices(batch.column(1)):
+            for first, data, offsets in minhash.text_slices(batch.column(batch.num_columns - 1)):
                 hashes, bounds = minhash.shingles(data, offsets, k, unit)
                 found = minhash.band_keys(minhash.signatures(hashes, bounds, bands * rows), rows)
                 filled = np.diff(bounds) > 0
                 starts = np.concatenate([[0], np.cumsum(filled * bands)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(filled)),
-                     pa.ListArray.from_arrays(pa.array(starts), pa.array(found[filled].ravel()))], ["key", "bands"])
+                    [*(c.slice(first, len(filled)) for c in batch.columns[:-1]),
+                     pa.ListArray.from_arrays(pa.array(starts), pa.array(found[filled].ravel()))], [*batch.schema.names[:-1], "bands"])
 
-    return texts.mapInArrow(sign, "key binary, bands array<bigint>")
+    return texts.mapInArrow(sign, StructType([*texts.schema.fields[:-1], StructField("bands", ArrayType(LongType()))]))
 
 
 def candidate_groups(signed: DataFrame) -> DataFrame:
-    """``(key, grp)`` for texts that share a band with another text, directly or through a chain."""
-    rows = signed.select("key", F.explode("bands").alias("band"))
-    shared = staged(rows.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+    """``(node, grp)`` for texts that share a band with another text, directly or through a chain; ``node`` hashes the key."""
+    rows = signed.select(F.xxhash64("key").alias("node"), F.explode("bands").alias("band"))
+    shared = staged(rows.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most"))
                     .where("least <> most").select("band", "least"), "shared-bands")
-    links = rows.where(may_match("band", shared)).join(shared, "band").select(F.col("key").alias("a"), F.col("least").alias("b"))
-    return staged(components_of_links(links).toDF("key", "grp"), "candidate-groups")
+    links = rows.where(may_match("band", shared)).join(shared, "band").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    return staged(components_of_links(links).toDF("node", "grp"), "candidate-groups")
 
 
 def verified_links(texts: DataFrame, groups: DataFrame, k: int, unit: str, threshold: float) -> DataFrame:
@@ -100,32 +102,32 @@ def verified_links(texts: DataFrame, groups: DataFrame, k: int, unit: str, thres
     ``texts`` holds (key, text), copies included; every pair of different
     texts of a group with a Jaccard similarity of at least ``threshold`` is counted.
     """
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in minhash.text_slices(batch.column(1)):
-                hashes, bounds = minhash.shingles(data, offsets, k, unit)
-                found = [np.unique(hashes[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(found)), pa.array(found, pa.binary())],
-                                                 ["key", "shingles"])
-
     sizes = groups.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    placed = staged(groups.join(sizes, "grp").withColumn("own", F.pmod(F.xxhash64("key"), "parts").cast("int")), "blocks")
+    placed = staged(groups.join(sizes, "grp").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int")), "blocks")
     packs = F.pmod(F.xxhash64("grp"), F.lit(max(1, placed.count() // PACKED)))
-    one_each = texts.where(may_match("key", placed)).dropDuplicates(["key"]).mapInArrow(sets, "key binary, shingles binary")
+    one_each = texts.toDF("key", "text").withColumn("node", F.xxhash64("key")).where(may_match("node", placed)).dropDuplicates(["key"])
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (one_each.join(placed, "key").select("*", other.alias("other"))
-             .select(packs.alias("pack"), "grp", "key", "own", "shingles", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    dealt = (one_each.join(placed, "node").select("*", other.alias("other"))
+             .select(packs.alias("pack"), "grp", "key", "own", "text", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return similar_in_block(rows, threshold)
+        return similar_in_block(rows, k, unit, threshold)
 
     return staged(dealt.groupBy("pack", "i", "j").applyInPandas(compare, "key binary, links bigint, root binary"), "links")
 
 
-def similar_in_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def shingle_sets(texts: pd.Series, k: int, unit: str) -> list[np.ndarray]:
+    """The sorted hashes of each text's distinct shingles."""
+    found = []
+    for _, data, offsets in minhash.text_slices(pa.array(texts, pa.large_string())):
+        hashes, bounds = minhash.shingles(data, offsets, k, unit)
+        found += [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    return found
+
+
+def similar_in_block(rows: pd.DataFrame, k: int, unit: str, threshold: float) -> pd.DataFrame:
     """Compare the texts of a group's block i with those of its block j, or with each other if i = j."""
-    sets = [np.frombuffer(s, np.uint64) for s in rows.shingles]
+    sets = shingle_sets(rows.text, k, unit)
     sizes = np.array([len(s) for s in sets])
     values = minhash.signatures(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]), VALUES)
     group = pd.factorize(rows.grp)[0]
