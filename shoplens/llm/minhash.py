@@ -8,6 +8,7 @@ over their units, both modulo 2**64, so no step loops over words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -127,6 +128,7 @@ def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
     return mix(mix(keys) + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
+@cache
 def least_matches(n: int, threshold: float, tolerance: float) -> int:
     """Matches that a pair needs among its first ``n`` MinHash values to stay a candidate.
 

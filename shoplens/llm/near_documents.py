@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.similar import band_rows, candidate_groups, digest, verified_links
+from shoplens.llm.similar import band_rows, candidate_groups, digest, may_match, verified_links
 from shoplens.operators.components import components_of_links
 from shoplens.session import staged
 
@@ -65,8 +65,15 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``docs`` with one document of each class: the one with the least id.
 
     Equal texts without a word are copies here, missing texts too: one of them stays.
+    Only documents whose text has copies or near-copies are shuffled.
     """
-    dropped = text_classes(docs, id_col, text_col, words, threshold).where("key <> class_key").select("key")
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"), digest(text_col).alias("key"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("id").asc_nulls_last()))
-    return rows.withColumn("place", place).where("place = 1").join(dropped, "key", "left_anti").select("doc.*")
+    gone = text_classes(docs, id_col, text_col, words, threshold).where("key <> class_key").select("key", F.lit(True).alias("gone"))
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"),
+                       F.coalesce(digest(text_col), F.lit(b"")).alias("key"))
+    first = F.min(F.struct(F.col("id").isNull(), "id"))["id"]
+    shared = staged(rows.groupBy("key").agg(first.alias("first"), F.count("*").alias("n")).join(gone, "key", "left")
+                    .where("n > 1 or gone").select("key", "first", "gone"), "copied-texts")
+    split = rows.withColumn("touched", may_match("key", shared))
+    found = split.where("touched").join(shared.withColumn("known", F.lit(True)), "key", "left")
+    one_each = found.where("known is null or (gone is null and id <=> first)").dropDuplicates(["key"])
+    return split.where("not touched").select("doc.*").union(one_each.select("doc.*"))

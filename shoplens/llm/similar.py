@@ -35,7 +35,7 @@ BITS_PER_KEY, FILTER_BITS, LEAST_BITS = 16, 1 << 27, 1 << 20
 #: Texts per block: a job compares at most this many with as many others.
 BLOCK = 400
 #: Texts per job aimed at when small groups are put together; a job for each would cost more than its comparisons.
-PACKED = 64
+PACKED = 256
 #: MinHash values compared per step, and the chance below which a pair is dropped.
 STEP, VALUES, TOLERANCE = 16, 128, 0.001
 
@@ -97,7 +97,7 @@ def candidate_groups(signed: DataFrame) -> DataFrame:
 
 
 def verified_links(texts: DataFrame, groups: DataFrame, k: int, unit: str, threshold: float) -> DataFrame:
-    """``(key, links, root)``: per text and block pair, its links and a text that it is connected to.
+    """``(key, links, root)``: per text and block pair, its links and the least text that they connect it to.
 
     ``texts`` holds (key, text), copies included; every pair of different
     texts of a group with a Jaccard similarity of at least ``threshold`` is counted.
@@ -127,6 +127,7 @@ def shingle_sets(texts: pd.Series, k: int, unit: str) -> list[np.ndarray]:
 
 def similar_in_block(rows: pd.DataFrame, k: int, unit: str, threshold: float) -> pd.DataFrame:
     """Compare the texts of a group's block i with those of its block j, or with each other if i = j."""
+    rows = rows.sort_values("key", ignore_index=True)
     sets = shingle_sets(rows.text, k, unit)
     sizes = np.array([len(s) for s in sets])
     values = minhash.signatures(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]), VALUES)
@@ -158,7 +159,8 @@ def similar_in_block(rows: pd.DataFrame, k: int, unit: str, threshold: float) ->
         common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
         if common >= threshold * (sizes[x] + sizes[y] - common):
             links[[x, y]] += 1
-            root[find(x)] = find(y)
+            x, y = find(x), find(y)
+            root[max(x, y)] = min(x, y)
     linked = np.flatnonzero(links)
     keys = rows.key.to_numpy()
     return pd.DataFrame({"key": keys[linked], "links": links[linked], "root": [keys[find(x)] for x in linked]})
