@@ -2,11 +2,11 @@
 
 Each round puts the nodes in an order, lets every node join the first node
 among itself and its neighbours, and replaces each link's ends by the nodes
-they joined. Every other round has a new pseudo-random order, by which a
-constant share of the nodes disappears whatever the shape of the graph, so a
-chain of n nodes takes about log(n) rounds. The rounds between go by the nodes
-themselves: callers mostly link records to the least of a set, and such a star
-becomes one node at once. Links shrink with the nodes; each round's tables are checkpointed to
+they joined. The first round goes by the nodes themselves: callers mostly link
+records to the least of a set, and such a star becomes one node at once. Each
+later round has a new pseudo-random order, by which a constant share of the
+nodes disappears whatever the shape of the graph, so a chain of n nodes takes
+about log(n) rounds. Links shrink with the nodes; each round's tables are checkpointed to
 the shared folder, which keeps plans short and lets hot nodes be split, since
 no join side is an aggregate on the join key. Nothing is collected, and joins are
 never broadcast: the hash tables of many small rounds would fill the driver.
@@ -32,7 +32,7 @@ def components_of_links(links: DataFrame, a: str = "a", b: str = "b") -> DataFra
     joined = []
     while not edges.isEmpty():
         turn = F.lit(len(joined))
-        of_v, of_u = (F.xxhash64(c, turn) if len(joined) % 2 else F.lit(0).cast("long") for c in "vu")
+        of_v, of_u = (F.xxhash64(c, turn) if joined else F.lit(0).cast("long") for c in "vu")
         first = F.min(F.struct(of_v.alias("h"), F.col("v").alias("n")))
         own = F.struct(of_u.alias("h"), F.col("u").alias("n"))
         step = (edges.groupBy("u").agg(first.alias("f"))

@@ -79,3 +79,11 @@ def test_links_match_union_find(spark):
     linked = {x for a, b in links if None not in (a, b) and a != b for x in (a, b)}
     got = components_of_links(spark.createDataFrame(links, "a long, b long"))
     assert {(r.node, r.component) for r in got.collect()} == {(x, find(x)) for x in linked}
+
+
+def test_stars_and_chains_become_one_component_each(spark):
+    star = [(f"a{i:03}", "a000") for i in range(1, 200)]
+    chain = [(f"b{i:03}", f"b{i + 1:03}") for i in range(99)]
+    links = spark.createDataFrame([*star, *chain, ("a007", "a007"), (None, "a001"), ("c", "c")], "a string, b string")
+    got = {r.node: r.component for r in components_of_links(links).collect()}
+    assert got == {**{f"a{i:03}": "a000" for i in range(200)}, **{f"b{i:03}": "b000" for i in range(100)}}
