@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import LEGACY_SCHEMAS
-from shoplens.plans import analytics, audits, blocks, catalog, clean_layout, discovery, enforcement, enrich, histories, integrity, merging, migration, models, reports, runs
+from shoplens.plans import analytics, audits, blocks, catalog, clean_layout, discovery, enforcement, enrich, histories, integrity, merging, migration, models, recommendations, reports, runs
 from shoplens.session import new_run_dir
 from shoplens.streaming import clean_feed, jobs as streams
 from shoplens.sources.tables import load_shop, table_path, typed_scan
@@ -422,6 +422,11 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.churn_propensity(load_shop(spark, folder))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products per customer that the customer is likely to buy next."""
+    return recommendations.product_recommendations(load_shop(spark, folder))
+
+
 def demand_forecast_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's units per product from its monthly sales trend."""
     return models.demand_forecast(load_shop(spark, folder))
