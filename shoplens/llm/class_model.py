@@ -8,144 +8,208 @@ Then every other training word gets the class that best fits the classes of
 its own neighbours; only words never seen in training keep the class of their
 ending. Classes of frequent words are held in memory, those of others are
 joined, so that tables in memory stay bounded while all words are covered.
+
+Words are told apart by 63-bit codes. Texts are split into words twice, to
+count them and to write each text as places in the table of held words; all
+later steps read those numbers.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.minhash import mix, shingles, text_slices
 from shoplens.session import staged
 
 #: Words that are items of their own, and groups of word endings for the rest.
 WORDS, ENDINGS = 4096, 1024
-#: Frequent words whose counts and classes each task holds; those of others are joined. Longer words are always joined.
-HELD_WORDS, HELD_BYTES = 1 << 18, 64
+#: At most this many frequent words have their counts and classes in every task; those of others are joined.
+HELD_WORDS = 1 << 20
+#: Words that a task gathers before it sends their counts on.
+GATHERED = 1 << 22
 CLASSES, PASSES = 64, 14
 #: Strength of the backing off from class pairs to single classes.
 BACKOFF = 50.0
-_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-_END = 0  # the item, and the class, of the end of a text
-
-
-def text_words(text: bytes | None) -> list[bytes]:
-    """Words with ASCII letters in lower case; ASCII white space separates them."""
-    return (text or b"").translate(_LOWER).split()
-
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+_END = 0  # the place, the item and the class of the end of a text
 
-def ending(word: bytes) -> int:
-    return crc32(word[-3:]) % ENDINGS
 
+def word_codes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The codes of all words, and each text's offsets into them, for runs of texts.
 
-class _Codes(dict):
-    """Codes of the held words; any other word gets the code of its ending, after them."""
-
-    def __missing__(self, word: bytes) -> int:
-        return len(self) + ending(word)
+    ASCII letters count in lower case; ASCII white space separates words. The
+    last ten bits of a code come from the last three bytes of the word.
+    """
+    for _, data, offsets in text_slices(texts):
+        data = _LOWER[data]
+        hashes, bounds = shingles(data, offsets, 1, "word")
+        last = ~_IS_SPACE[data]
+        inner = np.zeros(len(data), bool)  # bytes that the same word goes on after
+        inner[:-1] = last[:-1] & last[1:]
+        ends = offsets[1:][offsets[1:] > 0] - 1
+        inner[ends] = False
+        at = np.flatnonzero(last & ~inner)
+        tail = data[at].astype(np.uint64)
+        for back in (1, 2):
+            goes_on = at >= back
+            for step in range(1, back + 1):
+                goes_on = goes_on & inner[np.maximum(at - step, 0)]
+            tail = tail * np.uint64(256) + np.where(goes_on, data[np.maximum(at - back, 0)], 0).astype(np.uint64)
+        group = mix(tail) % np.uint64(ENDINGS)
+        yield ((hashes >> np.uint64(1)) // np.uint64(ENDINGS) * np.uint64(ENDINGS) + group).astype(np.int64), bounds
+
+
+def code_of(word: str) -> int:
+    return int(next(word_codes(pa.array([word.encode()])))[0][0])
 
 
 @dataclass
 class Lexicon:
     """The most frequent words with their counts, and totals of all training tokens.
 
-    The first ``WORDS`` are items; ``others`` and ``kinds`` count, by ending,
-    the tokens and the different words of the rest.
+    A word's place is 1 + its rank; after the held words come places for the
+    endings of all others. The first ``WORDS`` are items; ``others`` counts, by
+    ending, the tokens of the rest.
     """
 
-    words: list[bytes]
+    codes: np.ndarray
     counts: np.ndarray
     others: np.ndarray
-    kinds: np.ndarray
     ends: int
     tokens: int
     types: int
 
-    def codes(self) -> _Codes:
-        return _Codes(zip(self.words, range(len(self.words))))
-
     def items(self) -> np.ndarray:
-        """The item of every code."""
-        of_words = [1 + i if i < WORDS else 1 + WORDS + ending(w) for i, w in enumerate(self.words)]
-        return np.array([*of_words, *range(1 + WORDS, 1 + WORDS + ENDINGS)], np.int32)
+        """The item of every place."""
+        own = min(WORDS, len(self.codes))
+        return np.concatenate([np.arange(1 + own), 1 + WORDS + self.codes[own:] % ENDINGS, 1 + WORDS + np.arange(ENDINGS)])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, grp, n)`` over a column of texts: all words, their ending groups and counts; the end of a text is b""."""
+    """``(code, n)`` over a column of texts; the ends of texts are counted under -1."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+        held: list[np.ndarray] = []
 
         def rows() -> pa.RecordBatch:
-            words = list(found)
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(map(ending, words), pa.int32()),
-                                               pa.array(found.values(), pa.int64())], ["word", "grp", "n"])
+            codes, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
 
         for batch in batches:
-            for text in batch.column(0):
-                found.update(text_words(text.as_py()))
-                found[b""] += 1
-                if len(found) > 400_000:
+            held.append(np.full(len(batch), -1))
+            for codes, _ in word_codes(batch.column(0)):
+                held.append(codes)
+                if sum(map(len, held)) > GATHERED:
                     yield rows()
-                    found.clear()
-        yield rows()
+        if held:
+            yield rows()
 
-    return texts.mapInArrow(count, "word binary, grp int, n bigint").groupBy("word", "grp").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 def read_lexicon(counts: DataFrame) -> Lexicon:
-    """Collects the ``HELD_WORDS`` most frequent words and one row per ending group; ties go by the word."""
-    top = (counts.where((F.length("word") > 0) & (F.length("word") <= HELD_BYTES))
-           .orderBy(F.desc("n"), "word").select("word", "n").limit(HELD_WORDS).toArrow())
-    words, n = [bytes(w) for w in top["word"].to_pylist()], top["n"].to_numpy()
-    groups = counts.groupBy("grp", (F.length("word") == 0).alias("end")).agg(F.sum("n"), F.count("*")).collect()
-    others, kinds, ends = np.zeros(ENDINGS), np.zeros(ENDINGS), 0
-    for grp, end, total, types in groups:
-        if end:
-            ends = total
-        else:
-            others[grp], kinds[grp] = total, types
-    tokens, types = int(others.sum()) + ends, int(kinds.sum()) + (ends > 0)
-    for word, c in zip(words[:WORDS], n):
-        others[ending(word)] -= c
-        kinds[ending(word)] -= 1
-    return Lexicon(words, n, others, kinds, ends, tokens, types)
-
-
-def item_pairs(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """Collects the most frequent words and one row per ending group.
+
+    Words of like frequency are held together or not at all, so that the table
+    needs no sorting; there are at most ``HELD_WORDS``.
+    """
+    words = counts.where("code >= 0")
+    level = F.floor(F.log2("n") * 8)
+    least, room = None, HELD_WORDS
+    for row in sorted(words.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        room -= row.words
+        if room < 0:
+            break
+        least = row.level
+    top = words.where(level >= F.lit(least)).toArrow()
+    codes, n = top["code"].to_numpy(), top["n"].to_numpy()
+    order = np.lexsort((codes, -n))
+    codes, n = codes[order], n[order]
+    others, types = np.zeros(ENDINGS), 0
+    for group, total, kinds in words.groupBy(F.col("code") % ENDINGS).agg(F.sum("n"), F.count("*")).collect():
+        others[group] = total
+        types += kinds
+    ends = counts.where("code = -1").agg(F.sum("n")).first()[0] or 0
+    tokens = int(others.sum()) + ends
+    np.subtract.at(others, codes[:WORDS] % ENDINGS, n[:WORDS])
+    return Lexicon(codes, n, others, ends, tokens, types + (ends > 0))
+
+
+def placed_texts(docs: DataFrame, lexicon: Lexicon, id_col: str, text_col: str, learn: Column) -> DataFrame:
+    """``(row, id, learn, places, loose)``: each text as the places of its words and its end, and the codes of words not held."""
+    order = np.argsort(lexicon.codes)
+    table = docs.sparkSession.sparkContext.broadcast((lexicon.codes[order], order.astype(np.int32)))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"),
+                       F.col(text_col).cast("binary").alias("text"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ranks = table.value
+        for batch in batches:
+            places, loose = [], []
+            for codes, bounds in word_codes(batch.column(3)):
+                at = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
+                held = known[at] == codes if len(known) else np.zeros(len(codes), bool)
+                found = (1 + len(known) + codes % ENDINGS).astype(np.int32)
+                found[held] = 1 + ranks[at[held]]
+                for a, b in zip(bounds[:-1], bounds[1:]):
+                    places.append(np.append(found[a:b], np.int32(_END)).tobytes())
+                    loose.append(codes[a:b][~held[a:b]].tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(places, pa.binary()), pa.array(loose, pa.binary())],
+                                             ["row", "id", "learn", "places", "loose"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return staged(rows.mapInArrow(place, f"row bigint, id {kind}, learn boolean, places binary, loose binary"), "placed-texts")
+
+
+def numbers(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in a column of bytes, and each row's offsets into them."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return np.frombuffer(data.tobytes(), kind), (offsets - offsets[0]) // np.dtype(kind).itemsize
+
+
+def walk(places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all texts in a row, with an end before the first, and where each text's steps start.
+
+    Every text stands between two ends, so each two neighbours are a step of a text.
+    """
+    found, offsets = numbers(places, np.int32)
+    return np.concatenate([[_END], found]), offsets
+
+
+def item_pairs(placed: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``(item, after, n)``: how often one item follows another in the texts."""
     size = 1 + WORDS + ENDINGS
+    items = placed.sparkSession.sparkContext.broadcast(lexicon.items())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, items = lexicon.value.codes(), lexicon.value.items()
         held: list[np.ndarray] = []
 
         def rows() -> pa.RecordBatch:
             pairs, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array((pairs // size).astype(np.int32)), pa.array((pairs % size).astype(np.int32)),
-                                               pa.array(n)], ["item", "after", "n"])
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
         for batch in batches:
-            for text in batch.column(0):
-                words = text_words(text.as_py())
-                path = np.zeros(len(words) + 2, np.int64)
-                path[1:-1] = items[np.fromiter(map(codes.__getitem__, words), np.int64, len(words))]
-                held.append(path[:-1] * size + path[1:])
-                if len(held) >= 1000 and sum(map(len, held)) > 4_000_000:
-                    yield rows()
-                    held.clear()
+            path = items.value[walk(batch.column(0))[0]]
+            held.append(path[:-1] * size + path[1:])
+            if sum(map(len, held)) > GATHERED:
+                yield rows()
         if held:
             yield rows()
 
-    return texts.mapInArrow(count, "item int, after int, n bigint").groupBy("item", "after").agg(F.sum("n").alias("n"))
+    pairs = placed.select("places").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    return pairs.select(F.floor(F.col("pair") / size).cast("int").alias("item"), (F.col("pair") % size).cast("int").alias("after"), "n")
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -238,109 +302,121 @@ def step_chances(pairs: np.ndarray) -> np.ndarray:
     return np.log10((pairs + BACKOFF * single) / (pairs.sum(axis=1, keepdims=True) + BACKOFF))
 
 
-def further_words(texts: DataFrame, lexicon: Broadcast, place: np.ndarray, pairs: np.ndarray) -> DataFrame:
+def further_words(placed: DataFrame, lexicon: Lexicon, place: np.ndarray, pairs: np.ndarray) -> DataFrame:
     """``(word, n, cls)`` for every word of the texts that is no item of its own.
 
-    The class is the one under which the word's occurrences are most likely,
-    given the classes of ``place`` before and after each of them.
+    ``word`` is the code of the word, or minus its place if it is held. The
+    class is the one under which the word's occurrences are most likely, given
+    the classes of ``place`` before and after each of them.
     """
-    spark, classes = texts.sparkSession, len(pairs)
-    known = spark.sparkContext.broadcast(place)
+    context, classes = placed.sparkSession.sparkContext, len(pairs)
+    first = 1 + min(WORDS, len(lexicon.codes))
+    loose_from = 1 + len(lexicon.codes)
+    class_of = context.broadcast(place[lexicon.items()].astype(np.uint8))
     steps = step_chances(pairs)
     # What a neighbour before, or after, says about each class.
-    fit_of = spark.sparkContext.broadcast((np.concatenate([steps, steps.T]), np.log10(pairs.sum(axis=0) + 1)))
+    fit_of = context.broadcast((np.concatenate([steps, steps.T]), np.log10(pairs.sum(axis=0) + 1)))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, class_of = lexicon.value.codes(), known.value[lexicon.value.items()]
-        own = min(WORDS, len(lexicon.value.words))
-        found: dict[bytes, int] = {}
-        held: list[np.ndarray] = []
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def rows() -> pa.RecordBatch:
-            seen, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()).take(pa.array(seen // (2 * classes))),
-                                               pa.array((seen % (2 * classes)).astype(np.int32)), pa.array(n)], ["word", "near", "n"])
+            words, near = (np.concatenate(c) for c in zip(*held))
+            held.clear()
+            order = np.argsort(words, kind="stable")
+            words = words[order]
+            starts = np.flatnonzero(np.diff(words, prepend=words[:1] - 1))
+            ends = pa.py_buffer(np.append(starts, len(words)).astype(np.int32) * 2)
+            sides = pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(near[order])])
+            return pa.RecordBatch.from_arrays([pa.array(words[starts]), sides], ["word", "near"])
 
         for batch in batches:
-            for text in batch.column(0):
-                words = text_words(text.as_py())
-                code = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-                path = np.full(len(words) + 2, place[_END], np.int64)
-                path[1:-1] = class_of[code]
-                at = np.flatnonzero(code >= own)
-                ids = np.array([found.setdefault(words[i], len(found)) for i in at], np.int64) * 2 * classes
-                held += [ids + path[at], ids + classes + path[at + 2]]
-                if len(found) > 200_000 or len(held) > 20_000:
-                    yield rows()
-                    found.clear()
-                    held.clear()
-        if held:
+            path, _ = walk(batch.column(0))
+            at = np.flatnonzero(path >= first)
+            words = -path[at].astype(np.int64)
+            words[path[at] >= loose_from] = numbers(batch.column(1), np.int64)[0]
+            near = class_of.value[path]
+            held.append((words, np.stack([near[at - 1], near[at + 1] + np.uint8(classes)], axis=1)))
+            if sum(len(w) for w, _ in held) > GATHERED:
+                yield rows()
+        if sum(len(w) for w, _ in held):
             yield rows()
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by word; one word's neighbours are summed over any number of rows."""
         fits, sizes = fit_of.value
-        for batch in (b.slice(at, 5000) for b in batches for at in range(0, len(b), 5000)):
-            near, n = (np.asarray(c, np.int64) for c in batch.column(1).flatten().flatten())
-            word = np.repeat(np.arange(len(batch)), np.asarray(batch.column(1).value_lengths()))
-            sides = np.bincount(word * 2 * classes + near, n, len(batch) * 2 * classes).reshape(len(batch), 2 * classes)
+
+        def rows(words: np.ndarray, sides: np.ndarray) -> pa.RecordBatch:
             times = sides[:, :classes].sum(axis=1)
             best = 1 + np.argmax((sides @ fits - times[:, None] * sizes)[:, 1:], axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(times.astype(np.int64)), pa.array(best.astype(np.int32))],
-                                             ["word", "n", "cls"])
-
-    sides = (texts.mapInArrow(count, "word binary, near int, n bigint").groupBy("word", "near").agg(F.sum("n").alias("n"))
-             .groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("sides")))
-    return staged(sides.mapInArrow(choose, "word binary, n bigint, cls int"), "further-words")
+            return pa.RecordBatch.from_arrays([pa.array(words), pa.array(times), pa.array(best.astype(np.int32))], ["word", "n", "cls"])
 
+        word, sums = np.empty(0, np.int64), np.zeros((0, 2 * classes), np.int64)
+        for batch in (b.slice(at, 5000) for b in batches for at in range(0, len(b), 5000)):
+            near, offsets = numbers(batch.column(1), np.uint8)
+            words = np.concatenate([word, np.asarray(batch.column(0))])
+            new = np.diff(words, prepend=words[:1] - 1) != 0
+            group = np.cumsum(new) - 1
+            sides = np.bincount(np.repeat(group[len(word):], np.diff(offsets)) * 2 * classes + near, minlength=int(new.sum()) * 2 * classes)
+            sides = sides.reshape(-1, 2 * classes)
+            sides[:len(sums)] += sums
+            word, sums = words[-1:], sides[-1:]
+            yield rows(words[new][:-1], sides[:-1])
+        yield rows(word, sums)
 
-#: A step from class a to class b; ``left`` and ``right`` are the words whose classes are yet to be joined.
-STEP = "a: int, left: binary, b: int, right: binary"
+    sides = placed.select("places", "loose").mapInArrow(gather, "word bigint, near binary").repartition("word").sortWithinPartitions("word")
+    return staged(sides.mapInArrow(choose, "word bigint, n bigint, cls int"), "further-words")
 
 
-def class_path(words: list[bytes], codes: _Codes, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The codes of a text's words, the classes from end to end, and which of them belong to words that are not held."""
-    found = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-    path, loose = np.zeros(len(words) + 2, np.int64), np.zeros(len(words) + 2, bool)
-    path[1:-1], loose[1:-1] = place[found], found >= len(codes)
-    return found, path, loose
+#: A step from class a to class b; ``before`` and ``word`` are the words whose classes are yet to be joined.
+STEP = "a:int, before:bigint, b:int, word:bigint"
 
 
-def open_steps(words: list[bytes], path: np.ndarray, loose: np.ndarray) -> list[dict]:
-    """The steps of a text from or to a word that is not held."""
-    return [{"a": int(path[i]), "left": words[i - 1] if loose[i] else None, "b": int(path[i + 1]), "right": words[i] if loose[i + 1] else None}
-            for i in np.flatnonzero(loose[:-1] | loose[1:])]
+def open_steps(path: np.ndarray, classes: np.ndarray, loose: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """Which steps of ``path`` lead from or to a word that is not held, and the columns of ``STEP`` for them."""
+    words = np.zeros(len(path), np.int64)
+    words[loose] = codes
+    at = np.flatnonzero(loose[:-1] | loose[1:])
+    ends = [(pa.array(classes[i].astype(np.int32)), pa.array(words[i], mask=~loose[i])) for i in (at, at + 1)]
+    return at, [*ends[0], *ends[1]]
 
 
 def closed_steps(steps: DataFrame, words: DataFrame) -> DataFrame:
-    """``steps`` with the joined classes in ``a`` and ``b``, and the count of ``right`` in ``seen``; unknown words keep theirs."""
-    # No word holds a space: steps without a word to join are spread by keys that match nothing.
-    none = F.concat(F.lit(" "), F.monotonically_increasing_id().cast("string")).cast("binary")
-    for side, cls in (("left", "a"), ("right", "b")):
-        of = words.select(F.col("word").alias("key"), F.col("cls"), F.col("n").alias("seen"))
-        steps = (steps.drop("seen").withColumn("key", F.coalesce(side, none)).join(of, "key", "left")
-                 .withColumn(cls, F.coalesce("cls", cls)).drop("key", "cls"))
+    """``steps`` with the joined classes in ``a`` and ``b``, and the count of ``word`` in ``seen``; unknown words keep theirs.
+
+    Only steps with a word to join are shuffled for it.
+    """
+    of = words.where("word >= 0").select(F.col("word").alias("key"), "cls", F.col("n").alias("seen"))
+    steps = steps.withColumn("seen", F.lit(None).cast("bigint"))
+    for side, cls in (("before", "a"), ("word", "b")):
+        joined = (steps.where(F.col(side).isNotNull()).drop("seen").join(of, F.col(side) == F.col("key"), "left")
+                  .withColumn(cls, F.coalesce("cls", cls)).select(steps.columns))
+        steps = joined.union(steps.where(F.col(side).isNull()))
+        if side == "before":
+            steps = steps.withColumn("seen", F.lit(None).cast("bigint"))
     return steps
 
 
-def class_pairs(texts: DataFrame, lexicon: Broadcast, place: np.ndarray, words: DataFrame, classes: int = CLASSES) -> np.ndarray:
-    """How often a class follows another in the texts; ``place`` holds the class of every code."""
-    known = texts.sparkSession.sparkContext.broadcast(place)
+def class_pairs(placed: DataFrame, place: np.ndarray, words: DataFrame, classes: int = CLASSES) -> np.ndarray:
+    """How often a class follows another in the texts; ``place`` holds the class of every place."""
+    known = placed.sparkSession.sparkContext.broadcast(place)
+    names = ["a", "before", "b", "word", "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, total = lexicon.value.codes(), np.zeros(classes * classes, np.int64)
-        fields = [("a", pa.int32()), ("left", pa.binary()), ("b", pa.int32()), ("right", pa.binary()), ("n", pa.int64())]
+        total = np.zeros(classes * classes, np.int64)
         for batch in batches:
-            out: list[dict] = []
-            for text in batch.column(0):
-                of = text_words(text.as_py())
-                _, path, loose = class_path(of, codes, known.value)
-                total += np.bincount((path[:-1] * classes + path[1:])[~(loose[:-1] | loose[1:])], minlength=classes * classes)
-                out += open_steps(of, path, loose)
-            yield pa.RecordBatch.from_pylist([{**step, "n": 1} for step in out], pa.schema(fields))
-        yield pa.RecordBatch.from_pylist([{"a": int(i) // classes, "b": int(i) % classes, "n": int(total[i])} for i in np.flatnonzero(total)],
-                                         pa.schema(fields))
-
-    steps = texts.mapInArrow(count, STEP.replace(":", "") + ", n bigint")
+            path, _ = walk(batch.column(0))
+            cls, loose = known.value[path], path >= len(known.value) - ENDINGS
+            at, columns = open_steps(path, cls, loose, numbers(batch.column(1), np.int64)[0])
+            steps = np.bincount(cls[:-1] * classes + cls[1:], minlength=classes * classes)
+            total += steps - np.bincount(cls[at] * classes + cls[at + 1], minlength=classes * classes)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.ones(len(at), np.int64))], names)
+        found = np.flatnonzero(total)
+        none = pa.nulls(len(found), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array((found // classes).astype(np.int32)), none, pa.array((found % classes).astype(np.int32)), none,
+                                          pa.array(total[found])], names)
+
+    steps = staged(placed.select("places", "loose").mapInArrow(count, STEP.replace(":", " ") + ", n bigint"), "open-steps")
     out = np.zeros((classes, classes))
     for a, b, n in closed_steps(steps, words).groupBy("a", "b").agg(F.sum("n")).collect():
         out[a, b] = n
@@ -349,80 +425,67 @@ def class_pairs(texts: DataFrame, lexicon: Broadcast, place: np.ndarray, words:
 
 @dataclass
 class ClassModel:
-    """What a task needs to score texts: the class of every word code, and decimal logarithms.
+    """What a task needs to score texts: the class of every place, and decimal logarithms.
 
     ``steps`` are the chances of class after class, ``sizes`` the sums of
-    count + 1 over the words of a class, ``known`` the count + 1 of every code.
+    count + 1 over the words of a class, ``known`` the count + 1 of every place.
     The unknown words with the same ending count as one word.
     """
 
-    lexicon: Lexicon
     place: np.ndarray
     steps: np.ndarray
     sizes: np.ndarray
     known: np.ndarray
 
 
-def fit(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """A model of a column of texts, and ``(word, n, cls)`` for its words that are no items of their own."""
-    texts = texts.select(F.col(texts.columns[0]).cast("binary").alias("text"))
-    counts = staged(word_counts(texts), "word-counts")
-    lexicon = read_lexicon(counts)
-    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
-    pairs = staged(item_pairs(texts, shared), "item-pairs")
+def fit(placed: DataFrame, lexicon: Lexicon) -> tuple[ClassModel, DataFrame]:
+    """A model of placed texts, and ``(word, n, cls)`` for their words that are no items of their own."""
+    pairs = staged(item_pairs(placed, lexicon), "item-pairs")
     own = lexicon.counts[:WORDS]
     held = np.concatenate([[0.0], own, np.zeros(WORDS - len(own)), lexicon.others])
     order = np.argsort(-held[1:], kind="stable") + 1
     items, first_pairs = exchange_classes(pairs, order)
-    words = further_words(texts, shared, items, first_pairs)
-    # In the order of the lexicon, after its items.
-    rest = (words.where(F.length("word") <= HELD_BYTES).orderBy(F.desc("n"), "word").select("cls")
-            .limit(HELD_WORDS - WORDS).toArrow()["cls"].to_numpy())
-    endings = items[1 + WORDS:]
-    place = np.concatenate([items[1:1 + len(own)], rest, endings]).astype(np.int64)
-    sizes = np.bincount(items[1:1 + len(own)], own + 1.0, CLASSES) + np.bincount(endings, minlength=CLASSES)
+    words = further_words(placed, lexicon, items, first_pairs)
+    place = items[lexicon.items()].astype(np.int64)
+    rest = words.where("word < 0").select("word", "cls").toArrow()
+    place[-rest["word"].to_numpy()] = rest["cls"].to_numpy()
+    sizes = np.bincount(items[1:1 + len(own)], own + 1.0, CLASSES) + np.bincount(items[1 + WORDS:], minlength=CLASSES)
     for cls, n in words.groupBy("cls").agg(F.sum(F.col("n") + 1)).collect():
         sizes[cls] += n
     sizes[_END] = 1  # the end is alone in its class
-    known = np.concatenate([np.log10(lexicon.counts + 1.0), np.zeros(ENDINGS)])
-    steps = step_chances(class_pairs(texts, shared, place, words))
-    return ClassModel(lexicon, place, steps, np.log10(np.maximum(sizes, 1)), known), words
-
+    known = np.concatenate([[0.0], np.log10(lexicon.counts + 1.0), np.zeros(ENDINGS)])
+    return ClassModel(place, step_chances(class_pairs(placed, place, words)), np.log10(np.maximum(sizes, 1)), known), words
 
-def score(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, n_tokens, n_known, train_tokens, base_score, score)`` of every whole text.
 
-    Tokens are the words and one end; ``n_known`` were seen in training.
-    ``score`` is the decimal logarithm of the text's probability under the
-    model, ``base_score`` under single words with add-one smoothing. A NULL
-    text is empty: only its end counts. ``words`` are those from ``fit``.
-    """
-    spark = docs.sparkSession
+def score(placed: DataFrame, lexicon: Lexicon, model: ClassModel, words: DataFrame) -> DataFrame:
+    """``(id, n_tokens, n_known, train_tokens, base_score, score)`` of placed texts; ``words`` are those from ``fit``."""
+    spark = placed.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    lexicon = model.lexicon
     end = float(np.log10(lexicon.ends + 1))
     chances = model.steps - model.sizes
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        codes, chance = m.lexicon.codes(), m.steps - m.sizes
-        step = pa.struct([("a", pa.int32()), ("left", pa.binary()), ("b", pa.int32()), ("right", pa.binary())])
-        for batch in (b.slice(at, 500) for b in batches for at in range(0, len(b), 500)):
-            out: list[tuple] = []
-            for text in batch.column(2):
-                of = text_words(text.as_py())
-                found, path, loose = class_path(of, codes, m.place)
-                whole = ~(loose[:-1] | loose[1:])
-                out.append((len(of) + 1, len(of) - int(loose.sum()), float(m.known[found].sum()),
-                            float(chance[path[:-1], path[1:]][whole].sum()), open_steps(of, path, loose)))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(step)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)]],
+        chance = m.steps - m.sizes
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
+            path, offsets = walk(batch.column(2))
+            cls, loose = m.place[path], path >= len(m.place) - ENDINGS
+            at, columns = open_steps(path, cls, loose, numbers(batch.column(3), np.int64)[0])
+            steps = chance[cls[:-1], cls[1:]]
+            steps[at] = 0
+            starts = offsets[:-1]
+            tokens = np.diff(offsets)
+            sums = [np.add.reduceat(x, starts) for x in (loose[1:].astype(np.int64), m.known[path[1:]], steps)]
+            bounds = pa.array(np.searchsorted(at, offsets).astype(np.int32))
+            opened = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(columns, ["a", "before", "b", "word"]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(tokens), pa.array(tokens - 1 - sums[0]),
+                                              pa.array(sums[1]), pa.array(sums[2]), opened],
                                              ["row", "id", "n_tokens", "n_held", "held", "model", "open"])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    parts = staged(rows.mapInArrow(apply, f"row bigint, id {kind}, n_tokens bigint, n_held bigint, held double, model double, "
-                                          f"open array<struct<{STEP}>>"), "scored-texts")
+    kind = placed.schema["id"].dataType.simpleString()
+    parts = staged(placed.select("row", "id", "places", "loose").mapInArrow(
+        apply, f"row bigint, id {kind}, n_tokens bigint, n_held bigint, held double, model double, "
+               f"open array<struct<{STEP}>>"), "scored-texts")
     # One row per pair of classes.
     table = spark.createDataFrame([(a, b, float(c)) for (a, b), c in np.ndenumerate(chances)], "a int, b int, chance double")
     joined = (closed_steps(parts.select("row", F.inline("open")), words).join(F.broadcast(table), ["a", "b"])
@@ -430,8 +493,24 @@ def score(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: str = "d
                                   F.sum(F.log10(F.coalesce("seen", F.lit(0)) + 1)).alias("joined")))
     more = F.coalesce("joined", F.lit(0.0))
     return parts.drop("open").join(joined, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens",
+        "id", "n_tokens",
         (F.col("n_held") + F.coalesce("n_joined", F.lit(0)) + F.lit(int(lexicon.ends > 0))).alias("n_known"),
         F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
         (F.col("held") + more + end - F.col("n_tokens") * log10(lexicon.tokens + lexicon.types + 1)).alias("base_score"),
         (F.col("model") + F.col("held") + more + F.coalesce("chance", F.lit(0.0))).alias("score"))
+
+
+def learn_and_score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, n_tokens, n_known, train_tokens, base_score, score)`` of every whole text, by a model of those where ``learn`` is true.
+
+    Tokens are the words and one end; ``n_known`` were seen in training.
+    ``score`` is the decimal logarithm of the text's probability under the
+    model, ``base_score`` under single words with add-one smoothing. A NULL
+    text is empty: only its end counts. Without any text to learn from, every
+    word is unknown; an empty table gives no rows.
+    """
+    counts = staged(word_counts(docs.where(learn).select(F.col(text_col).cast("binary").alias("text"))), "word-counts")
+    lexicon = read_lexicon(counts)
+    placed = placed_texts(docs, lexicon, id_col, text_col, learn)
+    model, words = fit(placed.where("learn"), lexicon)
+    return score(placed, lexicon, model, words).withColumnRenamed("id", id_col)

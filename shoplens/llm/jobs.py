@@ -31,8 +31,7 @@ def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a class-based model that learned from six sevenths of them."""
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    model, counts = class_model.fit(docs.where(~held_out).select("text"))
-    return class_model.score(docs, model, counts).withColumn("held_out", held_out)
+    return class_model.learn_and_score(docs, ~held_out).withColumn("held_out", held_out)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,8 +91,7 @@ def test_model_beats_single_words_on_held_out_texts(spark):
     tongues = [sorted({*sentence(rnd, 400)}) for _ in range(3)]
     texts = [" ".join(rnd.choices(rnd.choice(tongues), k=40)) for _ in range(900)]
     docs = spark.createDataFrame([*enumerate(texts), (None, None), (5, "NEVER seen")], "doc_id long, text string")
-    model, counts = class_model.fit(docs.where("doc_id < 700 and text not like 'N%'").select("text"))
-    rows = class_model.score(docs, model, counts).collect()
+    rows = class_model.learn_and_score(docs, F.expr("doc_id < 700 and text not like 'N%'")).collect()
     seen = Counter(w for t in texts[:700] for w in [*t.lower().split(), ""])
     total = log10(seen.total() + len(seen) + 1)
     assert len(rows) == 902
@@ -106,9 +105,14 @@ def test_model_beats_single_words_on_held_out_texts(spark):
     assert {(r.n_tokens, r.n_known) for r in rows if r.doc_id is None} == {(1, 1)}
 
 
+def fitted(docs):
+    lexicon = class_model.read_lexicon(class_model.word_counts(docs.select(F.col("text").cast("binary"))))
+    placed = class_model.placed_texts(docs.withColumn("id", F.lit(1)), lexicon, "id", "text", F.lit(True))
+    return lexicon, *class_model.fit(placed, lexicon)
+
+
 def test_class_pairs_chances_sum_to_one(spark):
-    docs = spark.createDataFrame([("a b a c",), ("b a",)], "text string")
-    model, _ = class_model.fit(docs)
+    _, model, _ = fitted(spark.createDataFrame([("a b a c",), ("b a",)], "text string"))
     assert abs((10 ** model.steps).sum(axis=1) - 1).max() < 1e-9
 
 
@@ -121,7 +125,26 @@ def test_rare_words_follow_their_neighbours(spark):
         if i < 20:
             text[20] = ["laking", "roking"][i % 2]
         texts.append((" ".join(text),))
-    model, _ = class_model.fit(spark.createDataFrame(texts, "text string"))
-    codes = model.lexicon.codes()
-    assert min(codes[b"laking"], codes[b"roking"]) >= class_model.WORDS
-    assert model.place[codes[b"laking"]] != model.place[codes[b"roking"]]
+    lexicon, model, _ = fitted(spark.createDataFrame(texts, "text string"))
+    places = [1 + lexicon.codes.tolist().index(class_model.code_of(w)) for w in ("laking", "roking")]
+    assert min(places) > class_model.WORDS
+    assert model.place[places[0]] != model.place[places[1]]
+
+
+def test_words_that_are_not_held_score_alike(spark, monkeypatch):
+    """With room for few words, the others take the way over joins and must come to the same counts."""
+    rnd = random.Random(9)
+    docs = spark.createDataFrame([(i, " ".join(sentence(rnd, 30))) for i in range(300)] + [(300, ""), (301, None), (302, "x\u00a0y")], "doc_id long, text string")
+    learn = F.expr("doc_id % 7 <> 2")
+    held = {r.doc_id: r for r in class_model.learn_and_score(docs, learn).collect()}
+    monkeypatch.setattr(class_model, "HELD_WORDS", 40)
+    for r in class_model.learn_and_score(docs, learn).collect():
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (held[r.doc_id].n_tokens, held[r.doc_id].n_known, held[r.doc_id].train_tokens)
+        assert isclose(r.base_score, held[r.doc_id].base_score, rel_tol=1e-9)
+
+
+def test_model_of_no_texts(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    assert class_model.learn_and_score(docs.limit(0), F.lit(True)).count() == 0
+    rows = class_model.learn_and_score(docs, F.lit(False)).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 3, 0, 0), (2, 1, 0, 0)]
