@@ -33,7 +33,7 @@ WORDS, ENDINGS = 4096, 1024
 #: At most this many frequent words have their counts and classes in every task; those of others are joined.
 HELD_WORDS = 1 << 20
 #: Words that a task gathers before it sends their counts on.
-GATHERED = 1 << 22
+GATHERED = 1 << 20
 CLASSES, PASSES = 64, 14
 #: Strength of the backing off from class pairs to single classes.
 BACKOFF = 50.0
