@@ -10,7 +10,6 @@ from shoplens.session import staged
 
 #: Entries and captures meet by entry and by spans of this many days, so an entry's history is never searched whole.
 SPAN_DAYS = 32
-_FAR = "9999-12-31"
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
@@ -45,6 +44,17 @@ def _span(time: Column) -> Column:
     return F.floor(F.datediff(time, F.lit("1970-01-01").cast("date")) / SPAN_DAYS)
 
 
+def entries_by_span(intervals: DataFrame, times: DataFrame) -> DataFrame:
+    """``intervals`` once for each span that they touch and that one of ``times`` lies in.
+
+    A stray date far off adds one span, not all those before it. There are
+    fewer than 120,000 spans between the years 1 and 9999.
+    """
+    spans = times.select(F.collect_set(_span(F.col(times.columns[0])))).scalar()
+    touched = F.filter("spans", lambda s: (s >= _span(F.col("since"))) & (F.col("until").isNull() | (s <= _span(F.col("until")))))
+    return intervals.withColumn("spans", spans).withColumn("span", F.explode(touched)).drop("spans")
+
+
 def judge_captures(captures: DataFrame, changes: DataFrame, id_col: str = "page_id", url_col: str = "url",
                    time_col: str = "fetched_at") -> DataFrame:
     """``(id, url, fetched_at, lists, entries, blocked)``: the lists and entries that covered each capture when it was fetched.
@@ -52,12 +62,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame, id_col: str = "page_
     Every capture gives one row, repeated ones too. Captures without a host
     or time match nothing and are not blocked.
     """
-    last = captures.agg(F.max(time_col).cast("timestamp")).scalar()
-    intervals = validity_intervals(changes)
-    ends = F.least(F.coalesce("until", F.lit(_FAR).cast("timestamp")), F.greatest(last, F.col("since")))
-    standing = staged(intervals.withColumn("span", F.explode(F.sequence(_span(F.col("since")), _span(ends)))), "list-intervals")
     rows = staged(captures.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                                   F.col(time_col).cast("timestamp").alias("at")), "captures")
+    standing = staged(entries_by_span(validity_intervals(changes), rows.select("at")), "list-intervals")
     asked = rows.select("row", "at", _span(F.col("at")).alias("span"), F.explode(candidate_entries(F.col("url"))).alias("entry"))
     hits = (asked.join(standing, ["entry", "span"]).where((F.col("at") >= F.col("since")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
             .groupBy("row").agg(F.array_sort(F.collect_set("list")).alias("lists"), F.array_sort(F.collect_set("entry")).alias("entries")))

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 from pyspark.sql import functions as F
 from shoplens.llm.revisits import resolve_revisits
-from shoplens.llm.url_lists import judge_captures
+from shoplens.llm.url_lists import entries_by_span, judge_captures
 from shoplens.llm.urls import canonical
 from shoplens.llm.vector_search import nearest
 
@@ -52,6 +52,13 @@ def test_captures_follow_the_list_of_their_day(spark):
     assert not any(r.blocked for r in judge_captures(pages, lists.limit(0)).collect())
 
 
+def test_a_stray_date_adds_one_span(spark):
+    times = spark.createDataFrame([(DAY,), (DAY + timedelta(days=1),), (datetime(9990, 1, 1),), (None,)], "at timestamp")
+    entries = spark.createDataFrame([("a", DAY, None), ("b", DAY, DAY + timedelta(days=5)), ("c", DAY + timedelta(days=90), None)],
+                                    "entry string, since timestamp, until timestamp")
+    assert sorted(r.entry for r in entries_by_span(entries, times).collect()) == ["a", "a", "b", "c"]
+
+
 def test_canonical_addresses(spark):
     urls = ["http://www.A.com:80/x/?b=2&a=1#top", "https://a.com/x?a=1&b=2", "https://a.com:444/x", "nonsense", None]
     got = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "u string").select(canonical(F.col("u"))).collect()]
