@@ -16,41 +16,56 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import month_of
+from shoplens.functions.columns import line_value, month_of
 from shoplens.model import STATUS_CANCELLED
 from shoplens.plans import common
-from shoplens.plans.analytics import order_values
+from shoplens.session import staged
 from shoplens.sources.tables import Shop
 
 FEATURES = ("recency_days", "frequency", "monetary", "tenure_days", "reviews", "mean_score", "products")
 
 
-def customer_features(shop: Shop, as_of: Column) -> DataFrame:
+def order_history(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """``(cliente_id, dt_pedido, value)`` per dated order and ``(cliente_id, produto_id, dt_pedido)`` per first order of a product.
+
+    ``value`` is NULL for cancelled orders and those of unknown status. Both are written once, as behaviour is measured at several dates.
+    """
+    live = (common.statuses(shop).where(F.col("descricao") != STATUS_CANCELLED)
+            .select(F.col("id_status").alias("status_id"), F.lit(True).alias("live")).distinct())
+    ords = (common.orders(shop, ("id_pedido", "cliente_id", "status_id", "dt_pedido")).where("dt_pedido is not null")
+            .join(live, "status_id", "left").select("id_pedido", "cliente_id", "dt_pedido", "live"))
+    lines = common.lines(shop).select(F.col("pedido_id").alias("id_pedido"), "produto_id", line_value().alias("value"))
+    per = lines.groupBy("id_pedido").agg(F.sum("value").alias("value"), F.collect_set("produto_id").alias("goods"))
+    history = staged(ords.join(per, "id_pedido", "left")
+                     .select("cliente_id", "dt_pedido", F.when(F.col("live"), F.col("value")).alias("value"), "goods"), "order-history")
+    firsts = (history.select("cliente_id", "dt_pedido", F.explode("goods").alias("produto_id"))
+              .groupBy("cliente_id", "produto_id").agg(F.min("dt_pedido").alias("dt_pedido")))
+    return history.drop("goods"), staged(firsts, "first-orders")
+
+
+def latest_order(history: DataFrame) -> Column:
+    """The time of the latest order, as a constant: a subquery in its place can't be shipped with the fitted model's rows."""
+    kind = history.schema["dt_pedido"].dataType
+    return F.lit(history.agg(F.max("dt_pedido").cast("string")).first()[0]).cast(kind)
+
+
+def customer_features(shop: Shop, as_of: Column, history: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Behaviour of every distinct customer up to ``as_of`` (inclusive).
 
     Recency and tenure are in days; customers who never ordered get a
     recency of their tenure (or 0) and zero counts.
     """
+    ords, firsts = (part.where(F.col("dt_pedido") <= as_of).withColumnRenamed("cliente_id", "id_cliente")
+                    for part in history or order_history(shop))
     custs = common.distinct_by(shop["tb_cliente"].select("id_cliente", "dt_cadastro", "status"), ["id_cliente"])
-    ords = (common.orders(shop, ("id_pedido", "cliente_id", "status_id", "dt_pedido"))
-            .where(F.col("dt_pedido").isNotNull() & (F.col("dt_pedido") <= as_of)))
-    live = ords.join(common.statuses(shop).where(F.col("descricao") != STATUS_CANCELLED)
-                     .select(F.col("id_status").alias("status_id")), "status_id", "left_semi")
-    spend = (order_values(shop).join(live, "id_pedido")
-             .groupBy(F.col("cliente_id").alias("id_cliente")).agg(F.sum("value").alias("monetary")))
-    per = (ords.groupBy(F.col("cliente_id").alias("id_cliente"))
-           .agg(F.max("dt_pedido").alias("_last"), F.count("*").alias("frequency")))
-    items = (common.lines(shop, ("id_item", "pedido_id", "produto_id"))
-             .join(ords.select(F.col("id_pedido").alias("pedido_id"), F.col("cliente_id").alias("id_cliente")),
-                   "pedido_id")
-             .groupBy("id_cliente").agg(F.count_distinct("produto_id").alias("products")))
+    per = ords.groupBy("id_cliente").agg(F.max("dt_pedido").alias("_last"), F.count("*").alias("frequency"), F.sum("value").alias("monetary"))
+    items = firsts.groupBy("id_cliente").agg(F.count("*").alias("products"))
     revs = (shop["avaliacao_produto"].where(F.col("dt_avaliacao").isNull() | (F.col("dt_avaliacao") <= as_of))
             .groupBy(F.col("cliente_id").alias("id_cliente"))
             .agg(F.count("*").alias("reviews"), F.avg("nota").alias("mean_score")))
     day = as_of.cast("date")
     tenure = F.greatest(F.coalesce(F.datediff(day, F.col("dt_cadastro").cast("date")), F.lit(0)), F.lit(0))
-    out = (custs.join(per, "id_cliente", "left").join(spend, "id_cliente", "left")
-           .join(items, "id_cliente", "left").join(revs, "id_cliente", "left"))
+    out = custs.join(per, "id_cliente", "left").join(items, "id_cliente", "left").join(revs, "id_cliente", "left")
     return out.select(
         "id_cliente", "status", F.col("_last").alias("last_order_at"),
         F.coalesce(F.datediff(day, F.col("_last").cast("date")), tenure).cast("double").alias("recency_days"),
@@ -62,19 +77,19 @@ def customer_features(shop: Shop, as_of: Column) -> DataFrame:
         F.coalesce("products", F.lit(0)).cast("double").alias("products"))
 
 
-def churn_training_set(shop: Shop, months: int = 6) -> DataFrame:
+def churn_training_set(shop: Shop, months: int = 6, history: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Active customers with an order before the cutoff, labelled 1 if they did not order after it.
 
     The cutoff is ``months`` months before the latest order in the data, so
-    every label looks ``months`` months ahead.
+    every label looks ``months`` months ahead. The set is written once, as fitting reads it many times.
     """
-    anchor = shop["pedido"].select(F.max("dt_pedido")).scalar()
-    cutoff = anchor - F.expr(f"INTERVAL {int(months)} MONTHS")
-    feats = customer_features(shop, cutoff).where((F.col("status") == "A") & F.col("last_order_at").isNotNull())
-    later = (shop["pedido"].where((F.col("dt_pedido") > cutoff) & (F.col("dt_pedido") <= anchor))
+    history = history or order_history(shop)
+    cutoff = latest_order(history[0]) - F.expr(f"INTERVAL {int(months)} MONTHS")
+    feats = customer_features(shop, cutoff, history).where((F.col("status") == "A") & F.col("last_order_at").isNotNull())
+    later = (history[0].where(F.col("dt_pedido") > cutoff)
              .select(F.col("cliente_id").alias("id_cliente")).distinct().withColumn("_ordered", F.lit(True)))
-    return (feats.join(later, "id_cliente", "left")
-            .withColumn("label", F.when(F.col("_ordered").isNull(), 1.0).otherwise(0.0)).drop("_ordered"))
+    return staged(feats.join(later, "id_cliente", "left")
+                  .withColumn("label", F.when(F.col("_ordered").isNull(), 1.0).otherwise(0.0)).drop("_ordered"), "churn-training-set")
 
 
 def churn_pipeline() -> Pipeline:
@@ -90,9 +105,9 @@ def churn_propensity(shop: Shop, months: int = 6) -> DataFrame:
     whether they ordered in the following months, then scores every
     customer with their behaviour up to the latest order in the data.
     """
-    model = churn_pipeline().fit(churn_training_set(shop, months))
-    anchor = shop["pedido"].select(F.max("dt_pedido")).scalar()
-    scored = model.transform(customer_features(shop, anchor))
+    history = order_history(shop)
+    model = churn_pipeline().fit(churn_training_set(shop, months, history))
+    scored = model.transform(customer_features(shop, latest_order(history[0]), history))
     return scored.select(F.col("id_cliente").alias("customer_id"), F.col("status"),
                          *[F.col(c) for c in FEATURES],
                          vector_to_array("probability")[1].alias("churn_probability"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from conftest import sf
+from shopdata import customer, line, make_shop, order
 from shoplens.plans import models
 from shoplens.sources.tables import load_shop
 
@@ -27,6 +30,16 @@ def test_every_customer_is_scored(spark):
     assert scores.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
 
 
+def test_behaviour_up_to_a_date(spark):
+    """Cancelled orders count, but not their value; a product counts once, from its first order on."""
+    shop = make_shop(spark, tb_cliente=[customer(1), customer(2)],
+                     pedido=[order(1, when=datetime(2024, 1, 1)), order(2, status=6, when=datetime(2024, 1, 11)), order(3, when=datetime(2024, 6, 1)),
+                             order(4, when=None)],
+                     item_pedido=[line(1, 1), line(1, 1), line(2, 1, product=2), line(3, 2, product=3), line(4, 2), line(5, 3, product=4), line(6, 4, product=5)])
+    rows = models.customer_features(shop, F.lit("2024-01-21").cast("timestamp_ntz")).orderBy("id_cliente").collect()
+    assert [(r.recency_days, r.frequency, r.monetary, r.products) for r in rows] == [(10, 2, 20, 3), (385, 0, 0, 0)]
+
+
 def test_trend_matches_least_squares_with_zero_months(spark):
     shop = load_shop(spark, sf("sf0.001"))
     units = models.monthly_units(shop).collect()
