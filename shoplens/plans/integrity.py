@@ -77,17 +77,18 @@ def unique_violations(shop: Shop, tables: Iterable[str] = TABLES) -> DataFrame:
 def foreign_key_orphans(shop: Shop) -> DataFrame:
     """Reference values with no parent row, with the number of child rows holding each.
 
-    Child values are counted first, so the anti-join sees one row per value.
+    Children and parents of all references form one table of values, which is
+    grouped once: no join side has to fit in memory, and a value that
+    many rows hold is counted before the shuffle.
     """
     parts = []
-    for fk in FOREIGN_KEYS:
-        refs = (shop[fk.child].where(F.col(fk.column).isNotNull())
-                .groupBy(F.col(fk.column).alias("missing_value")).agg(F.count("*").alias("child_rows")))
-        parents = shop[fk.parent].select(F.col(fk.parent_column).alias("missing_value")).distinct()
-        parts.append(refs.join(parents, "missing_value", "left_anti")
-                     .select(F.lit(fk.child).alias("child_table"), F.lit(fk.column).alias("child_column"),
-                             "missing_value", "child_rows"))
-    return _union(parts)
+    for i, fk in enumerate(FOREIGN_KEYS):
+        for table, column, child in ((fk.child, fk.column, 1), (fk.parent, fk.parent_column, 0)):
+            parts.append(shop[table].select(F.lit(i).alias("fk"), F.col(column).alias("missing_value"), F.lit(child).alias("child")))
+    held = (_union(parts).where("missing_value is not null").groupBy("fk", "missing_value")
+            .agg(F.sum("child").alias("child_rows"), F.min("child").alias("orphan")).where("orphan = 1"))
+    names = F.array(*[F.struct(F.lit(fk.child).alias("child_table"), F.lit(fk.column).alias("child_column")) for fk in FOREIGN_KEYS])
+    return held.select(F.get(names, F.col("fk")).alias("of"), "missing_value", "child_rows").select("of.*", "missing_value", "child_rows")
 
 
 def check_failures(table: str, legacy_only: bool = False) -> list[tuple[str, Column]]:
