@@ -9,13 +9,13 @@ and one long table of distinct key values for containment.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.model import FOREIGN_KEYS, LEGACY_SCHEMAS, RULES, TABLES
+from shoplens.plans.identifying import identifying_sets
 from shoplens.sources.tables import Shop
 
 
@@ -37,67 +37,48 @@ def column_profile(shop: Shop, tables: Iterable[str] = TABLES) -> DataFrame:
     """Type, NULLs, exact distinct count, range and longest text per column.
 
     One wide aggregate per table computes every column's facts; the single
-    result row is then unpivoted into one row per column.
+    result row is then unpivoted into one row per column. Distinct values of
+    all columns are counted in one narrow table of their 128-bit hashes.
     """
+    tables = list(tables)
+    hashed = []
+    for t in tables:
+        values = [F.when(F.col(f.name).isNotNull(), F.struct(F.lit(i).alias("i"), F.xxhash64(f.name).alias("a"), F.xxhash64(F.lit(1), f.name).alias("b")))
+                  for i, f in enumerate(shop[t].schema.fields)]
+        hashed.append(shop[t].select(F.explode(F.array(*values)).alias("v")).where("v is not null").select(F.lit(t).alias("table_name"), "v.*"))
+    distinct = _union(hashed).distinct().groupBy("table_name", "i").agg(F.count("*").alias("d"))
     parts = []
     for t in tables:
         df = shop[t]
         aggs = [F.count("*").alias("_rows")]
         for f in df.schema.fields:
             c = F.col(f.name)
-            aggs += [F.count(c).alias(f"{f.name}__n"), F.count_distinct(c).alias(f"{f.name}__d"),
+            aggs += [F.count(c).alias(f"{f.name}__n"),
                      F.min(c).cast("string").alias(f"{f.name}__min"), F.max(c).cast("string").alias(f"{f.name}__max"),
                      (F.max(F.char_length(c)) if isinstance(f.dataType, T.StringType)
                       else F.lit(None).cast("int")).alias(f"{f.name}__len")]
         wide = df.agg(*aggs)
         rows = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                         F.col(f"{f.name}__n").alias("n"), F.col(f"{f.name}__d").alias("d"),
+                         F.lit(i).alias("i"), F.col(f"{f.name}__n").alias("n"),
                          F.col(f"{f.name}__min").alias("mn"), F.col(f"{f.name}__max").alias("mx"),
                          F.col(f"{f.name}__len").alias("ln"))
-                for f in df.schema.fields]
+                for i, f in enumerate(df.schema.fields)]
         parts.append(wide.select("_rows", F.explode(F.array(*rows)).alias("c")).select(
             F.lit(t).alias("table_name"), F.col("c.column_name").alias("column_name"),
             F.col("c.data_type").alias("data_type"), F.col("_rows").alias("row_count"),
-            (F.col("_rows") - F.col("c.n")).alias("null_count"), F.col("c.d").alias("distinct_count"),
+            (F.col("_rows") - F.col("c.n")).alias("null_count"), F.col("c.i").alias("i"),
             F.col("c.mn").alias("min_value"), F.col("c.mx").alias("max_value"),
             F.col("c.ln").alias("max_length")))
-    return _union(parts)
-
-
-def _per_table(shop: Shop, exprs: dict[str, list]) -> dict[str, list]:
-    """Evaluate a list of aggregates per table in one job; returns the values per table."""
-    parts = [shop[t].agg(F.array(*[e.cast("bigint") for e in es]).alias("v")).select(F.lit(t).alias("t"), "v")
-             for t, es in exprs.items() if es]
-    if not parts:
-        return {}
-    return {r["t"]: r["v"] for r in _union(parts).collect()}
+    return (_union(parts).join(distinct, ["table_name", "i"], "left")
+            .select("table_name", "column_name", "data_type", "row_count", "null_count", F.coalesce("d", F.lit(0)).alias("distinct_count"),
+                    "min_value", "max_value", "max_length"))
 
 
 def table_keys(shop: Shop, tables: Iterable[str] = TABLES, max_width: int = 2) -> dict[str, list[tuple[str, ...]]]:
-    """Keys of up to ``max_width`` columns per table, by exact counts.
-
-    A table with repeated rows has no key and is not looked at further. Of the
-    others, a first job counts the distinct values of each column without
-    NULLs, and a second one those of the pairs that can be a key: a pair has
-    at most as many distinct values as its columns' counts multiply to. Only
-    counts reach the driver, never rows.
-    """
+    """Keys of up to ``max_width`` columns per table: no NULL, and no two rows agree. A table with repeated rows has none."""
     tables = list(tables)
-    cols = {t: [f.name for f in shop[t].schema.fields] for t in tables}
-    facts = _per_table(shop, {t: [F.count("*"), F.count_distinct(F.struct(*cs)), *[F.count(c) for c in cs]] for t, cs in cols.items()})
-    rows = {t: facts[t][0] for t in tables}
-    full = {t: [c for c, n in zip(cols[t], facts[t][2:]) if n == rows[t]] if rows[t] and facts[t][1] == rows[t] else [] for t in tables}
-    found = _per_table(shop, {t: [F.count_distinct(c) for c in cs] for t, cs in full.items()})
-    distinct = {t: dict(zip(cs, found.get(t, []))) for t, cs in full.items()}
-    keys = {t: [(c,) for c, n in distinct[t].items() if n == rows[t]] for t in tables}
-    if max_width < 2:
-        return keys
-    pairs = {}
-    for t in tables:
-        pool = [c for c in full[t] if (c,) not in keys[t]]
-        pairs[t] = [(a, b) for a, b in combinations(pool, 2) if distinct[t][a] * distinct[t][b] >= rows[t]]
-    found = _per_table(shop, {t: [F.count_distinct(*p) for p in ps] for t, ps in pairs.items()})
-    return {t: keys[t] + [p for p, n in zip(pairs[t], found.get(t, [])) if n == rows[t]] for t in tables}
+    found = identifying_sets(shop, tables, max_width)
+    return {t: [s for (of, s), identity in found.items() if of == t and identity.full and not identity.copies] for t in tables}
 
 
 def candidate_keys(shop: Shop, tables: Iterable[str] = TABLES, max_width: int = 2) -> DataFrame:
@@ -115,43 +96,48 @@ def _bigint_columns(shop: Shop, tables: Iterable[str]) -> list[tuple[str, str]]:
 
 def foreign_key_discovery(shop: Shop, tables: Iterable[str] = TABLES) -> DataFrame:
     """Containment of every bigint column's values in every candidate parent key."""
-    return containments(shop, tables, table_keys(shop, tables, 1)).drop("row_containment")
+    return containments(shop, tables).drop("row_containment")
 
 
-def containments(shop: Shop, tables: Iterable[str], keys: dict[str, list[tuple[str, ...]]]) -> DataFrame:
+def shared_values(shop: Shop, columns: Iterable[tuple[str, str]]) -> dict[tuple[tuple[str, str], tuple[str, str]], tuple[int, int]]:
+    """``{(column, other): (values, rows)}``: distinct values of the column that the other holds, too, and its rows with them.
+
+    A column paired with itself has all its values and all its rows without
+    NULL. Each value meets the list of the columns that hold it; values with the same
+    list are counted together before pairs are formed, so the work is that of
+    counting distinct values however many pairs there are.
+    """
+    columns = list(columns)
+    values = _union(shop[t].select(F.lit(i).alias("c"), F.col(c).alias("v")) for i, (t, c) in enumerate(columns)).dropna()
+    held = (values.groupBy("v", "c").agg(F.count("*").alias("rows"))
+            .groupBy("v").agg(F.sort_array(F.collect_list(F.struct("c", "rows"))).alias("held")))
+    alike = (held.select(F.col("held.c").alias("others"), F.explode("held").alias("h"))
+             .groupBy("others", "h.c").agg(F.count("*").alias("n"), F.sum("h.rows").alias("rows")))
+    pairs = alike.select("c", F.explode("others").alias("o"), "n", "rows").groupBy("c", "o").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
+    # One row per pair of columns comes back.
+    return {(columns[r.c], columns[r.o]): (r.n, r.rows) for r in pairs.collect()}
+
+
+def containments(shop: Shop, tables: Iterable[str], keys: set[tuple[str, str]] | None = None) -> DataFrame:
     """Per pair of bigint columns, the share of the child's distinct values and rows found in the parent.
 
-    Parent candidates are single bigint keys and each table's first column.
-    All distinct (table, column, value) triples form one long table; a single
-    join on the value pairs child and parent columns, so the work is one
-    shuffle of distinct values however many column pairs there are.
+    Parent candidates are each table's first column and the single-column
+    ``keys``, by default the columns with as many different values as the table has rows.
     """
     tables = list(tables)
     cols = _bigint_columns(shop, tables)
-    single_keys = {(t, k[0]) for t, ks in keys.items() for k in ks if len(k) == 1}
+    held = shared_values(shop, cols)
+    if keys is None:
+        rows = {r.table_name: r.row_count for r in table_row_counts(shop, tables).collect()}
+        keys = {c for c in cols if held.get((c, c), (0,))[0] == rows[c[0]]}
     firsts = {(t, shop[t].schema.fields[0].name) for t in tables}
-    parents = sorted(c for c in cols if c in single_keys or c in firsts)
-    values = _union(shop[t].where(F.col(c).isNotNull())
-                    .select(F.lit(t).alias("table"), F.lit(c).alias("column"), F.col(c).alias("value"))
-                    for t, c in cols).groupBy("table", "column", "value").agg(F.count("*").alias("rows"))
-    parent_rows = shop.spark.createDataFrame(parents, "table string, column string")
-    parent_values = (values.join(F.broadcast(parent_rows), ["table", "column"], "left_semi")
-                     .select(F.col("table").alias("parent_table"), F.col("column").alias("parent_column"), "value"))
-    distinct_counts = values.groupBy("table", "column").agg(F.count("*").alias("n"), F.sum("rows").alias("rows"))
-    shared = (values.join(parent_values, "value")
-              .where(~((F.col("table") == F.col("parent_table")) & (F.col("column") == F.col("parent_column"))))
-              .groupBy(F.col("table").alias("child_table"), F.col("column").alias("child_column"),
-                       "parent_table", "parent_column")
-              .agg(F.count("*").alias("contained"), F.sum("rows").alias("contained_rows")))
-    child_n = distinct_counts.select(F.col("table").alias("child_table"), F.col("column").alias("child_column"),
-                                     F.col("n").alias("child_distinct"), F.col("rows").alias("child_rows"))
-    parent_n = distinct_counts.select(F.col("table").alias("parent_table"), F.col("column").alias("parent_column"),
-                                      F.col("n").alias("parent_distinct"))
-    return (shared.join(child_n, ["child_table", "child_column"]).join(parent_n, ["parent_table", "parent_column"])
-            .select("child_table", "child_column", "parent_table", "parent_column", "child_distinct", "contained",
-                    (F.col("contained") / F.col("child_distinct")).alias("containment"),
-                    (F.col("contained") / F.col("parent_distinct")).alias("parent_coverage"),
-                    (F.col("contained_rows") / F.col("child_rows")).alias("row_containment")))
+    out = []
+    for (child, parent), (n, rows_held) in held.items():
+        if child != parent and parent in keys | firsts:
+            own, own_rows = held[child, child]
+            out.append((*child, *parent, own, n, n / own, n / held[parent, parent][0], rows_held / own_rows))
+    return shop.spark.createDataFrame(out, "child_table string, child_column string, parent_table string, parent_column string, child_distinct bigint, "
+                                           "contained bigint, containment double, parent_coverage double, row_containment double")
 
 
 #: Child columns that belong to a composite primary key make many-to-many edges.
@@ -309,8 +295,9 @@ def structure_recovery(shop: Shop, tables: Iterable[str] = TABLES, min_containme
     """
     tables = list(tables)
     spark = shop.spark
-    keys = table_keys(shop, tables)
-    key_rows = [(t, list(k)) for t, ks in keys.items() for k in ks]
+    # Without repeated rows, a full identifying set is a key; with them, it is one of the distinct rows.
+    full = {s: identity.copies for s, identity in identifying_sets(shop, tables).items() if identity.full}
+    key_rows = [(t, list(k)) for (t, k), copies in full.items() if not copies]
     key_df = spark.createDataFrame(key_rows, "table_name string, key array<string>")
     from shoplens.session import shared_dir
 
@@ -319,11 +306,10 @@ def structure_recovery(shop: Shop, tables: Iterable[str] = TABLES, min_containme
     profile = column_profile(shop, tables).checkpoint(eager=True)
     columns = (profile.groupBy("table_name").agg(F.sort_array(F.collect_list(F.struct(
         "column_name", "data_type", "null_count", "distinct_count", "min_value", "max_value"))).alias("columns")))
-    keys_of_distinct = table_keys(shop.replace(**{t: shop[t].distinct() for t in tables}), tables)
-    single_key_cols = {(t, k[0]) for t, ks in keys_of_distinct.items() for k in ks if len(k) == 1}
+    single_key_cols = {(t, k[0]) for t, k in full if len(k) == 1}
     uniques = (profile.where((F.col("null_count") > 0) & (F.col("distinct_count") == F.col("row_count") - F.col("null_count")))
                .groupBy("table_name").agg(F.collect_list("column_name").alias("unique_sets")))
-    pair_cols = {(t, c) for t, ks in keys_of_distinct.items() for k in ks if len(k) == 2 for c in k}
+    pair_cols = {(t, c) for t, k in full if len(k) == 2 for c in k}
     pair_df = spark.createDataFrame(sorted(pair_cols) or [("", "")], "t string, c string")
     firsts = {(t, shop[t].schema.fields[0].name) for t in tables}
     parents = spark.createDataFrame([(*c, c in single_key_cols) for c in sorted(single_key_cols | firsts)],
@@ -332,7 +318,7 @@ def structure_recovery(shop: Shop, tables: Iterable[str] = TABLES, min_containme
     best = Window.partitionBy("child_table", "child_column").orderBy(F.desc("is_key"), F.desc("row_containment"),
                                                                     F.desc("parent_coverage"), "parent_table")
     # The window ranks the few candidate parents of one column.
-    fks = (containments(shop, tables, keys_of_distinct)
+    fks = (containments(shop, tables, single_key_cols)
            .where((F.col("row_containment") >= min_containment) & (cs.startswith(ps) | ps.startswith(cs)))
            .join(F.broadcast(parents), ["parent_table", "parent_column"])
            .where(F.col("is_key") | ~F.concat_ws(".", "child_table", "child_column").isin([".".join(c) for c in single_key_cols]))
