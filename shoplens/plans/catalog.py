@@ -1,74 +1,25 @@
 """Recover the catalog of an undocumented table set from its rows and column names.
 
-All tables become one narrow table: per distinct row, a 128-bit hash of each
-value. Which column sets identify rows is measured there, with the sets as a
-small table of their own, so no long text is copied or shuffled per column.
+Column sets are measured by hashes, and references by the values that id
+columns share, so no long text is copied or shuffled per column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.model import LEGACY_SCHEMAS
-from shoplens.plans.discovery import table_row_counts
-from shoplens.session import staged
+from shoplens.plans.discovery import shared_values
+from shoplens.plans.identifying import column_counts, identifying_sets
 from shoplens.sources.tables import Shop
 
-#: Rows per table in which pairs of columns are tried first: a repeat found there settles the matter.
-TRIAL_ROWS = 100_000
-
 CATALOG = ("table_name string, row_count bigint, columns array<struct<name:string,type:string,nullable:boolean>>, keys array<array<string>>, "
            "unique_sets array<array<string>>, foreign_keys array<struct<column:string,parent_table:string,parent_column:string,kind:string>>")
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    first, *rest = frames
-    for frame in rest:
-        first = first.union(frame)
-    return first
-
-
-def _hashed_rows(shop: Shop, tables: list[str]) -> DataFrame:
-    """``(t, values)``: per distinct row of table number t, a hash of each column, NULL for NULL."""
-
-    def of(number: int, rows: DataFrame) -> DataFrame:
-        values = [F.when(F.col(c).isNotNull(), F.struct(F.xxhash64(c).alias("a"), F.xxhash64(F.lit(1), c).alias("b"))) for c in rows.columns]
-        return rows.select(F.lit(number).alias("t"), F.array(*values).alias("values"))
-
-    return staged(_union(of(i, shop[t]) for i, t in enumerate(tables)).distinct(), "hashed-rows")
-
-
-def _measured(rows: DataFrame, sets: list[tuple[int, int, int]]) -> dict[tuple[int, int, int], tuple[int, bool]]:
-    """Per column set (table, column, column) the rows without a NULL in it, and whether no two of them agree on it."""
-    if not sets:
-        return {}
-    tried = rows.sparkSession.createDataFrame(sets, "t int, i int, j int")
-    first, second = F.get("values", F.col("i")), F.get("values", F.col("j"))
-    values = (rows.join(F.broadcast(tried), "t").where(first.isNotNull() & second.isNotNull())
-              .select("t", "i", "j", F.xxhash64(first["a"], second["a"]).alias("a"), F.xxhash64(first["b"], second["b"]).alias("b")))
-    found = (values.groupBy("t", "i", "j", "a", "b").agg(F.count("*").alias("n"))
-             .groupBy("t", "i", "j").agg(F.sum("n").alias("rows"), F.max("n").alias("most")))
-    # One row per column set comes back.
-    return {(r.t, r.i, r.j): (r.rows, r.most == 1) for r in found.collect()}
-
-
-def _identifying(rows: DataFrame, sizes: dict[int, int], widths: list[int]) -> tuple[dict, dict]:
-    """The rows without NULL per column, and per identifying set of one or two columns."""
-    single = _measured(rows, [(t, i, i) for t, n in enumerate(widths) for i in range(n)])
-    alone = {(t, i) for (t, i, _), (_, unique) in single.items() if unique}
-    pairs = [(t, i, j) for t, n in enumerate(widths) for i, j in combinations(range(n), 2)
-             if {(t, i), (t, j)}.isdisjoint(alone) and (t, i, i) in single and (t, j, j) in single]
-    share = F.element_at(F.create_map(*[F.lit(x) for t, n in sizes.items() for x in (t, min(1.0, TRIAL_ROWS / max(n, 1)))]), F.col("t"))
-    trial = _measured(rows.where(F.pmod(F.xxhash64("values"), F.lit(1 << 20)) < share * (1 << 20)), pairs)
-    double = _measured(rows, [p for p in pairs if trial.get(p, (0, True))[1]])
-    return single, {s: n for s, (n, unique) in {**single, **double}.items() if unique}
-
-
 def _stem(column: str) -> str:
     return column.removeprefix("id_").removesuffix("_id")
 
@@ -89,18 +40,12 @@ def references(shop: Shop, tables: list[str], unique: set[tuple[str, str]]) -> d
     used = sorted({x for pair in tried for x in pair})
     if not used:
         return {}
-    number = {c: i for i, c in enumerate(used)}
-    values = _union(shop[t].select(F.lit(number[t, c]).alias("c"), F.col(c).alias("v")) for t, c in used).dropna()
-    held = values.groupBy("v").agg(F.collect_set("c").alias("c"))
-
-    def both(a: tuple[str, str], b: tuple[str, str]):
-        return F.count_if(F.array_contains("c", number[a]) & F.array_contains("c", number[b]))
-
-    counts = held.agg(F.array(*[both(c, p) for c, p in tried]).alias("shared"), F.array(*[both(c, c) for c in used]).alias("own")).first()
-    own, found = dict(zip(used, counts.own)), {}
-    for (c, p), shared in zip(tried, counts.shared):
-        if shared and (c not in ids or (p in unique, own[p]) > (c in unique, own[c])):
-            found.setdefault(c, []).append((shared, own[p], p))
+    held = shared_values(shop, used)
+    found: dict[tuple[str, str], list] = {}
+    for c, p in tried:
+        shared, own_c, own_p = (held.get(pair, (0, 0))[0] for pair in ((c, p), (c, c), (p, p)))
+        if shared and (c not in ids or (p in unique, own_p) > (c in unique, own_c)):
+            found.setdefault(c, []).append((shared, own_p, p))
     return {c: max(parents)[2] for c, parents in found.items()}
 
 
@@ -115,20 +60,16 @@ def catalog_document(shop: Shop, tables: Iterable[str] = tuple(LEGACY_SCHEMAS))
     others: its references are many-to-many.
     """
     tables = list(tables)
-    rows = _hashed_rows(shop, tables)
-    sizes = dict.fromkeys(range(len(tables)), 0) | {r.t: r["count"] for r in rows.groupBy("t").count().collect()}
-    single, identifying = _identifying(rows, sizes, [len(shop[t].columns) for t in tables])
-    totals = {r.table_name: r.row_count for r in table_row_counts(shop, tables).collect()}
-    parents = references(shop, tables, {(tables[t], shop[tables[t]].columns[i]) for t, i, j in identifying if i == j})
+    counts = column_counts(shop, tables)
+    identifying = identifying_sets(shop, tables, 2, counts)
+    parents = references(shop, tables, {(t, s[0]) for t, s in identifying if len(s) == 1})
     out = []
-    for t, table in enumerate(tables):
-        fields = shop[table].schema.fields
+    for table in tables:
+        fields, (total, filled) = shop[table].schema.fields, counts[table]
         names = [f.name for f in fields]
-        sets = sorted((s[1:] for s in identifying if s[0] == t), key=lambda s: (s[0] != s[1], s))
-        named = {s: [names[i] for i in dict.fromkeys(s)] for s in sets}
-        full = [s for s in sets if identifying[t, *s] == sizes[t]]
-        columns = [(f.name, f.dataType.simpleString(), single.get((t, i, i), (0,))[0] < sizes[t]) for i, f in enumerate(fields)]
+        sets = {s: found.full for (t, s), found in identifying.items() if t == table}
+        columns = [(f.name, f.dataType.simpleString(), filled[f.name] < total) for f in fields]
         links = (table, names[0]) in parents and (table, names[1]) in parents
         keys = [(c, *parents[table, c], "many-to-many" if links else "one-to-many") for c in names if (table, c) in parents]
-        out.append((table, totals[table], columns, [named[s] for s in full], [named[s] for s in sets if s not in full], keys))
+        out.append((table, total, columns, [list(s) for s, full in sets.items() if full], [list(s) for s, full in sets.items() if not full], keys))
     return shop.spark.createDataFrame(out, CATALOG)

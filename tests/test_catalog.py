@@ -10,6 +10,7 @@ from conftest import sf
 from shopdata import customer, make_shop
 
 from shoplens.model import FOREIGN_KEYS, LEGACY_SCHEMAS
+from shoplens.plans import identifying
 from shoplens.plans.catalog import catalog_document
 from shoplens.sources.tables import load_shop
 
@@ -47,3 +48,15 @@ def test_nulls_and_repeats(spark):
     row = {r.table_name: r for r in catalog_document(shop).collect()}["tb_cliente"]
     assert row.row_count == 4 and row["keys"] == [["id_cliente"], ["email"]] and row.unique_sets == [["cpf"]]
     assert [c.name for c in row.columns if c.nullable] == ["cpf", "telefone"]
+
+
+def test_large_tables_are_tried_in_part_first(spark, monkeypatch):
+    """With a trial of a few rows and a quarter of the values, the sets found are those of the whole table."""
+    people = [customer(i, cpf=None if i % 3 else str(i), name=f"n{i % 20}", status="AIB"[i % 3]) for i in range(200)] + [customer(7, cpf=None, name="n7", status="I")]
+    shop = make_shop(spark, tb_cliente=people)
+    whole = identifying.identifying_sets(shop, ["tb_cliente"])
+    assert whole == {("tb_cliente", ("id_cliente",)): identifying.Identity(True, True), ("tb_cliente", ("email",)): identifying.Identity(True, True),
+                     ("tb_cliente", ("cpf",)): identifying.Identity(False, False)}
+    monkeypatch.setattr(identifying, "TRIAL_ROWS", 50)
+    monkeypatch.setattr(identifying, "TRIAL_VALUES", 0.25)
+    assert identifying.identifying_sets(shop, ["tb_cliente"]) == whole
