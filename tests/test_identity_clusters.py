@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pandas as pd
 
 from conftest import sf
 from shopdata import customer, make_shop
 from shoplens import jobs
+from shoplens.operators import components
 from shoplens.operators.components import components_of_links, connected_components
 from shoplens.plans import analytics
 
@@ -87,3 +89,10 @@ def test_stars_and_chains_become_one_component_each(spark):
     links = spark.createDataFrame([*star, *chain, ("a007", "a007"), (None, "a001"), ("c", "c")], "a string, b string")
     got = {r.node: r.component for r in components_of_links(links).collect()}
     assert got == {**{f"a{i:03}": "a000" for i in range(200)}, **{f"b{i:03}": "b000" for i in range(100)}}
+
+
+def test_links_held_by_one_task_need_one_round():
+    """A chain becomes a star around its first node, whatever its length."""
+    links = pd.DataFrame({"u": range(1000), "v": range(1, 1001), "hu": 0, "hv": 0})
+    stars = components._stars(links)
+    assert set(zip(stars.u, stars.v)) == {(0, i) for i in range(1, 1001)} | {(i, 0) for i in range(1, 1001)}
