@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from invented import sentence
 from pyspark.sql import functions as F
 from shoplens.llm.line_dedup import drop_repeated_lines
 from shoplens.llm.near_documents import drop_near_copies, near_copies
-from shoplens.llm.similar import FILTER_BITS, may_match
+from shoplens.llm.similar import FILTER_BITS, may_match, similar_in_block
 
 
 def edited(rnd: random.Random, words: list[str], changes: int) -> list[str]:
@@ -88,6 +90,19 @@ def test_short_lines_are_removed_too(spark):
         1: "Thanks.\n}\n今日は晴れです。\nfirst", 2: "}\nsecond", 3: ""}
 
 
+def test_links_within_a_class_are_compared_once_if_uncounted(monkeypatch):
+    """Made-up near-copies, all alike: a forest connects them after one comparison per text, not per pair."""
+    texts = [f"{'the same long line of text again and again ' * 4}{i}" for i in range(40)]
+    rows = pd.DataFrame({"grp": 1, "key": [b"%02d" % i for i in range(40)], "own": 0, "text": texts, "i": 0, "j": 0})
+    compared, real = [], np.intersect1d
+    monkeypatch.setattr(np, "intersect1d", lambda *a, **k: (compared.append(1), real(*a, **k))[1])
+    every = similar_in_block(rows, 8, "char", 0.8)
+    assert len(compared) == 780 and set(every.links) == {39}
+    compared.clear()
+    few = similar_in_block(rows, 8, "char", 0.8, counted=False)
+    assert len(compared) == 39 and few.root.tolist() == every.root.tolist() and few.key.tolist() == every.key.tolist()
+
+
 def test_filter_finds_a_key_with_hash_zero(spark):
     keys = spark.createDataFrame([(194350146,)], "key long")
     assert keys.select(F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))).first()[0] == 0
