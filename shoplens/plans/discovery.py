@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.model import FOREIGN_KEYS, LEGACY_SCHEMAS, RULES, TABLES
-from shoplens.plans.identifying import identifying_sets
+from shoplens.plans.identifying import column_counts, identifying_sets
 from shoplens.sources.tables import Shop
 
 
@@ -33,18 +33,20 @@ def table_row_counts(shop: Shop, tables: Iterable[str] = TABLES) -> DataFrame:
                   .select(F.lit(t).alias("table_name"), "row_count") for t in tables)
 
 
-def column_profile(shop: Shop, tables: Iterable[str] = TABLES) -> DataFrame:
+def column_profile(shop: Shop, tables: Iterable[str] = TABLES, known: dict[tuple[str, str], int] | None = None) -> DataFrame:
     """Type, NULLs, exact distinct count, range and longest text per column.
 
     One wide aggregate per table computes every column's facts; the single
     result row is then unpivoted into one row per column. Distinct values of
-    all columns are counted in one narrow table of their 128-bit hashes.
+    all columns are counted in one narrow table of their 128-bit hashes,
+    but for columns whose number of them is ``known``.
     """
-    tables = list(tables)
+    tables, known = list(tables), known or {}
     hashed = []
     for t in tables:
         values = [F.when(F.col(f.name).isNotNull(), F.struct(F.lit(i).alias("i"), F.xxhash64(f.name).alias("a"), F.xxhash64(F.lit(1), f.name).alias("b")))
-                  for i, f in enumerate(shop[t].schema.fields)]
+                  for i, f in enumerate(shop[t].schema.fields) if (t, f.name) not in known]
+        values = values or [F.lit(None).cast("struct<i: int, a: bigint, b: bigint>")]
         hashed.append(shop[t].select(F.explode(F.array(*values)).alias("v")).where("v is not null").select(F.lit(t).alias("table_name"), "v.*"))
     distinct = _union(hashed).distinct().groupBy("table_name", "i").agg(F.count("*").alias("d"))
     parts = []
@@ -59,18 +61,18 @@ def column_profile(shop: Shop, tables: Iterable[str] = TABLES) -> DataFrame:
                       else F.lit(None).cast("int")).alias(f"{f.name}__len")]
         wide = df.agg(*aggs)
         rows = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                         F.lit(i).alias("i"), F.col(f"{f.name}__n").alias("n"),
+                         F.lit(i).alias("i"), F.lit(known.get((t, f.name))).cast("bigint").alias("known"), F.col(f"{f.name}__n").alias("n"),
                          F.col(f"{f.name}__min").alias("mn"), F.col(f"{f.name}__max").alias("mx"),
                          F.col(f"{f.name}__len").alias("ln"))
                 for i, f in enumerate(df.schema.fields)]
         parts.append(wide.select("_rows", F.explode(F.array(*rows)).alias("c")).select(
             F.lit(t).alias("table_name"), F.col("c.column_name").alias("column_name"),
             F.col("c.data_type").alias("data_type"), F.col("_rows").alias("row_count"),
-            (F.col("_rows") - F.col("c.n")).alias("null_count"), F.col("c.i").alias("i"),
+            (F.col("_rows") - F.col("c.n")).alias("null_count"), F.col("c.i").alias("i"), F.col("c.known").alias("known"),
             F.col("c.mn").alias("min_value"), F.col("c.mx").alias("max_value"),
             F.col("c.ln").alias("max_length")))
     return (_union(parts).join(distinct, ["table_name", "i"], "left")
-            .select("table_name", "column_name", "data_type", "row_count", "null_count", F.coalesce("d", F.lit(0)).alias("distinct_count"),
+            .select("table_name", "column_name", "data_type", "row_count", "null_count", F.coalesce("known", "d", F.lit(0)).alias("distinct_count"),
                     "min_value", "max_value", "max_length"))
 
 
@@ -118,15 +120,16 @@ def shared_values(shop: Shop, columns: Iterable[tuple[str, str]]) -> dict[tuple[
     return {(columns[r.c], columns[r.o]): (r.n, r.rows) for r in pairs.collect()}
 
 
-def containments(shop: Shop, tables: Iterable[str], keys: set[tuple[str, str]] | None = None) -> DataFrame:
+def containments(shop: Shop, tables: Iterable[str], keys: set[tuple[str, str]] | None = None, held: dict | None = None) -> DataFrame:
     """Per pair of bigint columns, the share of the child's distinct values and rows found in the parent.
 
     Parent candidates are each table's first column and the single-column
     ``keys``, by default the columns with as many different values as the table has rows.
+    ``held`` are the ``shared_values`` of all bigint columns, if they were counted before.
     """
     tables = list(tables)
     cols = _bigint_columns(shop, tables)
-    held = shared_values(shop, cols)
+    held = held if held is not None else shared_values(shop, cols)
     if keys is None:
         rows = {r.table_name: r.row_count for r in table_row_counts(shop, tables).collect()}
         keys = {c for c in cols if held.get((c, c), (0,))[0] == rows[c[0]]}
@@ -296,14 +299,20 @@ def structure_recovery(shop: Shop, tables: Iterable[str] = TABLES, min_containme
     tables = list(tables)
     spark = shop.spark
     # Without repeated rows, a full identifying set is a key; with them, it is one of the distinct rows.
-    full = {s: identity.copies for s, identity in identifying_sets(shop, tables).items() if identity.full}
+    counts = column_counts(shop, tables)
+    identifying = identifying_sets(shop, tables, counts=counts)
+    full = {s: identity.copies for s, identity in identifying.items() if identity.full}
     key_rows = [(t, list(k)) for (t, k), copies in full.items() if not copies]
     key_df = spark.createDataFrame(key_rows, "table_name string, key array<string>")
     from shoplens.session import shared_dir
 
     shared_dir(spark)
+    # Values that were told apart for references or keys aren't counted again.
+    held = shared_values(shop, _bigint_columns(shop, tables))
+    known = {c: held.get((c, c), (0,))[0] for c in _bigint_columns(shop, tables)}
+    known |= {(t, s[0]): counts[t][1][s[0]] for (t, s), identity in identifying.items() if len(s) == 1 and not identity.copies}
     # One row per column, read three times below: computed once.
-    profile = column_profile(shop, tables).checkpoint(eager=True)
+    profile = column_profile(shop, tables, known).checkpoint(eager=True)
     columns = (profile.groupBy("table_name").agg(F.sort_array(F.collect_list(F.struct(
         "column_name", "data_type", "null_count", "distinct_count", "min_value", "max_value"))).alias("columns")))
     single_key_cols = {(t, k[0]) for t, k in full if len(k) == 1}
@@ -318,7 +327,7 @@ def structure_recovery(shop: Shop, tables: Iterable[str] = TABLES, min_containme
     best = Window.partitionBy("child_table", "child_column").orderBy(F.desc("is_key"), F.desc("row_containment"),
                                                                     F.desc("parent_coverage"), "parent_table")
     # The window ranks the few candidate parents of one column.
-    fks = (containments(shop, tables, single_key_cols)
+    fks = (containments(shop, tables, single_key_cols, held)
            .where((F.col("row_containment") >= min_containment) & (cs.startswith(ps) | ps.startswith(cs)))
            .join(F.broadcast(parents), ["parent_table", "parent_column"])
            .where(F.col("is_key") | ~F.concat_ws(".", "child_table", "child_column").isin([".".join(c) for c in single_key_cols]))
