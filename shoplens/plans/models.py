@@ -25,10 +25,16 @@ from shoplens.sources.tables import Shop
 FEATURES = ("recency_days", "frequency", "monetary", "tenure_days", "reviews", "mean_score", "products")
 
 
-def order_history(shop: Shop) -> tuple[DataFrame, DataFrame]:
-    """``(cliente_id, dt_pedido, value)`` per dated order and ``(cliente_id, produto_id, dt_pedido)`` per first order of a product.
+def latest_order(shop: Shop) -> Column:
+    """The time of the latest order, as a constant: a subquery in its place can't be shipped with the fitted model's rows."""
+    found = shop["pedido"].agg(F.max("dt_pedido").alias("at"))
+    return F.lit(found.select(F.col("at").cast("string")).first()[0]).cast(found.schema["at"].dataType)
+
+
+def purchases(shop: Shop) -> DataFrame:
+    """``(id_cliente, at, produto_id, leads, value)``: per dated order one row for each of its products, at least one.
 
-    ``value`` is NULL for cancelled orders and those of unknown status. Both are written once, as behaviour is measured at several dates.
+    The one that ``leads`` carries the order's value, NULL for cancelled orders and those of unknown status.
     """
     live = (common.statuses(shop).where(F.col("descricao") != STATUS_CANCELLED)
             .select(F.col("id_status").alias("status_id"), F.lit(True).alias("live")).distinct())
@@ -36,60 +42,63 @@ def order_history(shop: Shop) -> tuple[DataFrame, DataFrame]:
             .join(live, "status_id", "left").select("id_pedido", "cliente_id", "dt_pedido", "live"))
     lines = common.lines(shop).select(F.col("pedido_id").alias("id_pedido"), "produto_id", line_value().alias("value"))
     per = lines.groupBy("id_pedido").agg(F.sum("value").alias("value"), F.collect_set("produto_id").alias("goods"))
-    history = staged(ords.join(per, "id_pedido", "left")
-                     .select("cliente_id", "dt_pedido", F.when(F.col("live"), F.col("value")).alias("value"), "goods"), "order-history")
-    firsts = (history.select("cliente_id", "dt_pedido", F.explode("goods").alias("produto_id"))
-              .groupBy("cliente_id", "produto_id").agg(F.min("dt_pedido").alias("dt_pedido")))
-    return history.drop("goods"), staged(firsts, "first-orders")
-
-
-def latest_order(history: DataFrame) -> Column:
-    """The time of the latest order, as a constant: a subquery in its place can't be shipped with the fitted model's rows."""
-    kind = history.schema["dt_pedido"].dataType
-    return F.lit(history.agg(F.max("dt_pedido").cast("string")).first()[0]).cast(kind)
+    rows = (ords.join(per, "id_pedido", "left")
+            .select("cliente_id", "dt_pedido", F.when(F.col("live"), F.col("value")).alias("value"), F.posexplode_outer("goods").alias("i", "produto_id")))
+    leads = F.coalesce("i", F.lit(0)) == 0
+    return rows.select(F.col("cliente_id").alias("id_cliente"), F.col("dt_pedido").alias("at"), "produto_id", leads.alias("leads"),
+                       F.when(leads, F.col("value")).alias("value"))
 
 
-def customer_features(shop: Shop, as_of: Column, history: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """Behaviour of every distinct customer up to ``as_of`` (inclusive).
+def behaviour(shop: Shop, dates: dict[str, Column]) -> DataFrame:
+    """Behaviour of every distinct customer up to each of ``dates`` (inclusive), as one struct per date, named by its key.
 
     Recency and tenure are in days; customers who never ordered get a
-    recency of their tenure (or 0) and zero counts.
+    recency of their tenure (or 0) and zero counts. All dates share one pass over the orders.
     """
-    ords, firsts = (part.where(F.col("dt_pedido") <= as_of).withColumnRenamed("cliente_id", "id_cliente")
-                    for part in history or order_history(shop))
     custs = common.distinct_by(shop["tb_cliente"].select("id_cliente", "dt_cadastro", "status"), ["id_cliente"])
-    per = ords.groupBy("id_cliente").agg(F.max("dt_pedido").alias("_last"), F.count("*").alias("frequency"), F.sum("value").alias("monetary"))
-    items = firsts.groupBy("id_cliente").agg(F.count("*").alias("products"))
-    revs = (shop["avaliacao_produto"].where(F.col("dt_avaliacao").isNull() | (F.col("dt_avaliacao") <= as_of))
-            .groupBy(F.col("cliente_id").alias("id_cliente"))
-            .agg(F.count("*").alias("reviews"), F.avg("nota").alias("mean_score")))
-    day = as_of.cast("date")
-    tenure = F.greatest(F.coalesce(F.datediff(day, F.col("dt_cadastro").cast("date")), F.lit(0)), F.lit(0))
-    out = custs.join(per, "id_cliente", "left").join(items, "id_cliente", "left").join(revs, "id_cliente", "left")
-    return out.select(
-        "id_cliente", "status", F.col("_last").alias("last_order_at"),
-        F.coalesce(F.datediff(day, F.col("_last").cast("date")), tenure).cast("double").alias("recency_days"),
-        F.coalesce("frequency", F.lit(0)).cast("double").alias("frequency"),
-        F.coalesce(F.col("monetary").cast("double"), F.lit(0.0)).alias("monetary"),
-        tenure.cast("double").alias("tenure_days"),
-        F.coalesce("reviews", F.lit(0)).cast("double").alias("reviews"),
-        F.coalesce("mean_score", F.lit(0.0)).cast("double").alias("mean_score"),
-        F.coalesce("products", F.lit(0)).cast("double").alias("products"))
-
-
-def churn_training_set(shop: Shop, months: int = 6, history: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    goods, orders, reviews = [F.min("at").alias("first")], [], []
+    for d, as_of in dates.items():
+        seen = F.col("at") <= as_of
+        goods += [F.max(F.when(seen, F.col("at"))).alias(f"last_{d}"), F.count_if(seen & F.col("leads")).alias(f"orders_{d}"),
+                  F.sum(F.when(seen, F.col("value"))).alias(f"value_{d}")]
+        orders += [F.max(f"last_{d}").alias(f"last_{d}"), F.sum(f"orders_{d}").alias(f"orders_{d}"), F.sum(f"value_{d}").alias(f"value_{d}"),
+                   F.count_if(F.col("produto_id").isNotNull() & (F.col("first") <= as_of)).alias(f"products_{d}")]
+        score = F.when(F.col("dt_avaliacao").isNull() | (F.col("dt_avaliacao") <= as_of), F.struct("nota"))
+        reviews += [F.count(score).alias(f"reviews_{d}"), F.avg(score["nota"]).alias(f"score_{d}")]
+    # Dealt by customer once, for both groupings.
+    per = purchases(shop).repartition("id_cliente").groupBy("id_cliente", "produto_id").agg(*goods).groupBy("id_cliente").agg(*orders)
+    revs = shop["avaliacao_produto"].groupBy(F.col("cliente_id").alias("id_cliente")).agg(*reviews)
+    structs = []
+    for d, as_of in dates.items():
+        day, last = as_of.cast("date"), F.col(f"last_{d}")
+        tenure = F.greatest(F.coalesce(F.datediff(day, F.col("dt_cadastro").cast("date")), F.lit(0)), F.lit(0))
+        counts = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in (f"orders_{d}", f"value_{d}", f"reviews_{d}", f"score_{d}", f"products_{d}")]
+        features = [F.coalesce(F.datediff(day, last.cast("date")), tenure).cast("double"), *counts[:2], tenure.cast("double"), *counts[2:]]
+        structs.append(F.struct(last.alias("last_order_at"), *[c.alias(name) for c, name in zip(features, FEATURES)]).alias(d))
+    return custs.join(per, "id_cliente", "left").join(revs, "id_cliente", "left").select("id_cliente", "status", *structs)
+
+
+def customer_features(shop: Shop, as_of: Column) -> DataFrame:
+    """``behaviour`` up to one date, with a column per feature."""
+    return behaviour(shop, {"then": as_of}).select("id_cliente", "status", "then.*")
+
+
+def behaviour_then_and_now(shop: Shop, months: int = 6) -> DataFrame:
+    """``behaviour`` up to the latest order (``now``) and ``months`` months before it (``then``), written once as fitting reads it many times."""
+    latest = latest_order(shop)
+    return staged(behaviour(shop, {"then": latest - F.expr(f"INTERVAL {int(months)} MONTHS"), "now": latest}), "customer-behaviour")
+
+
+def churn_training_set(shop: Shop, months: int = 6, known: DataFrame | None = None) -> DataFrame:
     """Active customers with an order before the cutoff, labelled 1 if they did not order after it.
 
     The cutoff is ``months`` months before the latest order in the data, so
-    every label looks ``months`` months ahead. The set is written once, as fitting reads it many times.
+    every label looks ``months`` months ahead. ``known`` is their ``behaviour_then_and_now``.
     """
-    history = history or order_history(shop)
-    cutoff = latest_order(history[0]) - F.expr(f"INTERVAL {int(months)} MONTHS")
-    feats = customer_features(shop, cutoff, history).where((F.col("status") == "A") & F.col("last_order_at").isNotNull())
-    later = (history[0].where(F.col("dt_pedido") > cutoff)
-             .select(F.col("cliente_id").alias("id_cliente")).distinct().withColumn("_ordered", F.lit(True)))
-    return staged(feats.join(later, "id_cliente", "left")
-                  .withColumn("label", F.when(F.col("_ordered").isNull(), 1.0).otherwise(0.0)).drop("_ordered"), "churn-training-set")
+    known = known if known is not None else behaviour_then_and_now(shop, months)
+    again = F.col("now.last_order_at") > F.col("then.last_order_at")
+    return (known.where((F.col("status") == "A") & F.col("then.last_order_at").isNotNull())
+            .select("id_cliente", "status", "then.*", F.when(again, 0.0).otherwise(1.0).alias("label")))
 
 
 def churn_pipeline() -> Pipeline:
@@ -105,9 +114,9 @@ def churn_propensity(shop: Shop, months: int = 6) -> DataFrame:
     whether they ordered in the following months, then scores every
     customer with their behaviour up to the latest order in the data.
     """
-    history = order_history(shop)
-    model = churn_pipeline().fit(churn_training_set(shop, months, history))
-    scored = model.transform(customer_features(shop, latest_order(history[0]), history))
+    known = behaviour_then_and_now(shop, months)
+    model = churn_pipeline().fit(churn_training_set(shop, months, known))
+    scored = model.transform(known.select("id_cliente", "status", "now.*"))
     return scored.select(F.col("id_cliente").alias("customer_id"), F.col("status"),
                          *[F.col(c) for c in FEATURES],
                          vector_to_array("probability")[1].alias("churn_probability"),

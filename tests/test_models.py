@@ -40,6 +40,19 @@ def test_behaviour_up_to_a_date(spark):
     assert [(r.recency_days, r.frequency, r.monetary, r.products) for r in rows] == [(10, 2, 20, 3), (385, 0, 0, 0)]
 
 
+def test_orders_after_the_cutoff_make_the_label(spark):
+    """The first customer orders again within six months of the latest order; the second does not, and the third only starts then."""
+    shop = make_shop(spark, tb_cliente=[customer(1), customer(2), customer(3)],
+                     pedido=[order(1, 1, when=datetime(2024, 1, 1)), order(2, 2, when=datetime(2024, 1, 1)), order(3, 1, when=datetime(2024, 12, 1)),
+                             order(4, 3, when=datetime(2024, 12, 31))],
+                     item_pedido=[line(1, 1), line(2, 1, product=2), line(3, 3), line(4, 3, product=3)])
+    known = models.behaviour_then_and_now(shop)
+    rows = models.churn_training_set(shop, known=known).orderBy("id_cliente").collect()
+    assert [(r.id_cliente, r.frequency, r.products, r.label) for r in rows] == [(1, 1, 2, 0), (2, 1, 0, 1)]
+    now = known.orderBy("id_cliente").select("now.*").collect()
+    assert [(r.recency_days, r.frequency, r.products) for r in now] == [(30, 2, 3), (365, 1, 0), (0, 1, 0)]
+
+
 def test_trend_matches_least_squares_with_zero_months(spark):
     shop = load_shop(spark, sf("sf0.001"))
     units = models.monthly_units(shop).collect()
